@@ -1,50 +1,49 @@
 """Lasting level shifts in a station's record, such as after a move, and their removal.
 
-Weather lifts or lowers a whole region, whereas a move shifts one station. So each station's *step*,
-the mean of the months from a given one on minus the mean of the months before it, is set against
-the steps of its neighbours. Comparing steps rather than levels keeps neighbours that open or close
-from looking like a shift.
+A day's change since the same day a year before is free of the station's own level and seasons.
+Taking away the median change of its neighbours also removes the weather, whichever of them happen
+to be open. What is left is noise, except for the twelve months after a shift, when it is the shift.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import month_number
+from stationlake.functions.dates import date_parts, month_number
 from stationlake.functions.numbers import clamp, settle
-from stationlake.models.seasonal import fit_curves, with_normal
+from stationlake.operators.days import by_station
 from stationlake.operators.neighbours import neighbour_medians
+from stationlake.sources.workspace import materialize
 
-_DAYS_PER_MONTH_NEEDED = 20
-_LARGEST_DEPARTURE_C = 15.0
+_DAYS_NEEDED = 90
+_STANDARD_ERRORS_NEEDED = 5.0
+_LARGEST_EXCESS_C = 8.0
+
+# From this many neighbours on, one of them moving no longer moves their median.
+_ROBUST_NEIGHBOURS = 3
 
 
 def find_breaks(
-    days: DataFrame,
-    locations: DataFrame,
-    radius_km: float = 100.0,
-    span_months: int = 12,
-    min_shift_c: float = 1.0,
+    days: DataFrame, locations: DataFrame, radius_km: float = 100.0, min_shift_c: float = 0.5
 ) -> DataFrame:
     """The month from which, and the ``shift`` by which, a record of daily ``tmax`` changed level.
 
-    A break is the strongest disagreement within ``span_months`` either way. It needs two
-    neighbours, since one cannot tell which of the pair moved, and it must clear both middle values
-    of their steps, so that a neighbour's own break is not mirrored.
+    ``neighbours`` is the fewest that witnessed any day of the following year.
     """
-    steps = neighbour_medians(_steps(days, span_months), locations, ["month_no"], radius_km)
-    step = F.col("value")
-    clearance = F.greatest(step - F.col("median_high"), F.col("median_low") - step)
-    candidates = steps.where((F.col("neighbours") >= 2) & (clearance >= min_shift_c)).withColumn(
-        "shift", settle(step - F.col("median"))
+    changes = neighbour_medians(_yearly_changes(days), locations, ["date"], radius_km)
+    shifted = _following_years(changes).where(
+        (F.col("score") >= _STANDARD_ERRORS_NEEDED) & (F.abs("shift") >= min_shift_c)
     )
-    nearby = _months_around(-span_months, span_months)
-    strongest = F.max_by("month_no", F.struct(F.abs("shift"), "month_no")).over(nearby)
+    shifted = materialize(shifted, "shifted-years")
+    overlapping = Window.partitionBy("station").orderBy("month_no").rangeBetween(-11, 11)
+    strongest = F.max_by("month_no", F.struct("score", "month_no")).over(overlapping)
     month_no = F.col("month_no")
     break_date = F.make_date(F.floor(month_no / 12).cast("int"), month_no % 12 + 1, F.lit(1))
     return (
-        candidates.withColumn("strongest", strongest)
+        shifted.withColumn("strongest", strongest)
         .where(month_no == F.col("strongest"))
-        .select("station", break_date.alias("break_date"), "shift", "neighbours")
+        .join(_mirror_images(shifted, locations, radius_km), ["station", "month_no"], "left_anti")
+        .withColumns({"break_date": break_date, "shift": settle(F.col("shift"))})
+        .select("station", "break_date", "shift", "neighbours")
     )
 
 
@@ -73,23 +72,50 @@ def remove_breaks(days: DataFrame, breaks: DataFrame) -> DataFrame:
     )
 
 
-def _steps(days: DataFrame, span_months: int) -> DataFrame:
-    departure = clamp(F.col("tmax") - F.col("normal"), _LARGEST_DEPARTURE_C)
-    months = (
-        with_normal(days, fit_curves(days))
-        .groupBy("station", month_number(F.year("date"), F.month("date")).alias("month_no"))
-        .agg(F.avg(departure).alias("departure"), F.count("*").alias("days"))
-        .where(F.col("days") >= _DAYS_PER_MONTH_NEEDED)
+def _yearly_changes(days: DataFrame) -> DataFrame:
+    same_day = Window.partitionBy("station", "month", "day").orderBy("year")
+    a_year_on = F.col("year") == F.lag("year").over(same_day) + 1
+    change = F.when(a_year_on, F.col("tmax") - F.lag("tmax").over(same_day))
+    dated = days.withColumns(date_parts("date"))
+    return dated.select("station", "date", change.alias("value")).dropna()
+
+
+def _following_years(changes: DataFrame) -> DataFrame:
+    """Per station and month, the mean excess over the neighbours in the year that it begins."""
+    excess = clamp(F.col("value") - F.col("median"), _LARGEST_EXCESS_C)
+    month_no = month_number(F.year("date"), F.month("date"))
+    months = changes.groupBy("station", month_no.alias("month_no")).agg(
+        F.count("*").alias("days"),
+        F.sum(excess).alias("excess"),
+        F.sum(excess * excess).alias("squares"),
+        F.sum("value").alias("change"),
+        F.min("neighbours").alias("neighbours"),
+    )
+    days = F.sum("days")
+    return (
+        by_station(months)
+        .withColumn("month_no", F.explode(F.sequence(F.col("month_no") - 11, "month_no")))
+        .groupBy("station", "month_no")
+        .agg(
+            days.alias("days"),
+            (F.sum("excess") / days).alias("shift"),
+            F.try_divide(F.abs(F.sum("excess")), F.sqrt(F.sum("squares"))).alias("score"),
+            (F.sum("change") / days).alias("own_change"),
+            F.min("neighbours").alias("neighbours"),
+        )
+        .where(F.col("days") >= _DAYS_NEEDED)
     )
 
-    def level(first: int, last: int) -> Column:
-        span = _months_around(first, last)
-        mostly_covered = F.count("*").over(span) >= 0.75 * span_months
-        return F.when(mostly_covered, F.avg("departure").over(span))
-
-    step = level(0, span_months - 1) - level(-span_months, -1)
-    return months.select("station", "month_no", step.alias("value")).dropna()
 
+def _mirror_images(shifted: DataFrame, locations: DataFrame, radius_km: float) -> DataFrame:
+    """The shifts that only reflect a neighbour's break.
 
-def _months_around(first: int, last: int):
-    return Window.partitionBy("station").orderBy("month_no").rangeBetween(first, last)
+    The station that moved differs from all its neighbours and so has the higher score. In a lone
+    pair the scores are equal, and the station that itself changed more is taken to have moved.
+    """
+    blame = F.col("score") + F.abs("own_change") / 100
+    suspects = shifted.select("station", "month_no", blame.alias("value"))
+    rivals = neighbour_medians(suspects, locations, ["month_no"], radius_km)
+    outdone = rivals.where(F.col("value") < F.col("median_high"))
+    doubtful = shifted.where(F.col("neighbours") < _ROBUST_NEIGHBOURS)
+    return doubtful.join(outdone, ["station", "month_no"], "left_semi")
