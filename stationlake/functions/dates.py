@@ -8,17 +8,22 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DEFAULT_ZONE = "America/New_York"
+EPOCH = datetime(1970, 1, 1)
 
 _ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
 
 
-def real_date(year: Column, month: Column, day: Column) -> Column:
-    """The Gregorian date in years 1 to 9999 with these parts, or null if there is none."""
-    first = F.make_date(
-        F.when(year.between(1, 9999), year), F.when(month.between(1, 12), month), F.lit(1)
-    )
-    in_month = day.between(1, 28) | day.between(29, F.dayofmonth(F.last_day(first)))
-    return F.when(in_month, F.date_add(first, day - 1))
+def real_date(year: str = "year", month: str = "month", day: str = "day") -> Column:
+    """The Gregorian date in years 1 to 9999 that three columns name, or null if there is none."""
+    first = f"""make_date(if({year} >= 1 AND {year} <= 9999, {year}, NULL),
+                          if({month} >= 1 AND {month} <= 12, {month}, NULL), 1)"""
+    in_month = f"{day} >= 1 AND ({day} <= 28 OR {day} <= dayofmonth(last_day({first})))"
+    return F.expr(f"if({in_month}, date_add({first}, {day} - 1), NULL)")
+
+
+def days_of_month() -> Column:
+    """The days 1 to 31, as an array."""
+    return F.sequence(F.lit(1), F.lit(31))
 
 
 def month_parts(moment: Column | str) -> dict[str, Column]:
@@ -53,6 +58,12 @@ def wall_clock(time_utc: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time_utc)
 
 
+def utc_clock(instant: Column) -> Column:
+    """A timestamp with a zone as zone-less UTC, which a cast would shift by the session's zone."""
+    seconds = F.unix_micros(instant).cast("decimal(18,0)") / 1_000_000
+    return timestamp_literal(EPOCH) + F.make_dt_interval(secs=seconds)
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from one zone-less timestamp to another."""
     return (end - start).cast("decimal(18,6)")

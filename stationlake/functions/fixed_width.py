@@ -5,16 +5,17 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import parse_integer
 
-# The line format. Fields are (first character counted from 1, width). A slot is a value followed
-# by three marker characters.
+# The line format. Header fields are (first character counted from 1, width). After them each day
+# has a slot: a value and then marker characters.
 STATION_FIELD = (1, 11)
 YEAR_FIELD = (12, 4)
 MONTH_FIELD = (16, 2)
 ELEMENT_FIELD = (18, 4)
-FIRST_VALUE_FIELD = (22, 5)
-SLOT_WIDTH = 8
+SLOTS_START = 22
 SLOTS = 31
-MISSING_VALUE = -9999
+VALUE_WIDTH = 5
+MARKER_WIDTH = 3
+MISSING_VALUE = "-9999"
 
 
 def header_fields(line: Column) -> dict[str, Column]:
@@ -27,17 +28,16 @@ def header_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def slot_days() -> Column:
-    """The days 1 to 31, as an array."""
-    return F.sequence(F.lit(1), F.lit(SLOTS))
+def slot_texts(line: Column) -> Column:
+    """The value text of all 31 slots, blank beyond the end of a short line.
 
+    One sweep cuts them all, whereas a ``substring`` per slot would count from the start each time.
+    """
+    width = SLOTS * (VALUE_WIDTH + MARKER_WIDTH)
+    slots = F.rpad(F.substring(line, SLOTS_START, width), width, " ")
+    return F.regexp_extract_all(slots, F.lit(f"(?s)(.{{{VALUE_WIDTH}}}).{{{MARKER_WIDTH}}}"))
 
-def slot_integer(line: Column, day: Column) -> Column:
-    """The integer written for a day, the missing-value code included; null if unreadable."""
-    start, width = FIRST_VALUE_FIELD
-    return parse_integer(F.substring(line, start + (day - 1) * SLOT_WIDTH, width))
 
-
-def slot_value(line: Column, day: Column) -> Column:
-    """A day's value in archive units; null if missing or unreadable."""
-    return F.nullif(slot_integer(line, day), F.lit(MISSING_VALUE))
+def slot_value(text: Column) -> Column:
+    """A slot's value in archive units; null if missing or unreadable."""
+    return F.when(text != MISSING_VALUE, parse_integer(text))

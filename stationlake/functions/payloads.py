@@ -6,12 +6,8 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import parse_iso_time
 from stationlake.functions.numbers import finite_or_null, is_finite
 
-# Wind speed is read as a variant: text in that field costs the wind speed, not the reading.
-_ENVELOPE = """
-    answer struct<current_weather: struct<time: string, temperature: double, windspeed: variant>>,
-    complete boolean,
-    corrupt string
-"""
+_ESSENTIAL_FIELDS = "time: string, temperature: double"
+_ALL_FIELDS = f"{_ESSENTIAL_FIELDS}, windspeed: double"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -19,29 +15,41 @@ _STRICT_JSON = {
 }
 
 
-def parse_body(body: Column) -> Column:
-    """Parse an answer for ``reading_fields``.
+def parse_body(body: Column, fields: str = _ALL_FIELDS) -> Column:
+    """Parse an answer, for the other functions of this module.
 
     Spark stops at the end of the first JSON value and salvages what it can from a broken one. The
     body is therefore parsed inside an envelope, whose last field is reached only if the body was
     one whole value.
     """
     envelope = F.concat(F.lit('{"answer":'), body, F.lit(',"complete":true}'))
-    return F.from_json(envelope, _ENVELOPE, _STRICT_JSON)
+    schema = f"answer struct<current_weather: struct<{fields}>>, complete boolean, corrupt string"
+    return F.from_json(envelope, schema, _STRICT_JSON)
 
 
-def reading_fields(parsed: Column) -> dict[str, Column]:
-    """``time_utc``, ``temperature`` and ``windspeed`` of a parsed answer.
+def current_weather(parsed: Column, body: Column) -> Column:
+    """The ``current_weather`` object of valid JSON whose numbers are unquoted, else null.
 
-    ``time_utc`` is null unless the answer is usable: valid JSON with a real time and a finite,
-    unquoted temperature.
+    Text in the wind field costs the wind speed but not the reading, so the rare answer that fails
+    is parsed once more without that field.
     """
-    current = parsed["answer"]["current_weather"]
-    sound = parsed["complete"] & parsed["corrupt"].isNull() & is_finite(current["temperature"])
-    wind = current["windspeed"]
-    wind_is_number = ~F.schema_of_variant(wind).isin("STRING", "BOOLEAN")
+    windless = _if_sound(parse_body(body, _ESSENTIAL_FIELDS))
+    return F.coalesce(_if_sound(parsed), windless.withField("windspeed", F.lit(None).cast("double")))
+
+
+def reading_fields(current: Column) -> dict[str, Column]:
+    """``time_utc``, ``temperature`` and ``windspeed`` of a ``current_weather`` object.
+
+    ``time_utc`` is null unless the reading is usable: it has a real time and a finite temperature.
+    """
+    temperature = current["temperature"]
     return {
-        "time_utc": F.when(sound, parse_iso_time(current["time"])),
-        "temperature": current["temperature"],
-        "windspeed": F.when(wind_is_number, finite_or_null(wind.try_cast("double"))),
+        "time_utc": F.when(is_finite(temperature), parse_iso_time(current["time"])),
+        "temperature": temperature,
+        "windspeed": finite_or_null(current["windspeed"]),
     }
+
+
+def _if_sound(parsed: Column) -> Column:
+    sound = F.filter(F.array(parsed), lambda once: once["complete"] & F.isnull(once["corrupt"]))
+    return F.get(sound, 0)["answer"]["current_weather"]

@@ -36,7 +36,7 @@ def fill_gaps(
     calendar = materialize(calendar.withColumn("bridged", _bridge(persistence)), "gap-calendar")
 
     departures = calendar.select("station", "date", "value")
-    regional = neighbour_medians(departures, locations, ["date"], radius_km, only_unknown=True)
+    regional = neighbour_medians(departures, locations, "date", radius_km, for_unknown=True)
     estimate = F.col("normal") + F.coalesce("median", "bridged")
     return (
         calendar.where(F.col("kind").isNotNull())

@@ -29,7 +29,7 @@ def find_breaks(
 
     ``neighbours`` is the fewest that witnessed any day of the following year.
     """
-    changes = neighbour_medians(_yearly_changes(days), locations, ["date"], radius_km)
+    changes = neighbour_medians(_yearly_changes(days), locations, "date", radius_km)
     shifted = _following_years(changes).where(
         (F.col("score") >= _STANDARD_ERRORS_NEEDED) & (F.abs("shift") >= min_shift_c)
     )
@@ -115,7 +115,7 @@ def _mirror_images(shifted: DataFrame, locations: DataFrame, radius_km: float) -
     """
     blame = F.col("score") + F.abs("own_change") / 100
     suspects = shifted.select("station", "month_no", blame.alias("value"))
-    rivals = neighbour_medians(suspects, locations, ["month_no"], radius_km)
+    rivals = neighbour_medians(suspects, locations, "month_no", radius_km)
     outdone = rivals.where(F.col("value") < F.col("median_high"))
     doubtful = shifted.where(F.col("neighbours") < _ROBUST_NEIGHBOURS)
     return doubtful.join(outdone, ["station", "month_no"], "left_semi")

@@ -12,6 +12,7 @@ from stationlake.models.linear import LinearModel
 from stationlake.operators.days import plausible_tmax_days
 from stationlake.operators.frames import look_up
 from stationlake.operators.live import in_years_of
+from stationlake.sources.workspace import materialize
 
 _HARMONICS = 2
 _LARGEST_SHORTFALL_C = 20.0
@@ -19,6 +20,7 @@ _LARGEST_SHORTFALL_C = 20.0
 
 def labelled_readings(localised: DataFrame, observations: DataFrame) -> DataFrame:
     """The live rows whose station has a stored ``tmax`` on their local calendar day."""
+    localised = materialize(localised, "localised-readings")
     stored = plausible_tmax_days(in_years_of(observations, localised))
     labelled = look_up(
         localised.withColumn("local_day", F.to_date("date")),

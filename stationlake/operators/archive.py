@@ -35,19 +35,17 @@ def parse_records(lines: DataFrame, on_malformed: OnMalformed = "fail") -> DataF
 
 def with_slot_values(records: DataFrame) -> DataFrame:
     """Replace each record's text by ``values``, its 31 values in archive units."""
-    values = F.transform(
-        fixed_width.slot_days(), lambda day: fixed_width.slot_value(F.col("line"), day)
-    )
+    values = F.transform(fixed_width.slot_texts(F.col("line")), fixed_width.slot_value)
     return records.withColumn("values", values).drop("line")
 
 
 def expand_days(records: DataFrame) -> DataFrame:
     """31 rows per record with ``day``, ``value`` and ``value_c``, impossible dates included."""
-    slots = records.withColumn("day", F.explode(fixed_width.slot_days()))
     return (
-        slots.withColumn("value", fixed_width.slot_value(F.col("line"), F.col("day")))
+        _with_slots(records)
+        .withColumn("value", fixed_width.slot_value(F.col("slot")))
         .withColumn("value_c", scale_archive_value(F.col("element"), F.col("value")))
-        .drop("line")
+        .drop("slot")
     )
 
 
@@ -70,11 +68,9 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def audit_files(lines: DataFrame) -> DataFrame:
     """Per file, its malformed and repeated lines and what the slots of the others hold."""
     texts = _with_header(lines.groupBy("file_path", "line").agg(F.count("*").alias("copies")))
-    slots = texts.withColumn("day", F.explode(fixed_width.slot_days()))
-    slots = with_costly_columns(
-        slots, {"integer": fixed_width.slot_integer(F.col("line"), F.col("day"))}
-    )
-    integer, once_per_line, well_formed = F.col("integer"), F.col("day") == 1, _is_well_formed()
+    slots = _with_slots(texts).withColumn("value", fixed_width.slot_value(F.col("slot")))
+    once_per_line, well_formed = F.col("day") == 1, _is_well_formed()
+    has_value, is_missing = F.col("value").isNotNull(), F.col("slot") == fixed_width.MISSING_VALUE
 
     def copies(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
@@ -83,9 +79,9 @@ def audit_files(lines: DataFrame) -> DataFrame:
         copies(once_per_line).alias("lines"),
         copies(once_per_line & ~well_formed).alias("malformed_lines"),
         (copies(once_per_line) - F.count_if(once_per_line)).alias("repeated_lines"),
-        copies(well_formed & (integer != fixed_width.MISSING_VALUE)).alias("value_slots"),
-        copies(well_formed & (integer == fixed_width.MISSING_VALUE)).alias("missing_slots"),
-        copies(well_formed & integer.isNull()).alias("unreadable_slots"),
+        copies(well_formed & has_value).alias("value_slots"),
+        copies(well_formed & is_missing).alias("missing_slots"),
+        copies(well_formed & ~has_value & ~is_missing).alias("unreadable_slots"),
     )
 
 
@@ -93,5 +89,10 @@ def _with_header(lines: DataFrame) -> DataFrame:
     return with_costly_columns(lines, fixed_width.header_fields(F.col("line")))
 
 
+def _with_slots(lines: DataFrame) -> DataFrame:
+    texts = F.posexplode(fixed_width.slot_texts(F.col("line"))).alias("day", "slot")
+    return lines.select("*", texts).withColumn("day", F.col("day") + 1).drop("line")
+
+
 def _is_well_formed() -> Column:
     return F.col("year").isNotNull() & F.col("month").isNotNull()

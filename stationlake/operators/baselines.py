@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import date_parts
+from stationlake.functions.dates import date_parts, days_of_month
 from stationlake.functions.units import TMAX
 from stationlake.operators.days import by_station, readings_of
 from stationlake.schemas import BY_STATION
@@ -64,7 +64,7 @@ def calendar_means(totals: DataFrame, keys: Sequence[str] = BY_STATION) -> DataF
         F.map_from_entries(F.collect_list(day_mean)).alias("by_day"),
         _pooled_mean().alias("monthly_mean"),
     )
-    days = months.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+    days = months.withColumn("day", F.explode(days_of_month()))
     daily_mean = F.try_element_at("by_day", F.col("day"))
     return days.select(*keys, "month", "day", daily_mean.alias("daily_mean"), "monthly_mean")
 

@@ -26,7 +26,7 @@ from stationlake.schemas import BY_STATION
 
 def with_date(observations: DataFrame) -> DataFrame:
     """Add ``date``, which is null where year, month and day name no real date."""
-    return observations.withColumn("date", real_date(F.col("year"), F.col("month"), F.col("day")))
+    return observations.withColumn("date", real_date())
 
 
 def readings_of(observations: DataFrame, *elements: str) -> DataFrame:

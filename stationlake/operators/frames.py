@@ -1,6 +1,6 @@
 """Table shapes and join and grouping idioms that the other operators share."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -48,9 +48,12 @@ def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     There is no broadcast hint. Spark broadcasts the table when its size allows, and otherwise
     shuffles both sides afresh, which lets adaptive execution split a hot key over many tasks.
     """
-    aliases = {name: f"_looked_up_{name}" for name in key}
-    matches = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
-    return rows.join(table.withColumnsRenamed(aliases), matches, "left").drop(*aliases.values())
+    return _null_safe_join(rows, table, key, "left")
+
+
+def without(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose ``key`` is not in a table. Hot keys are split as in ``look_up``."""
+    return _null_safe_join(rows, table.select(*key), key, "left_anti")
 
 
 def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
@@ -73,7 +76,18 @@ def with_whole_year(months: DataFrame) -> DataFrame:
     return months.withColumn("month", F.explode(F.array("month", F.lit(0))))
 
 
-def _one_per_key(rows, key, order, choose) -> DataFrame:
+def _null_safe_join(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    aliases = {name: f"_other_{name}" for name in key}
+    matches = [F.equal_null(name, alias) for name, alias in aliases.items()]
+    return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def _one_per_key(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[Column | str],
+    choose: Callable[[Column, Column], Column],
+) -> DataFrame:
     others = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(choose(F.struct(*others), F.struct(*order)).alias("_chosen"))
     return chosen.select(*key, "_chosen.*").select(*rows.columns)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from stationlake.functions import dates
 from stationlake.functions.flags import ABOVE, AVERAGE, BELOW, THRESHOLD_C, both_flags
 from stationlake.functions.numbers import settle
-from stationlake.functions.payloads import parse_body, reading_fields
+from stationlake.functions.payloads import current_weather, parse_body, reading_fields
 from stationlake.functions.units import TMAX
 from stationlake.operators.baselines import calendar_means
 from stationlake.operators.days import tmax_days
 from stationlake.operators.frames import last_per_key, look_up, with_costly_columns
 from stationlake.schemas import BY_STATION
+from stationlake.sources.workspace import materialize
 
 LIVE_SOURCE = "api"
 
@@ -24,9 +25,16 @@ REQUEST_ORDER = ("fetched_at", "request_id")
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Replace ``body`` by the reading's fields; ``time_utc`` is null for an unusable answer."""
-    parsed = with_costly_columns(payloads, {"body": parse_body(F.col("body"))})
-    return with_costly_columns(parsed, reading_fields(F.col("body"))).drop("body")
+    """Replace ``body`` by ``time_utc``, ``temperature`` and ``windspeed``, all null if unusable."""
+    body = F.col("body")
+    usable = F.col("time_utc").isNotNull()
+    parsed = payloads.withColumn("parsed", parse_body(body))
+    current = parsed.withColumn("current", current_weather(F.col("parsed"), body))
+    return (
+        with_costly_columns(current, reading_fields(F.col("current")))
+        .withColumns({name: F.when(usable, F.col(name)) for name in ("temperature", "windspeed")})
+        .drop("body", "parsed", "current")
+    )
 
 
 def usable_requests(payloads: DataFrame) -> DataFrame:
@@ -121,6 +129,7 @@ def compare_with_history(live: DataFrame, observations: DataFrame) -> DataFrame:
     days = live.groupBy("station", F.to_date("date").alias("date")).agg(
         F.count_distinct("time_utc").alias("readings"), F.max("value_c").alias("live_max")
     )
+    days = materialize(days, "live-days")
     stored = tmax_days(in_years_of(observations, days)).select("station", "date", "tmax")
     compared = days.join(stored, ["station", "date"], "left")
     return compared.withColumn("shortfall", settle(F.col("tmax") - F.col("live_max")))
@@ -129,7 +138,8 @@ def compare_with_history(live: DataFrame, observations: DataFrame) -> DataFrame:
 def in_years_of(observations: DataFrame, dated: DataFrame) -> DataFrame:
     """The observations of the years in which ``dated`` has a ``date``.
 
-    The live feed spans far fewer years than history, and there are at most 10,000 to broadcast.
+    The live feed spans far fewer years than history. They are collected, at most 10,000 numbers,
+    so that the scan can skip the folders and row groups of all other years.
     """
-    years = dated.select(F.year("date").alias("year")).distinct()
-    return observations.join(F.broadcast(years), "year", "left_semi")
+    years = [year for (year,) in dated.select(F.year("date")).distinct().collect()]
+    return observations.where(F.col("year").isin(years))

@@ -1,60 +1,63 @@
 """Comparing each station with the stations around it, without ever listing pairs of stations."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import geo
 from stationlake.operators.places import placed
+from stationlake.schemas import DATE
 
 NEIGHBOUR_RADIUS_KM = 50.0
 
+_BLOCK_LENGTH = 32
+
 
 def neighbour_medians(
     values: DataFrame,
     locations: DataFrame,
-    by: Sequence[str] = ("date",),
+    time: str = "date",
     radius_km: float = NEIGHBOUR_RADIUS_KM,
     *,
-    only_unknown: bool = False,
+    for_unknown: bool = False,
 ) -> DataFrame:
     """The exact median ``value`` of the other stations within a radius, at the same time.
 
-    ``values`` is unique by ``station`` and ``by``. Each row that has a neighbour comes back with
-    their number, their ``median``, and the two middle values ``median_low`` and ``median_high``.
-    A null value gets a median but joins none; ``only_unknown`` returns just those rows.
+    ``values`` is unique by ``station`` and ``time``, a date or integer column. Each row with a
+    value and a neighbour comes back with the number of ``neighbours``, their ``median``, and the
+    middle values ``median_low`` and ``median_high``. With ``for_unknown``, the times without a
+    value come back instead: the null rows, and some of the absent times around any row.
 
-    A row is shuffled to the one to eight grid cubes whose stations it can reach. One group is one
-    cube at one time, so it holds a single value per nearby station, and a crowded region is still
-    spread over all its times. Stations on one site share one pass over that group.
+    Values travel in blocks of 32 times, each to the one to eight grid cubes whose stations it can
+    reach. A group is one cube for one block, so it holds 32 numbers per nearby station, and a
+    crowded region is still spread over all its blocks. Stations on one site share their work.
     """
     reach_km = geo.chord_km(radius_km)
-    value = F.col("value")
-    asks = F.col("resident") & value.isNull() if only_unknown else F.col("resident")
+    dated = values.schema[time].dataType == DATE
+    blocks = _pack(values, F.unix_date(time) if dated else F.col(time))
+    members = _cube_members(placed(locations), reach_km).hint("shuffle_hash")
     groups = (
-        values.join(_cube_members(placed(locations), reach_km), "station")
-        .groupBy(*by, "cube")
+        blocks.join(members, "station")
+        .groupBy("block", "cube")
         .agg(
-            F.sort_array(
-                F.collect_list(F.when(value.isNotNull(), F.struct("value", "site")))
-            ).alias("known"),
-            F.collect_list(F.when(asks, F.struct("station", "value", "site"))).alias("asking"),
+            F.collect_list(F.struct("station", "site", "values")).alias("members"),
+            F.collect_set(F.when(F.col("resident"), F.col("site"))).alias("sites"),
         )
     )
     site = F.col("site")
-    around = F.filter("known", lambda other: geo.straight_km(site, other["site"]) <= reach_km)
-    sites = groups.withColumn("site", F.explode(F.array_distinct("asking.site"))).select(
-        *by,
-        around["value"].alias("pool"),
-        F.filter("asking", lambda member: member["site"] == site).alias("asking"),
-    )
-    answers = F.transform("asking", lambda member: _median_of_others(F.col("pool"), member))
-    return (
-        sites.select(*by, F.inline(answers))
-        .where(F.col("neighbours") > 0)
-        .withColumn("median", (F.col("median_low") + F.col("median_high")) / 2)
+    near = F.filter("members", lambda other: geo.straight_km(site, other["site"]) <= reach_km)
+    sites = groups.withColumn("site", F.explode("sites")).select(
+        "block",
+        near["values"].alias("near"),
+        F.filter("members", lambda member: member["site"] == site).alias("here"),
     )
+    medians = _unpack_medians(sites, for_unknown).where(F.col("neighbours") > 0)
+    tick = F.col("block") * _BLOCK_LENGTH + F.col("slot")
+    return medians.withColumns(
+        {
+            time: F.date_from_unix_date(tick) if dated else tick,
+            "median": (F.col("median_low") + F.col("median_high")) / 2,
+        }
+    ).drop("block", "slot")
 
 
 def neighbour_check(
@@ -65,7 +68,7 @@ def neighbour_check(
 ) -> DataFrame:
     """Mark the station-days whose anomaly the surrounding stations do not share."""
     values = anomalies.select("station", "date", F.col("anomaly").alias("value"))
-    return neighbour_medians(values, locations, ["date"], radius_km).select(
+    return neighbour_medians(values, locations, "date", radius_km).select(
         "station",
         "date",
         F.col("value").alias("anomaly"),
@@ -75,6 +78,15 @@ def neighbour_check(
     )
 
 
+def _pack(values: DataFrame, tick: Column) -> DataFrame:
+    slots = ", ".join(f"max(if(slot = {slot}, value, NULL))" for slot in range(_BLOCK_LENGTH))
+    return (
+        values.withColumn("slot", F.pmod(tick, F.lit(_BLOCK_LENGTH)))
+        .groupBy("station", F.floor(tick / _BLOCK_LENGTH).cast("int").alias("block"))
+        .agg(F.expr(f"array({slots})").alias("values"))
+    )
+
+
 def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
     """Each station in its own cube, as ``resident``, and in every other whose residents it nears."""
     side_km = 2 * reach_km
@@ -90,9 +102,26 @@ def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
     )
 
 
-def _median_of_others(pool: Column, member: Column) -> Column:
+def _unpack_medians(sites: DataFrame, for_unknown: bool) -> DataFrame:
+    """From the blocks ``near`` a site, one row per slot for each of the stations ``here``."""
+
+    def sorted_pool(slot: Column) -> Column:
+        return F.sort_array(F.array_compact(F.transform("near", lambda block: block[slot])))
+
+    def medians_of(member: Column) -> Column:
+        return F.transform("pools", lambda pool, slot: _median_of_others(pool, member, slot))
+
+    slots = F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1))
+    return (
+        sites.withColumn("pools", F.transform(slots, sorted_pool))
+        .select("block", F.inline(F.flatten(F.transform("here", medians_of))))
+        .where(F.col("value").isNull() == for_unknown)
+    )
+
+
+def _median_of_others(pool: Column, member: Column, slot: Column) -> Column:
     """The middle of a sorted pool without the member's own value, found by position."""
-    own = member["value"]
+    own = member["values"][slot]
     others = F.size(pool) - own.isNotNull().cast("int")
 
     def other_at(position: Column) -> Column:
@@ -101,6 +130,7 @@ def _median_of_others(pool: Column, member: Column) -> Column:
 
     return F.struct(
         member["station"].alias("station"),
+        slot.alias("slot"),
         own.alias("value"),
         others.alias("neighbours"),
         other_at(F.shiftright(others - 1, 1)).alias("median_low"),

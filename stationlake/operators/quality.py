@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationlake.functions import daymask
-from stationlake.functions.dates import real_date
-from stationlake.functions.fixed_width import SLOTS, slot_days
+from stationlake.functions.dates import days_of_month, real_date
+from stationlake.functions.fixed_width import SLOTS
 from stationlake.functions.numbers import is_finite, settle
 from stationlake.functions.units import (
     PLAUSIBLE_C,
@@ -24,6 +24,13 @@ REQUIRED_COLUMNS = ("station", "year", "month", "day", "element", "value_c")
 STANDARD_COLUMNS = (*REQUIRED_COLUMNS, "windspeed")
 
 
+def check_table_size(table: DataFrame, at_least: int = 1, at_most: int | None = None) -> DataFrame:
+    """One row: the table's ``row_count``, and whether it lies within the bounds."""
+    rows = F.count("*")
+    passed = rows >= at_least if at_most is None else rows.between(at_least, at_most)
+    return table.agg(rows.alias("row_count"), passed.alias("passed"))
+
+
 def check_row_counts(observations: DataFrame) -> DataFrame:
     """Compare each station-month's rows with the 31 that each of its elements should have."""
     month = ["station", "year", "month"]
@@ -106,7 +113,7 @@ def with_refusal_reason(observations: DataFrame) -> DataFrame:
     element, value = F.col("element"), F.col("value_c")
     reason = (
         F.when(year.isNull() | month.isNull() | day.isNull(), "incomplete_date")
-        .when(real_date(year, month, day).isNull(), "impossible_date")
+        .when(real_date().isNull(), "impossible_date")
         .when(element.isNull(), "no_element")
         .when(~is_finite(value), "no_value")
         .when(element.isin(*TEMPERATURES) & ~is_plausible(value), "implausible")
@@ -130,7 +137,7 @@ def missing_day_gaps(observations: DataFrame, elements: Sequence[str] = PUBLISHE
     record = Window.partitionBy("station", "element").orderBy("eve")
     resumptions = (
         months.withColumn("carried", F.lag(last_date_of(present)).over(record))
-        .withColumn("day", F.explode(slot_days()))
+        .withColumn("day", F.explode(days_of_month()))
         .where(daymask.has_day(daymask.run_starts(present), day))
     )
     last_seen = F.coalesce(last_date_of(daymask.days_before(present, day)), F.col("carried"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators.archive import RECORD_KEY, expand_days
 from stationlake.operators.days import readings_of
-from stationlake.operators.frames import last_per_key
+from stationlake.operators.frames import last_per_key, without
 
 # The date leads because Spark sorts fastest on a first column that tells rows apart.
 OBSERVATION_KEY = ("date", "station", "element")
@@ -74,7 +74,7 @@ def as_of(version_rows: DataFrame, moment: datetime) -> DataFrame:
 
 def replace_months(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Stored day slots, with each month of an element that ``records`` holds swapped for it."""
-    untouched = stored.join(records, list(RECORD_KEY), "left_anti")
+    untouched = without(stored, records, RECORD_KEY)
     return untouched.unionByName(expand_days(records).select(*stored.columns))
 
 

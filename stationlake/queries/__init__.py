@@ -4,3 +4,24 @@ Each query is a function of ``(spark, data_dir)``. Where a result can be stated
 ``*_SQL`` constant beside the function states it in DuckDB SQL, and the tests compare the two.
 Queries that maintain tables write them to a new folder of the shared workspace.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def catalogue() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query of this package, by name."""
+    listed = (module.name for module in pkgutil.iter_modules(__path__))
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in listed if name[0] != "_"]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if name[0] != "_"
+        and function.__module__ == module.__name__
+        and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
+    }

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationlake.operators import baselines
+from stationlake.operators.days import tmax_days
 from stationlake.plans.baseline_store import BaselineStore
 from stationlake.plans.batches import calendar_batches
+from stationlake.queries._inputs import station_totals
 from stationlake.queries.readings import TMAX_READINGS_SQL
 from stationlake.sources.tables import read_table
 from stationlake.sources.workspace import materialize, new_folder
 
 
-def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The baseline totals of the stored history."""
-    return baselines.baseline_totals(read_table(spark, data_dir, "observations"))
-
-
 def daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean maximum temperature per calendar day, over all years."""
     return baselines.daily_baseline(station_totals(spark, data_dir))
@@ -38,6 +35,19 @@ FROM ({TMAX_READINGS_SQL}) GROUP BY station, month
 """
 
 
+def attach_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's scored maximum beside the two means that explain its flags."""
+    days = baselines.with_own_means(tmax_days(read_table(spark, data_dir, "observations")))
+    return days.select("station", "date", "tmax_low", "daily_mean", "monthly_mean")
+
+
+ATTACH_BASELINES_SQL = f"""
+SELECT station, date, min(value_c) AS tmax_low, daily_mean, monthly_mean
+FROM ({TMAX_READINGS_SQL}) JOIN ({DAILY_BASELINE_SQL}) USING (station, month, day)
+JOIN ({MONTHLY_BASELINE_SQL}) USING (station, month) GROUP BY ALL
+"""
+
+
 def smoothed_daily_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """A steadier calendar-day baseline for short records, pooled over seven days either way."""
     return baselines.smoothed_daily_baseline(station_totals(spark, data_dir))

@@ -12,7 +12,7 @@ from stationlake.operators import daily_table
 from stationlake.operators.live import LIVE_SOURCE
 from stationlake.plans import daily_flow
 from stationlake.queries.flags import flag_sql
-from stationlake.queries.lake import LOAD_LAKE_FILES_SQL, NORMALIZE_LAYOUTS_SQL
+from stationlake.queries.lake import NORMALIZE_LAYOUTS_SQL, STAGE_COUNTS_SQL
 from stationlake.queries.live import LIVE_ROWS_SQL, prepare_live
 from stationlake.queries.readings import readings_sql
 from stationlake.sources.daily_csv import Published, read_daily_csv
@@ -58,6 +58,22 @@ def combine_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 COMBINE_DAILY_SQL = daily_table_sql(WINDLESS_OBSERVATIONS_SQL)
 
 
+def combine_daily_pooled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily table with all stations as one series, as for a single site."""
+    observations = read_table(spark, data_dir, "observations")
+    return daily_table.combine_daily(observations, prepare_live(spark, data_dir), keys=())
+
+
+def _pooled_sql(rows: str) -> str:
+    return f"SELECT * REPLACE (0 AS station) FROM ({rows})"
+
+
+COMBINE_DAILY_POOLED_SQL = f"""
+SELECT * EXCLUDE (station)
+FROM ({daily_table_sql(_pooled_sql(WINDLESS_OBSERVATIONS_SQL), _pooled_sql(LIVE_ROWS_SQL))})
+"""
+
+
 def combine_daily_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily table with the stations of each whole-degree square pooled into one series."""
     return daily_table.combine_pooled(
@@ -97,14 +113,9 @@ def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # Everything in the summary but the path, which is new in each run.
 RUN_COUNTS_SQL = f"""
-WITH loaded AS ({LOAD_LAKE_FILES_SQL}), normalized AS ({NORMALIZE_LAYOUTS_SQL})
-SELECT (SELECT count(DISTINCT file_path) FROM loaded) AS files,
-       (SELECT count(*) FROM loaded) AS rows_loaded,
-       (SELECT count(*) FROM normalized) AS rows_normalized,
-       (SELECT count(*) FROM normalized
-        WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL) AS rows_complete,
-       (SELECT count(*) FROM ({LIVE_ROWS_SQL})) AS live_rows,
+SELECT *, (SELECT count(*) FROM ({LIVE_ROWS_SQL})) AS live_rows,
        (SELECT count(*) FROM ({PUBLISH_DAILY_TABLE_SQL})) AS records
+FROM ({STAGE_COUNTS_SQL})
 """
 
 

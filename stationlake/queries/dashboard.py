@@ -8,7 +8,7 @@ from stationlake.operators.daily_table import append_live
 from stationlake.operators.days import readings_of, summarise_days
 from stationlake.plans.daily_flow import publish_history
 from stationlake.plans.dashboard_refresh import refresh_dashboard
-from stationlake.queries.baselines import station_totals
+from stationlake.queries._inputs import station_totals
 from stationlake.queries.daily_table import COMBINE_DAILY_SQL, combine_daily
 from stationlake.queries.live import SCORE_LIVE_SQL, prepare_live
 from stationlake.queries.readings import READINGS_SQL
@@ -36,6 +36,16 @@ SELECT * FROM ({COMBINE_DAILY_SQL}) WHERE year = {SHOWN_YEAR} AND month = {SHOWN
 """
 
 
+def filter_period(
+    spark: SparkSession, data_dir: str, year: int = SHOWN_YEAR, month: int = dashboard.WHOLE_YEAR
+) -> DataFrame:
+    """One period of the daily table, still flagged against all of history."""
+    return dashboard.in_period(combine_daily(spark, data_dir), year, month)
+
+
+FILTER_PERIOD_SQL = f"SELECT * FROM ({COMBINE_DAILY_SQL}) WHERE year = {SHOWN_YEAR}"
+
+
 def latest_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's current temperature and its daily label."""
     latest = dashboard.latest_reading(prepare_live(spark, data_dir), tie_break="request_id")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import layouts
+from stationlake.operators.days import summarise_days
 from stationlake.queries.archive import integer_sql
+from stationlake.queries.readings import readings_sql
 from stationlake.sources.tables import read_table
 
 
@@ -44,6 +46,18 @@ FROM ({LAKE_ROW_FACTS_SQL}) WHERE ends_with(file_path, '.parquet')
 """
 
 
+def split_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout in which each loaded row is read, for tracing a reading back to its cause."""
+    rows = layouts.with_layout(load_lake_files(spark, data_dir))
+    return rows.select("file_path", "row_no", "station", "year", "month", "day", "layout")
+
+
+SPLIT_LAYOUTS_SQL = f"""
+SELECT file_path, row_no, loaded.station, loaded.year, loaded.month, loaded.day, layout
+FROM ({LOAD_LAKE_FILES_SQL}) loaded JOIN ({LAKE_ROW_FACTS_SQL}) USING (file_path, row_no)
+"""
+
+
 def normalize_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long, legacy Fahrenheit and wide rows as one long table."""
     return layouts.normalize(load_lake_files(spark, data_dir))
@@ -69,6 +83,33 @@ FROM stacked
 """
 
 
+def first_per_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The one wind speed that stands for each station-day of the lake, if any was recorded."""
+    return summarise_days(normalize_layouts(spark, data_dir)).select("station", "date", "windspeed")
+
+
+FIRST_PER_DATE_SQL = f"""
+SELECT station, date, any_value(windspeed ORDER BY element, value_c, windspeed) AS windspeed
+FROM ({readings_sql(f"({NORMALIZE_LAYOUTS_SQL})")}) WHERE element IN ('TMAX', 'TMIN', 'PRCP')
+GROUP BY station, date
+"""
+
+
+def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the daily flow: how many files, rows and readings it would find."""
+    return layouts.count_stages(load_lake_files(spark, data_dir))
+
+
+STAGE_COUNTS_SQL = f"""
+WITH normalized AS ({NORMALIZE_LAYOUTS_SQL})
+SELECT count(DISTINCT file_path) AS files, count(*) AS rows_loaded,
+       (SELECT count(*) FROM normalized) AS rows_normalized,
+       (SELECT count(*) FROM normalized
+        WHERE year IS NOT NULL AND month IS NOT NULL AND day IS NOT NULL) AS rows_complete
+FROM ({LOAD_LAKE_FILES_SQL})
+"""
+
+
 def element_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The elements and years that each station has in the lake."""
     return layouts.element_inventory(normalize_layouts(spark, data_dir))

@@ -6,7 +6,8 @@ from stationlake.operators import live
 from stationlake.plans.batches import calendar_batches
 from stationlake.plans.live_store import live_store, merge_payloads
 from stationlake.plans.polling import poll
-from stationlake.queries.baselines import DAILY_BASELINE_SQL, MONTHLY_BASELINE_SQL, station_totals
+from stationlake.queries._inputs import localised_requests, station_totals
+from stationlake.queries.baselines import DAILY_BASELINE_SQL, MONTHLY_BASELINE_SQL
 from stationlake.queries.flags import flag_sql
 from stationlake.queries.readings import PIVOT_ELEMENTS_SQL
 from stationlake.sources.tables import read_table
@@ -85,6 +86,18 @@ LEFT JOIN last_attempts USING (station)
 """
 
 
+def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed request with the reading that it returned, which is null if it was unusable."""
+    decoded = live.decode(read_table(spark, data_dir, "live_payloads"))
+    return decoded.select("request_id", "station", "error", "time_utc", "temperature", "windspeed")
+
+
+DECODE_PAYLOADS_SQL = f"""
+SELECT request_id, station, error, time_utc, temperature, windspeed FROM live_payloads
+LEFT JOIN (SELECT DISTINCT * FROM ({USABLE_REQUESTS_SQL})) USING (request_id, station)
+"""
+
+
 def prepare_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable payload as a live row on New York wall-clock time."""
     rows = live.prepare_live(read_table(spark, data_dir, "live_payloads"))
@@ -126,13 +139,6 @@ LEFT JOIN pg_timezone_names() zones ON zones.name = locations.time_zone
 """)
 
 
-def localised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each usable request once, as a live row on its station's own wall clock."""
-    requests = live.usable_requests(read_table(spark, data_dir, "live_payloads"))
-    once = requests.select("request_id", "station", "time_utc", "temperature").distinct()
-    return live.localise(once, read_table(spark, data_dir, "locations"))
-
-
 def live_flags_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the hour of polling biases labels, as a moment is scored against daily maxima."""
     scored = live.score(localised_requests(spark, data_dir), station_totals(spark, data_dir))

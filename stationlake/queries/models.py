@@ -13,8 +13,8 @@ from stationlake.models.network_series import network_anomalies
 from stationlake.models.seasonal import fit_curves
 from stationlake.operators.days import plausible_tmax_days, rain_days, tmax_days
 from stationlake.operators.flagging import flag_days
+from stationlake.queries._inputs import localised_requests
 from stationlake.queries.baselines import monthly_baseline
-from stationlake.queries.live import localised_requests
 from stationlake.sources.tables import read_table
 from stationlake.sources.workspace import materialize, new_folder
 

@@ -14,6 +14,14 @@ from stationlake.sources.workspace import new_folder
 EARLIEST_DATE, LATEST_DATE = date(1995, 1, 1), date(2024, 12, 31)
 
 
+def check_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of stored rows, and whether there are any."""
+    return quality.check_table_size(read_table(spark, data_dir, "observations"))
+
+
+CHECK_TABLE_SIZE_SQL = "SELECT count(*) AS row_count, count(*) >= 1 AS passed FROM observations"
+
+
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each station-month has the 31 rows per element that it should."""
     return quality.check_row_counts(read_table(spark, data_dir, "observations"))

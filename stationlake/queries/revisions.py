@@ -1,5 +1,7 @@
 """Repeats, revisions, new deliveries and backfills of the stored history."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from stationlake.operators import revisions
 from stationlake.operators.archive import newest_records
 from stationlake.plans import history_store
 from stationlake.queries.archive import NEWEST_SLOTS_SQL
+from stationlake.queries.flags import PUBLISHED_AT
 from stationlake.queries.lake import NORMALIZE_LAYOUTS_SQL
 from stationlake.queries.readings import READINGS_SQL, readings_sql
 from stationlake.sources.tables import read_table, write_table
@@ -46,6 +49,20 @@ FROM changes WINDOW loads AS (PARTITION BY station, date, element ORDER BY loade
 """
 
 
+def observations_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = PUBLISHED_AT
+) -> DataFrame:
+    """Every observation as it stood at a past time, to reproduce what was published then."""
+    versions = revisions.versions(read_table(spark, data_dir, "observations"))
+    return revisions.as_of(versions, moment).select("station", "date", "element", "value_c")
+
+
+OBSERVATIONS_AS_OF_SQL = f"""
+SELECT station, date, element, first(value_c ORDER BY loaded_at DESC, value_c) AS value_c
+FROM ({READINGS_SQL}) WHERE loaded_at <= TIMESTAMP '{PUBLISHED_AT}' GROUP BY ALL
+"""
+
+
 def reconcile_archive_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a merge: the days that a delivery repeats, changes, adds or does not cover."""
     records = newest_records(read_table(spark, data_dir, "archive_lines"))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.functions.units import TMAX
 from stationlake.operators import events, neighbours, places
 from stationlake.operators.days import readings_of
-from stationlake.queries.baselines import station_totals
+from stationlake.queries._inputs import station_totals
 from stationlake.queries.climate import DAILY_ANOMALIES_SQL, daily_anomalies
 from stationlake.queries.flags import FLAGGED_DAYS_SQL
 from stationlake.queries.live import LIVE_ROWS_SQL, prepare_live, scored_sql

@@ -1,13 +1,48 @@
-"""Fixed-width archive files."""
+"""Fixed-width archive files.
 
-from pyspark.sql import DataFrame, SparkSession
+A path is a file, a pattern or a whole folder tree. Uncompressed files are split, so one very large
+file is still read by many tasks.
+"""
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from stationlake.functions.dates import utc_clock
+from stationlake.operators.frames import look_up
+from stationlake.schemas import ARCHIVE_LINES
+from stationlake.sources.workspace import materialize
+
 
 def read_archive_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_path`` and ``line`` for every line of a file, a pattern or a whole folder tree.
+    """``file_path`` and ``line`` for every line."""
+    return _read_text(spark, path).select("_metadata.file_path", F.col("value").alias("line"))
+
 
-    Uncompressed files are split, so one very large file is still read by many tasks.
+def read_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The files as an ``archive_lines`` table: numbered lines, and when their file was written.
+
+    Each split numbers its own lines and adds the sizes of the splits before it, so no file is
+    sorted in one task.
     """
-    text = spark.read.option("recursiveFileLookup", True).text(path)
-    return text.select("_metadata.file_path", F.col("value").alias("line"))
+    lines = _read_text(spark, path).select(
+        "_metadata.file_path",
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("position"),
+        utc_clock(F.col("_metadata.file_modification_time")).alias("landed_at"),
+        F.col("value").alias("line"),
+    )
+    lines = materialize(lines, "delivered-lines")
+    splits = lines.groupBy("file_path", "split").agg(
+        F.count("*").alias("lines"), F.max("position").alias("last_position")
+    )
+    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("split"))
+    offsets = splits.withColumn("offset", last_line_no - F.col("last_position"))
+    return (
+        look_up(lines, offsets, ["file_path", "split"])
+        .withColumn("line_no", F.col("position") + F.col("offset"))
+        .select(*ARCHIVE_LINES.names)
+    )
+
+
+def _read_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.option("recursiveFileLookup", True).text(path)

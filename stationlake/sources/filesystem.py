@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path is a file rather than a folder or nothing."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isFile()
+
+
 def names_in(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names directly inside a folder; none if the folder is absent."""
     filesystem, location = _resolve(spark, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stationlake import schemas
-from stationlake.sources.filesystem import literal_glob
+from stationlake.sources import filesystem
 
 SCHEMAS = {
     "observations": schemas.OBSERVATIONS,
@@ -19,20 +19,33 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A standard table under its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+def read_as(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Parquet at any path, under the declared schema of a standard table."""
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
+def stream_as(
+    spark: SparkSession, name: str, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """A standard table as a stream of the files that land in it."""
+    """The Parquet files that land at any path, as a stream with the schema of a standard table."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A plain path must be a folder, whereas a pattern also matches a table that is one file.
-    return reader.parquet(table_path(literal_glob(str(data_dir)), "{" + name + "}"))
+    return reader.parquet(path)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table."""
+    return read_as(spark, name, table_path(data_dir, name))
+
+
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table as a stream of the files that land in it."""
+    path = table_path(data_dir, name)
+    if filesystem.is_file(spark, path):
+        # A stream's plain path must be a folder, but a pattern may match a single file.
+        path = table_path(data_dir, "{" + name + "}")
+    return stream_as(spark, name, path)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

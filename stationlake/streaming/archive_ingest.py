@@ -19,6 +19,8 @@ class ArchiveIngest(StreamJob):
     Malformed lines go to ``quarantine``, in one folder per batch.
     """
 
+    reads = "archive_lines"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.table = long_table(spark, f"{root}/observations", DELIVERED_SLOTS)

@@ -25,6 +25,8 @@ class BaselineRevisions(StreamJob):
     are then added up from the totals, so the days of other years are not read.
     """
 
+    reads = "observations"
+
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.values = PartitionedTable(spark, f"{root}/values", CURRENT_VALUES, ["year"])

@@ -1,12 +1,12 @@
 """Outages of the live feed: runs of failed requests."""
 
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import month_parts, seconds_between, timestamp_literal
+from stationlake.functions.dates import EPOCH, month_parts, seconds_between, timestamp_literal
 from stationlake.schemas import BIGINT, BOOLEAN, INT, STRING, TIMESTAMP, struct
 from stationlake.sources.partitioned import PartitionedTable
 from stationlake.sources.workspace import cached
@@ -66,7 +66,7 @@ class FeedOutages(StreamJob):
 
     def _bursts(self, failures: DataFrame) -> DataFrame:
         """Failures within one slot of the gap's length are one run, so they combine map-side."""
-        elapsed = seconds_between(timestamp_literal(datetime(1970, 1, 1)), F.col("fetched_at"))
+        elapsed = seconds_between(timestamp_literal(EPOCH), F.col("fetched_at"))
         slot = F.floor(elapsed / int(self.gap.total_seconds()))
         return failures.groupBy("station", "year", "month", slot.alias("slot")).agg(
             F.min("fetched_at").alias("started_at"),

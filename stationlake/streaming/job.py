@@ -12,7 +12,7 @@ from stationlake.sources.partitioned import PartitionedTable
 
 
 class StreamJob(ABC):
-    """A stream that keeps tables under ``root`` current.
+    """A stream of the standard table that it ``reads``, which keeps tables under ``root`` current.
 
     The checkpoint remembers which files were read, and after a stop Spark repeats the batch that
     was in flight. ``apply`` is idempotent in every job, so a restart loses and doubles nothing.
@@ -21,6 +21,7 @@ class StreamJob(ABC):
     their state in partitioned tables, of which a batch reads only the folders that it touches.
     """
 
+    reads = "live_payloads"
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, root: str):
