@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 DEFAULT_ZONE = "America/New_York"
 EPOCH = datetime(1970, 1, 1)
 
+# IANA names that Java does not list but Spark accepts.
+_ABBREVIATED_ZONES = ("EST", "HST", "MST")
+
 _ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
 
 
@@ -72,9 +75,8 @@ def seconds_between(start: Column, end: Column) -> Column:
 def known_zone(name: Column) -> Column:
     """``name`` if it is exactly an IANA zone name that Spark can convert to, else null."""
     listed = F.array_contains(F.split(F.lit(_iana_zone_names()), " "), name)
-    one = F.lit(1)
-    convertible = F.try_make_timestamp(F.lit(2000), one, one, one, one, one, name).isNotNull()
-    return F.when(listed & convertible, name)
+    in_java = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
+    return F.when(listed & (name.isin(*_ABBREVIATED_ZONES) | in_java), name)
 
 
 @cache

@@ -15,26 +15,17 @@ _STRICT_JSON = {
 }
 
 
-def parse_body(body: Column, fields: str = _ALL_FIELDS) -> Column:
-    """Parse an answer, for the other functions of this module.
+def current_weather(body: Column) -> Column:
+    """The ``current_weather`` object of an answer that is valid JSON, else null.
 
-    Spark stops at the end of the first JSON value and salvages what it can from a broken one. The
-    body is therefore parsed inside an envelope, whose last field is reached only if the body was
-    one whole value.
-    """
-    envelope = F.concat(F.lit('{"answer":'), body, F.lit(',"complete":true}'))
-    schema = f"answer struct<current_weather: struct<{fields}>>, complete boolean, corrupt string"
-    return F.from_json(envelope, schema, _STRICT_JSON)
-
-
-def current_weather(parsed: Column, body: Column) -> Column:
-    """The ``current_weather`` object of valid JSON whose numbers are unquoted, else null.
-
-    Text in the wind field costs the wind speed but not the reading, so the rare answer that fails
-    is parsed once more without that field.
+    A quoted number is an error. In the wind field it costs the wind speed but not the reading, so
+    the rare answer that fails is parsed once more without that field.
     """
-    windless = _if_sound(parse_body(body, _ESSENTIAL_FIELDS))
-    return F.coalesce(_if_sound(parsed), windless.withField("windspeed", F.lit(None).cast("double")))
+    unknown = F.lit(None).cast("double")
+    windless = F.transform(
+        _parse(body, _ESSENTIAL_FIELDS), lambda current: current.withField("windspeed", unknown)
+    )
+    return F.coalesce(F.get(_parse(body, _ALL_FIELDS), 0), F.get(windless, 0))
 
 
 def reading_fields(current: Column) -> dict[str, Column]:
@@ -50,6 +41,17 @@ def reading_fields(current: Column) -> dict[str, Column]:
     }
 
 
-def _if_sound(parsed: Column) -> Column:
-    sound = F.filter(F.array(parsed), lambda once: once["complete"] & F.isnull(once["corrupt"]))
-    return F.get(sound, 0)["answer"]["current_weather"]
+def _parse(body: Column, fields: str) -> Column:
+    """An array that holds the body's ``current_weather``, or nothing if the body is faulty.
+
+    Spark stops at the end of the first JSON value and salvages what it can from a broken one. The
+    body is therefore parsed inside an envelope, which comes out intact only around one whole value.
+    """
+    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
+    bodies = f"bodies array<struct<current_weather: struct<{fields}>>>"
+    parsed = F.from_json(envelope, f"{bodies}, complete boolean, corrupt string", _STRICT_JSON)
+
+    def is_intact(found: Column) -> Column:
+        return found["complete"] & F.isnull(found["corrupt"]) & (F.size(found["bodies"]) == 1)
+
+    return F.flatten(F.filter(F.array(parsed), is_intact)["bodies"])["current_weather"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stationlake.functions import dates
 from stationlake.functions.flags import ABOVE, AVERAGE, BELOW, THRESHOLD_C, both_flags
 from stationlake.functions.numbers import settle
-from stationlake.functions.payloads import current_weather, parse_body, reading_fields
+from stationlake.functions.payloads import current_weather, reading_fields
 from stationlake.functions.units import TMAX
 from stationlake.operators.baselines import calendar_means
 from stationlake.operators.days import tmax_days
@@ -25,15 +25,12 @@ REQUEST_ORDER = ("fetched_at", "request_id")
 
 
 def decode(payloads: DataFrame) -> DataFrame:
-    """Replace ``body`` by ``time_utc``, ``temperature`` and ``windspeed``, all null if unusable."""
-    body = F.col("body")
+    """Replace ``body`` by ``time_utc``, ``temperature`` and ``windspeed``, null if unusable."""
+    parsed = payloads.withColumn("body", current_weather(F.col("body")))
+    fields = with_costly_columns(parsed, reading_fields(F.col("body"))).drop("body")
     usable = F.col("time_utc").isNotNull()
-    parsed = payloads.withColumn("parsed", parse_body(body))
-    current = parsed.withColumn("current", current_weather(F.col("parsed"), body))
-    return (
-        with_costly_columns(current, reading_fields(F.col("current")))
-        .withColumns({name: F.when(usable, F.col(name)) for name in ("temperature", "windspeed")})
-        .drop("body", "parsed", "current")
+    return fields.withColumns(
+        {name: F.when(usable, F.col(name)) for name in ("temperature", "windspeed")}
     )
 
 

@@ -56,10 +56,13 @@ def read_daily_csv(
     """The daily table from a CSV file, a folder of parts, or the current release under a root.
 
     Columns are found by their header in any order and case; an absent one is null, as is a value
-    that does not fit its type. Dates may come with or without a time of day.
+    that does not fit its type. Dates may come with or without a time of day, and their parts with
+    or without a decimal point.
     """
     release = Releases(spark, path).current()
     # With a null marker that never occurs, empty fields are null but quoted empty text survives.
     reader = spark.read.options(**_DIALECT, nullValue="\0", enforceSchema=False)
     text = reader.csv(release.folder if release else path)
-    return conform(text, StructType([*series, *DAILY_VALUES]))
+    parts = [name for name in text.columns if name.lower() in ("year", "month", "day")]
+    numbered = text.withColumns({name: F.col(name).try_cast("double") for name in parts})
+    return conform(numbered, StructType([*series, *DAILY_VALUES]))

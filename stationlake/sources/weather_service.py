@@ -1,10 +1,10 @@
 """Asking a current-weather service about a table of locations."""
 
-import time
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial
+from time import sleep
 from typing import Any
 from urllib.parse import urlencode
 from urllib.request import urlopen
@@ -107,7 +107,7 @@ def ask_with_retries(
         return outcome
     for attempt in range(1, policy.tries + 1):
         if attempt > 1:
-            time.sleep(policy.wait_seconds)
+            sleep(policy.wait_seconds)
         try:
             body, error = transport(location, attempt), NO_ANSWER
         except ServiceError as failure:

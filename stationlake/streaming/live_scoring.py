@@ -9,17 +9,19 @@ from stationlake.functions.dates import DEFAULT_ZONE, month_parts
 from stationlake.operators import live
 from stationlake.operators.frames import first_per_key, last_per_key
 from stationlake.plans.baseline_store import BaselineStore
-from stationlake.schemas import DOUBLE, INT, STRING, TIMESTAMP, struct
+from stationlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, struct
 from stationlake.sources.partitioned import PartitionedTable
 from stationlake.sources.releases import SnapshotTable
+from stationlake.sources.workspace import cached
 from stationlake.streaming.job import StreamJob
 
 MAX_READING_AGE = timedelta(hours=24)
 
 _READING = struct(station=STRING, time_utc=TIMESTAMP, date=TIMESTAMP, value_c=DOUBLE)
 CURRENT_CONDITIONS = struct(_READING, daily_flag=STRING)
-SCORED_READINGS = struct(
-    _READING, windspeed=DOUBLE, daily_flag=STRING, monthly_flag=STRING, year=INT, month=INT
+SCORED_READINGS = struct(_READING, windspeed=DOUBLE, daily_flag=STRING, monthly_flag=STRING)
+STORED_READINGS = struct(
+    SCORED_READINGS, fetched_at=TIMESTAMP, request_id=BIGINT, year=INT, month=INT
 )
 
 
@@ -42,25 +44,38 @@ class LiveScoring(ScoringJob):
     """Appends each reading once, as its first request returned it, with both flags.
 
     A reading that was more than a day old when it was fetched is left out. That bounds the folders
-    in which a batch must look for readings that are already there.
+    in which a batch must look for readings that are already there. A folder is rewritten only if
+    a reading's first request arrives after a later one.
     """
 
     @property
     def readings(self) -> PartitionedTable:
         """The scored readings, in folders by the year and month of ``time_utc``."""
-        return PartitionedTable(self.spark, f"{self.root}/readings", SCORED_READINGS)
+        return PartitionedTable(self.spark, f"{self.root}/readings", STORED_READINGS)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         on_time = F.col("time_utc") >= F.col("fetched_at") - F.lit(MAX_READING_AGE)
         return live.usable_requests(stream).where(on_time).drop("error")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        scored = self.score(first_per_key(batch, live.READING_KEY, live.REQUEST_ORDER))
-        rows = scored.withColumns(month_parts("time_utc")).select(*SCORED_READINGS.names)
-        self.readings.insert_missing(rows, live.READING_KEY)
+        scored = self.score(_first(batch))
+        rows = scored.withColumns(month_parts("time_utc")).select(*STORED_READINGS.names)
+        if not self.readings.exists():
+            self.readings.replace_folders(rows)
+            return
+        with cached(rows):
+            if self._precedes_stored_request(rows):
+                self.readings.merge(rows, lambda stored, new: _first(stored.unionByName(new)))
+            else:
+                self.readings.insert_missing(rows, live.READING_KEY)
 
     def result(self) -> DataFrame:
-        return self.readings.read().drop("year", "month")
+        return self.readings.read().select(*SCORED_READINGS.names)
+
+    def _precedes_stored_request(self, rows: DataFrame) -> bool:
+        request = F.struct(*live.REQUEST_ORDER)
+        held = self.readings.read_beside(rows).select(*live.READING_KEY, request.alias("held"))
+        return not rows.join(held, list(live.READING_KEY)).where(request < F.col("held")).isEmpty()
 
 
 class LatestReading(ScoringJob):
@@ -86,3 +101,7 @@ class LatestReading(ScoringJob):
 
     def result(self) -> DataFrame:
         return self.conditions.read()
+
+
+def _first(requests: DataFrame) -> DataFrame:
+    return first_per_key(requests, live.READING_KEY, live.REQUEST_ORDER)
