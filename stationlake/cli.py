@@ -14,7 +14,7 @@ from stationlake.operators.frames import no_rows
 from stationlake.plans import daily_flow, history_store, ingest, live_store, polling
 from stationlake.plans.baseline_store import BaselineStore
 from stationlake.plans.dashboard_refresh import refresh_dashboard
-from stationlake.schemas import LIVE_PAYLOADS
+from stationlake.schemas import BY_STATION, LIVE_PAYLOADS
 from stationlake.session import build_session
 from stationlake.sources.archive_files import read_deliveries
 from stationlake.sources.lake_files import read_lake_files
@@ -37,32 +37,92 @@ STREAM_JOBS = {
     "baseline-revisions": BaselineRevisions,
 }
 
-_ARCHIVE = "fixed-width files: a file, a pattern or a folder"
-_LAKE = "folder tree of Parquet files in any of the three layouts"
-_OBSERVATIONS = "Parquet table of long observations"
-_PAYLOADS = "Parquet table of landed service answers"
+Option = Callable[[ArgumentParser], object]
+Runner = Callable[[SparkSession, Namespace], dict]
+
+_COMMANDS: dict[str, tuple[Runner, Sequence[Option]]] = {}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the command that the arguments name."""
-    parser = _parser()
+    parser = ArgumentParser(prog="stationlake", description=__doc__)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        command.set_defaults(run=run)
+        for add_to in options:
+            add_to(command)
     args = parser.parse_args(argv)
     if args.run is _stream and issubclass(STREAM_JOBS[args.job], ScoringJob) and not args.baselines:
         parser.error(f"the {args.job} stream needs --baselines")
     print(json.dumps(args.run(build_session(f"stationlake {args.command}"), args)))
 
 
+def _command(name: str, *options: Option) -> Callable[[Runner], Runner]:
+    def register(run: Runner) -> Runner:
+        _COMMANDS[name] = (run, options)
+        return run
+
+    return register
+
+
+def _option(flag: str, meaning: str, **details) -> Option:
+    return lambda parser: parser.add_argument(flag, help=meaning, **details)
+
+
+def _required(flag: str, meaning: str, **details) -> Option:
+    return _option(flag, meaning, required=True, **details)
+
+
+def _setting(flag: str, meaning: str, default: str | float, **details) -> Option:
+    meaning = f"{meaning} (default: {default})"
+    return _option(flag, meaning, default=default, type=type(default), **details)
+
+
+def _switch(flag: str, meaning: str) -> Option:
+    return _option(flag, meaning, action="store_true")
+
+
+_ARCHIVE = _required("--archive", "fixed-width files: a file, a pattern or a folder")
+_LAKE = _required("--lake", "folder tree of Parquet files in any of the three layouts")
+_LONG_TABLE = _required("--table", "long table to write")
+_OBSERVATIONS = _required("--observations", "Parquet table of long observations")
+_PAYLOADS = _required("--payloads", "Parquet table of landed service answers")
+_ON_MALFORMED = _setting(
+    "--on-malformed", "for lines with an unreadable year or month", "fail", choices=("fail", "drop")
+)
+_FLOW = (
+    _required("--output", "where the CSV table is published"),
+    _option("--payloads", "Parquet table of landed service answers, for the live rows"),
+    _setting("--zone", "wall clock of the live rows", daily_flow.FlowOptions.zone),
+    _setting("--threshold", "degrees that are still Average", daily_flow.FlowOptions.threshold),
+    _switch("--pooled", "treat all stations as one series"),
+    _switch("--ordered", "sort by date, live rows last"),
+)
+
+
+@_command("ingest", _ARCHIVE, _LONG_TABLE, _ON_MALFORMED)
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Replace a long table with the contents of archive files."""
     return {"path": ingest.ingest_archive(spark, args.archive, args.table, args.on_malformed).path}
 
 
+@_command("land-archive", _ARCHIVE, _required("--lines", "table of lines to append to"))
 def _land_archive(spark: SparkSession, args: Namespace) -> dict:
     """Append delivered archive files to a table of numbered lines."""
     read_deliveries(spark, args.archive).write.mode("append").parquet(args.lines)
     return {"path": args.lines}
 
 
+@_command(
+    "poll",
+    _required("--locations", "Parquet table of places"),
+    _required("--endpoint", "URL of the current-weather service"),
+    _PAYLOADS,
+    _setting("--tries", "tries per location", RetryPolicy.tries),
+    _setting("--wait-seconds", "pause between tries", RetryPolicy.wait_seconds),
+    _option("--tasks", "number of tasks that ask the service", type=int),
+)
 def _poll(spark: SparkSession, args: Namespace) -> dict:
     """Fetch the current conditions of every location and land the answers."""
     locations = read_as(spark, "locations", args.locations)
@@ -71,6 +131,13 @@ def _poll(spark: SparkSession, args: Namespace) -> dict:
     return {"path": args.payloads}
 
 
+@_command(
+    "publish",
+    _LAKE,
+    *_FLOW,
+    _option("--default-station", "station of the rows that name none"),
+    _switch("--convert-all", "read every legacy value as Fahrenheit, not only temperatures"),
+)
 def _publish(spark: SparkSession, args: Namespace) -> dict:
     """Publish the flagged daily table of a lake and of live payloads as CSV."""
     published = daily_flow.publish_lake(
@@ -84,6 +151,14 @@ def _publish(spark: SparkSession, args: Namespace) -> dict:
     return asdict(published)
 
 
+@_command(
+    "publish-archive",
+    _ARCHIVE,
+    _LONG_TABLE,
+    *_FLOW,
+    _ON_MALFORMED,
+    _switch("--resume", "reuse the long table if an earlier run finished it"),
+)
 def _publish_archive(spark: SparkSession, args: Namespace) -> dict:
     """Ingest archive files and publish the daily table, back to back."""
     published = daily_flow.publish_archive(
@@ -99,6 +174,12 @@ def _publish_archive(spark: SparkSession, args: Namespace) -> dict:
     return asdict(published)
 
 
+@_command(
+    "republish",
+    _OBSERVATIONS,
+    _required("--run-at", "ISO time of the run, UTC unless stated", type=datetime.fromisoformat),
+    *_FLOW,
+)
 def _republish(spark: SparkSession, args: Namespace) -> dict:
     """Release the daily table as of a run time, keeping the previous one readable meanwhile."""
     history, payloads = read_as(spark, "observations", args.observations), _payloads(spark, args)
@@ -106,12 +187,20 @@ def _republish(spark: SparkSession, args: Namespace) -> dict:
     return asdict(daily_flow.republish(history, payloads, args.output, args.run_at, options))
 
 
+@_command(
+    "dashboard",
+    _required("--published", "the published CSV table"),
+    _required("--output", "folder for the datasets"),
+    _required("--year", "year to show", type=int),
+    _setting("--month", "month to show, or 0 for the whole year", WHOLE_YEAR, choices=range(13)),
+)
 def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     """Write the dashboard's datasets for a year and month."""
     datasets = refresh_dashboard(spark, args.published, args.output, args.year, args.month)
     return {"path": args.output, "datasets": list(datasets)}
 
 
+@_command("upsert", _ARCHIVE, _required("--store", "store of observations"))
 def _upsert(spark: SparkSession, args: Namespace) -> dict:
     """Merge newly delivered archive months into a store of observations."""
     store = history_store.observation_store(spark, args.store)
@@ -119,6 +208,7 @@ def _upsert(spark: SparkSession, args: Namespace) -> dict:
     return {"path": store.path}
 
 
+@_command("deduplicate", _OBSERVATIONS, _required("--store", "store of readings to replace"))
 def _deduplicate(spark: SparkSession, args: Namespace) -> dict:
     """Replace a store of readings with the current value of every observation."""
     store = history_store.reading_store(spark, args.store)
@@ -126,6 +216,12 @@ def _deduplicate(spark: SparkSession, args: Namespace) -> dict:
     return {"path": store.path}
 
 
+@_command(
+    "backfill",
+    _LAKE,
+    _required("--store", "store of readings"),
+    _required("--default-station", "station of the rows that name none"),
+)
 def _backfill(spark: SparkSession, args: Namespace) -> dict:
     """Insert the readings of a lake that a store of readings lacks."""
     store = history_store.reading_store(spark, args.store)
@@ -133,18 +229,31 @@ def _backfill(spark: SparkSession, args: Namespace) -> dict:
     return {"path": store.path}
 
 
+@_command(
+    "quarantine",
+    _OBSERVATIONS,
+    _required("--accepted", "table for the sound rows"),
+    _required("--refused", "table for the other rows"),
+)
 def _quarantine(spark: SparkSession, args: Namespace) -> dict:
     """Split observations into accepted rows and refused rows with a reason."""
     history_store.quarantine(spark.read.parquet(args.observations), args.accepted, args.refused)
     return {"accepted": args.accepted, "refused": args.refused}
 
 
+@_command("merge-live", _PAYLOADS, _required("--store", "table of live readings"))
 def _merge_live(spark: SparkSession, args: Namespace) -> dict:
     """Merge landed payloads into the table of live readings."""
     live_store.merge_payloads(live_store.live_store(spark, args.store), _payloads(spark, args))
     return {"path": args.store}
 
 
+@_command(
+    "baselines",
+    _OBSERVATIONS,
+    _required("--store", "baseline store"),
+    _required("--batch", "number of this load, which must rise from load to load", type=int),
+)
 def _baselines(spark: SparkSession, args: Namespace) -> dict:
     """Fold a numbered load of observations into stored baselines."""
     load = read_as(spark, "observations", args.observations)
@@ -152,6 +261,15 @@ def _baselines(spark: SparkSession, args: Namespace) -> dict:
     return {"path": args.store, "applied": applied}
 
 
+@_command(
+    "stream",
+    _option("job", "the job to run", choices=STREAM_JOBS),
+    _required("--landing", "folder in which the job's Parquet files land"),
+    _required("--root", "folder for the job's tables and checkpoint"),
+    _option("--baselines", "baseline store, for the jobs that score readings"),
+    _option("--every", "keep running at this interval, such as '5 minutes'"),
+    _option("--files-per-batch", "most files in one micro-batch", type=int),
+)
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Run a streaming job until it has caught up, or for good with --every."""
     kind = STREAM_JOBS[args.job]
@@ -161,6 +279,12 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
     return {"path": args.root}
 
 
+@_command(
+    "query",
+    _option("name", "one of: %(choices)s", choices=sorted(queries.catalogue()), metavar="name"),
+    _required("--data", "folder of the standard tables"),
+    _required("--output", "folder to replace with the result"),
+)
 def _query(spark: SparkSession, args: Namespace) -> dict:
     """Write one of the ready-made datasets as Parquet."""
     queries.catalogue()[args.name](spark, args.data).write.mode("overwrite").parquet(args.output)
@@ -174,101 +298,5 @@ def _payloads(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _flow_options(args: Namespace) -> daily_flow.FlowOptions:
-    return daily_flow.FlowOptions(args.keys, args.zone, args.threshold, args.ordered)
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="stationlake", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
-
-    def command(name: str, run: Callable, **required: str) -> ArgumentParser:
-        added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.set_defaults(run=run)
-        for option, meaning in required.items():
-            added.add_argument(f"--{option.replace('_', '-')}", required=True, help=meaning)
-        return added
-
-    _add_ingest_commands(command)
-    _add_publishing_commands(command)
-    _add_store_commands(command)
-
-    stream = command("stream", _stream, landing="folder that Parquet files land in", root="job folder")
-    stream.add_argument("job", choices=STREAM_JOBS)
-    stream.add_argument("--baselines", help="baseline store, for the jobs that score readings")
-    stream.add_argument("--every", help="trigger interval, such as '5 minutes'")
-    stream.add_argument("--files-per-batch", type=int, help="most files in one micro-batch")
-
-    query = command("query", _query, data="folder of the standard tables", output="result folder")
-    query.add_argument("name", choices=sorted(queries.catalogue()), metavar="name", help="%(choices)s")
-    return parser
-
-
-def _add_ingest_commands(command: Callable[..., ArgumentParser]) -> None:
-    _add_malformed_option(command("ingest", _ingest, archive=_ARCHIVE, table="long table to write"))
-    command("land-archive", _land_archive, archive=_ARCHIVE, lines="table of lines to append to")
-
-    poll = command(
-        "poll", _poll, locations="Parquet table of places", endpoint="service URL", payloads=_PAYLOADS
-    )
-    poll.add_argument("--tries", type=int, default=RetryPolicy.tries, help="tries per location")
-    poll.add_argument("--wait-seconds", type=float, default=RetryPolicy.wait_seconds, help="between tries")
-    poll.add_argument("--tasks", type=int, help="tasks that ask the service at once")
-
-
-def _add_publishing_commands(command: Callable[..., ArgumentParser]) -> None:
-    lake = command("publish", _publish, lake=_LAKE, output="CSV folder to replace")
-    lake.add_argument("--default-station", help="station of the rows that name none")
-    lake.add_argument("--convert-all", action="store_true", help="read every legacy value as °F")
-
-    archive = command(
-        "publish-archive",
-        _publish_archive,
-        archive=_ARCHIVE,
-        table="long table to write",
-        output="CSV folder to replace",
-    )
-    archive.add_argument("--resume", action="store_true", help="reuse a finished long table")
-    _add_malformed_option(archive)
-
-    scheduled = command("republish", _republish, observations=_OBSERVATIONS, output="release root")
-    scheduled.add_argument("--run-at", type=datetime.fromisoformat, required=True, help="UTC time")
-
-    defaults = daily_flow.FlowOptions()
-    for flow in (lake, archive, scheduled):
-        flow.set_defaults(**asdict(defaults))
-        flow.add_argument("--payloads", help=_PAYLOADS)
-        flow.add_argument("--pooled", dest="keys", action="store_const", const=(), help="one series")
-        flow.add_argument("--zone", help="wall clock of live rows (default: %(default)s)")
-        flow.add_argument("--threshold", type=float, help="degrees (default: %(default)s)")
-        flow.add_argument("--ordered", action="store_true", help="sort by date, live rows last")
-
-    page = command("dashboard", _dashboard, published="the CSV table", output="folder of datasets")
-    page.add_argument("--year", type=int, required=True)
-    page.add_argument("--month", type=int, choices=range(13), default=WHOLE_YEAR, help="0 for all")
-
-
-def _add_store_commands(command: Callable[..., ArgumentParser]) -> None:
-    command("upsert", _upsert, archive=_ARCHIVE, store="store of observations")
-    command("deduplicate", _deduplicate, observations=_OBSERVATIONS, store="store of readings")
-    command(
-        "backfill",
-        _backfill,
-        lake=_LAKE,
-        store="store of readings",
-        default_station="station of the rows that name none",
-    )
-    command(
-        "quarantine",
-        _quarantine,
-        observations=_OBSERVATIONS,
-        accepted="table for sound rows",
-        refused="table for the other rows",
-    )
-    command("merge-live", _merge_live, payloads=_PAYLOADS, store="table of live readings")
-    baselines = command("baselines", _baselines, observations="the new load", store="baseline store")
-    baselines.add_argument("--batch", type=int, required=True, help="rising number of the load")
-
-
-def _add_malformed_option(parser: ArgumentParser) -> None:
-    meaning = "what to do with a line whose year or month is unreadable (default: %(default)s)"
-    parser.add_argument("--on-malformed", choices=("fail", "drop"), default="fail", help=meaning)
+    keys = () if args.pooled else BY_STATION
+    return daily_flow.FlowOptions(keys, args.zone, args.threshold, args.ordered)

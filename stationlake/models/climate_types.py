@@ -38,7 +38,7 @@ def cluster_stations(monthly_baselines: DataFrame, types: int = 4) -> DataFrame:
 
 
 def _fit(vectors: DataFrame, clusters: int, spread: float) -> KMeansModel:
-    """Start again until every cluster is used and they explain half the spread, or take the best."""
+    """The first start that uses every cluster and explains half the spread, or else the best."""
     attempts = []
     for seed in range(_MOST_STARTS):
         means = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-4, predictionCol="cluster")

@@ -65,7 +65,8 @@ def _bridge(persistence: float) -> Column:
     """The expected ``value`` of a first-order autoregression between its nearest known values."""
 
     def nearest_known(order: Column) -> tuple[Column, Column]:
-        past = Window.partitionBy("station").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+        record = Window.partitionBy("station").orderBy(order)
+        past = record.rowsBetween(Window.unboundedPreceding, -1)
         known_date = F.when(F.col("value").isNotNull(), F.col("date"))
         distance = F.abs(F.datediff("date", F.last(known_date, ignorenulls=True).over(past)))
         value = F.last("value", ignorenulls=True).over(past)

@@ -18,8 +18,9 @@ _DAYS_NEEDED = 90
 _STANDARD_ERRORS_NEEDED = 5.0
 _LARGEST_EXCESS_C = 8.0
 
-# From this many neighbours on, one of them moving no longer moves their median.
-_ROBUST_NEIGHBOURS = 3
+# One station moving drags the median of n noisy neighbours by up to about 2 / n degrees. From this
+# many on, that is well short of a shift.
+_ROBUST_NEIGHBOURS = 8
 
 
 def find_breaks(
@@ -116,6 +117,6 @@ def _mirror_images(shifted: DataFrame, locations: DataFrame, radius_km: float) -
     blame = F.col("score") + F.abs("own_change") / 100
     suspects = shifted.select("station", "month_no", blame.alias("value"))
     rivals = neighbour_medians(suspects, locations, "month_no", radius_km)
-    outdone = rivals.where(F.col("value") < F.col("median_high"))
+    outdone = rivals.where(F.col("value") < F.col("highest"))
     doubtful = shifted.where(F.col("neighbours") < _ROBUST_NEIGHBOURS)
     return doubtful.join(outdone, ["station", "month_no"], "left_semi")

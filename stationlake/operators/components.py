@@ -15,7 +15,7 @@ from stationlake.sources.workspace import materialize
 def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge ``(a, b)`` of bigint ids.
 
-    Each task contracts the edges it holds to local roots, so the caller should partition related
+    Each task reduces the edges it holds to local roots, so the caller should partition related
     edges together. A node that several tasks saw links their roots, and those links form a much
     smaller graph that is solved in the same way. No component ever has to fit in one task, and
     every pass is written to the shared folder, so losing an executor repeats at most one.

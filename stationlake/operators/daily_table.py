@@ -11,7 +11,7 @@ from stationlake.operators.baselines import add_up_totals, baseline_totals
 from stationlake.operators.days import pool_days, summarise_days
 from stationlake.operators.flagging import flag_days
 from stationlake.operators.frames import look_up
-from stationlake.operators.live import score
+from stationlake.operators.live import LIVE_SOURCE, score
 from stationlake.schemas import BY_STATION, DAILY_VALUES
 
 BY_AREA = ("area_lat", "area_lon")
@@ -70,6 +70,18 @@ def combine_pooled(
     return assemble(days, totals, relabel(live), keys, threshold)
 
 
+def station_contents(table: DataFrame) -> DataFrame:
+    """Per station of a table with at most one live row each: its ``records`` and that live row."""
+    is_live = F.col("source") == LIVE_SOURCE
+    return table.groupBy("station").agg(
+        F.count("*").alias("records"),
+        *(
+            F.max(F.when(is_live, F.col(name))).alias(f"live_{name}")
+            for name in ("date", "value_c", "daily_flag")
+        ),
+    )
+
+
 def degree_areas(locations: DataFrame) -> DataFrame:
     """The whole-degree square ``(area_lat, area_lon)`` of each placed station."""
     return locations.where(is_placed(F.col("lat"), F.col("lon"))).select(

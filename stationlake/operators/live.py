@@ -77,8 +77,18 @@ def score(
     threshold: float = THRESHOLD_C,
 ) -> DataFrame:
     """Add both flags to live rows, from baseline totals; a flag without a baseline is null."""
+    return score_against(live, calendar_means(totals, keys), keys, threshold)
+
+
+def score_against(
+    live: DataFrame,
+    means: DataFrame,
+    keys: Sequence[str] = BY_STATION,
+    threshold: float = THRESHOLD_C,
+) -> DataFrame:
+    """Like ``score``, for a caller that has already derived the ``calendar_means``."""
     return (
-        look_up(live, calendar_means(totals, keys), [*keys, "month", "day"])
+        look_up(live, means, [*keys, "month", "day"])
         .withColumns(both_flags(F.col("value_c"), threshold))
         .drop("daily_mean", "monthly_mean")
     )

@@ -1,5 +1,12 @@
-"""Comparing each station with the stations around it, without ever listing pairs of stations."""
+"""Comparing each station with the stations around it, without shuffling pairs of stations."""
 
+from collections import defaultdict
+from collections.abc import Iterator
+from functools import partial
+from itertools import pairwise
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +17,7 @@ from stationlake.schemas import DATE
 NEIGHBOUR_RADIUS_KM = 50.0
 
 _BLOCK_LENGTH = 32
+_MEDIANS = "station string, tick int, value double, neighbours int, median double, highest double"
 
 
 def neighbour_medians(
@@ -23,41 +31,30 @@ def neighbour_medians(
     """The exact median ``value`` of the other stations within a radius, at the same time.
 
     ``values`` is unique by ``station`` and ``time``, a date or integer column. Each row with a
-    value and a neighbour comes back with the number of ``neighbours``, their ``median``, and the
-    middle values ``median_low`` and ``median_high``. With ``for_unknown``, the times without a
-    value come back instead: the null rows, and some of the absent times around any row.
+    value and a neighbour comes back with the number of ``neighbours``, their ``median`` and their
+    ``highest`` value. With ``for_unknown``, the times without a value come back instead: the null
+    rows, and some of the absent times around any row.
 
     Values travel in blocks of 32 times, each to the one to eight grid cubes whose stations it can
     reach. A group is one cube for one block, so it holds 32 numbers per nearby station, and a
-    crowded region is still spread over all its blocks. Stations on one site share their work.
+    crowded region is still spread over all its blocks.
     """
     reach_km = geo.chord_km(radius_km)
     dated = values.schema[time].dataType == DATE
-    blocks = _pack(values, F.unix_date(time) if dated else F.col(time))
-    members = _cube_members(placed(locations), reach_km).hint("shuffle_hash")
     groups = (
-        blocks.join(members, "station")
+        _pack(values, F.unix_date(time) if dated else F.col(time))
+        .join(_cube_members(placed(locations), reach_km).hint("shuffle_hash"), "station")
         .groupBy("block", "cube")
-        .agg(
-            F.collect_list(F.struct("station", "site", "values")).alias("members"),
-            F.collect_set(F.when(F.col("resident"), F.col("site"))).alias("sites"),
-        )
+        .agg(F.collect_list(F.struct("station", "site", "resident", "values")).alias("members"))
+        .where(F.size("members") > 1)
+        .drop("cube")
     )
-    site = F.col("site")
-    near = F.filter("members", lambda other: geo.straight_km(site, other["site"]) <= reach_km)
-    sites = groups.withColumn("site", F.explode("sites")).select(
-        "block",
-        near["values"].alias("near"),
-        F.filter("members", lambda member: member["site"] == site).alias("here"),
+    find = partial(_find_medians, reach_km=reach_km, for_unknown=for_unknown)
+    return (
+        groups.mapInArrow(find, _MEDIANS)
+        .withColumn(time, F.date_from_unix_date("tick") if dated else F.col("tick"))
+        .drop("tick")
     )
-    medians = _unpack_medians(sites, for_unknown).where(F.col("neighbours") > 0)
-    tick = F.col("block") * _BLOCK_LENGTH + F.col("slot")
-    return medians.withColumns(
-        {
-            time: F.date_from_unix_date(tick) if dated else tick,
-            "median": (F.col("median_low") + F.col("median_high")) / 2,
-        }
-    ).drop("block", "slot")
 
 
 def neighbour_check(
@@ -82,13 +79,13 @@ def _pack(values: DataFrame, tick: Column) -> DataFrame:
     slots = ", ".join(f"max(if(slot = {slot}, value, NULL))" for slot in range(_BLOCK_LENGTH))
     return (
         values.withColumn("slot", F.pmod(tick, F.lit(_BLOCK_LENGTH)))
-        .groupBy("station", F.floor(tick / _BLOCK_LENGTH).cast("int").alias("block"))
+        .groupBy("station", F.floor(tick / _BLOCK_LENGTH).alias("block"))
         .agg(F.expr(f"array({slots})").alias("values"))
     )
 
 
 def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
-    """Each station in its own cube, as ``resident``, and in every other whose residents it nears."""
+    """Each station in its own cube, as ``resident``, and in any other whose residents it nears."""
     side_km = 2 * reach_km
     site = F.col("site")
     home = geo.cube_of(site, side_km)
@@ -102,37 +99,61 @@ def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
     )
 
 
-def _unpack_medians(sites: DataFrame, for_unknown: bool) -> DataFrame:
-    """From the blocks ``near`` a site, one row per slot for each of the stations ``here``."""
+def _find_medians(
+    batches: Iterator[pa.RecordBatch], reach_km: float, for_unknown: bool
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        groups, members = batch["members"], batch["members"].flatten()
+        sites = np.column_stack(members.field("site").flatten())
+        values = np.asarray(members.field("values").flatten()).reshape(-1, _BLOCK_LENGTH)
+        wanted = np.asarray(members.field("resident"))[:, None] & (np.isnan(values) == for_unknown)
+        asks = wanted.any(axis=1)
+
+        count, median, highest = found = np.zeros((3, *values.shape))
+        for start, stop in pairwise([0, *np.cumsum(groups.value_lengths())]):
+            for near, askers in _neighbourhoods(sites[start:stop], asks[start:stop], reach_km):
+                rows = start + askers
+                found[:, rows] = _describe_others(values[start + near], values[rows])
+
+        member, slot = answered = np.nonzero(wanted & (count > 0))
+        block = np.repeat(np.asarray(batch["block"]), groups.value_lengths())[member]
+        yield pa.record_batch(
+            {
+                "station": members.field("station").take(member),
+                "tick": (block * _BLOCK_LENGTH + slot).astype(np.int32),
+                "value": pa.array(values[answered], from_pandas=True),
+                "neighbours": count[answered].astype(np.int32),
+                "median": median[answered],
+                "highest": highest[answered],
+            }
+        )
 
-    def sorted_pool(slot: Column) -> Column:
-        return F.sort_array(F.array_compact(F.transform("near", lambda block: block[slot])))
 
-    def medians_of(member: Column) -> Column:
-        return F.transform("pools", lambda pool, slot: _median_of_others(pool, member, slot))
-
-    slots = F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1))
-    return (
-        sites.withColumn("pools", F.transform(slots, sorted_pool))
-        .select("block", F.inline(F.flatten(F.transform("here", medians_of))))
-        .where(F.col("value").isNull() == for_unknown)
-    )
+def _neighbourhoods(
+    sites: np.ndarray, asks: np.ndarray, reach_km: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each distinct set of nearby members, with the asking members that have just that set.
 
+    The stations of one site or one compact town all share a set, and so share one sort.
+    """
+    by_site, by_set = defaultdict(list), defaultdict(list)
+    for member in np.flatnonzero(asks):
+        by_site[sites[member].tobytes()].append(member)
+    for askers in by_site.values():
+        near = ((sites - sites[askers[0]]) ** 2).sum(axis=1) <= reach_km**2
+        by_set[np.packbits(near).tobytes()] += askers
+    for bits, askers in by_set.items():
+        yield np.flatnonzero(np.unpackbits(np.frombuffer(bits, np.uint8))), np.array(askers)
 
-def _median_of_others(pool: Column, member: Column, slot: Column) -> Column:
-    """The middle of a sorted pool without the member's own value, found by position."""
-    own = member["values"][slot]
-    others = F.size(pool) - own.isNotNull().cast("int")
 
-    def other_at(position: Column) -> Column:
-        value = F.get(pool, position)
-        return F.when(value >= own, F.get(pool, position + 1)).otherwise(value)
+def _describe_others(pool: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Per column, the size, median and maximum of a pool that has lost one ``own`` value.
 
-    return F.struct(
-        member["station"].alias("station"),
-        slot.alias("slot"),
-        own.alias("value"),
-        others.alias("neighbours"),
-        other_at(F.shiftright(others - 1, 1)).alias("median_low"),
-        other_at(F.shiftright(others, 1)).alias("median_high"),
-    )
+    Missing values are NaN, which sorts last. Taking a value out moves the later ones up by one.
+    """
+    ordered, columns = np.sort(pool, axis=0), np.arange(pool.shape[1])
+    others = np.isfinite(pool).sum(axis=0) - np.isfinite(own)
+    places = np.array([(others - 1) // 2, others // 2, others - 1])
+    places += ordered[places, columns] >= own
+    low, high, highest = ordered[np.minimum(places, len(pool) - 1), columns]
+    return others, (low + high) / 2, highest

@@ -21,9 +21,9 @@ def refresh_dashboard(
     """
     table = read_daily_csv(spark, published_path)
     period = write_table(dashboard.in_period(table, year, month), f"{output_path}/period")
-    latest = dashboard.latest_reading(table.select("station", "date", "value_c", "daily_flag", "source"))
+    conditions = table.select("station", "date", "value_c", "daily_flag", "source")
     datasets = {
-        "latest_reading": latest.drop("source"),
+        "latest_reading": dashboard.latest_reading(conditions).drop("source"),
         "years": dashboard.available_years(table),
         "temperature_series": dashboard.temperature_series(period),
         "flag_counts": dashboard.flag_counts(period).where(F.col("month") == month),

@@ -11,7 +11,7 @@ from stationlake.sources.workspace import new_folder
 
 def integer_sql(text: str) -> str:
     """SQL for strictly written integer text as an integer, else null."""
-    return f"CASE WHEN regexp_full_match({text}, ' *[+-]?[0-9]+ *') THEN try_cast({text} AS INT) END"
+    return f"if(regexp_full_match({text}, ' *[+-]?[0-9]+ *'), try_cast({text} AS INT), NULL)"
 
 
 HEADED_LINES_SQL = f"""

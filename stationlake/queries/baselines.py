@@ -66,9 +66,10 @@ FROM placed GROUP BY station, calendar_day
 
 def incremental_baseline_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fold each year's loads into stored baselines, and list the rows that each batch changed."""
+    observations = read_table(spark, data_dir, "observations")
     store = BaselineStore(spark, new_folder(spark, "baselines"))
     changes = store.daily()
-    for start, load in calendar_batches(read_table(spark, data_dir, "observations"), "loaded_at", 12):
+    for start, load in calendar_batches(observations, "loaded_at", months=12):
         store.fold_in(start.year, load)
         changed = store.daily().where(F.col("batch") == start.year)
         changes = changes.unionByName(materialize(changed, "baseline-changes"))

@@ -5,11 +5,9 @@ from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators import daily_table
-from stationlake.operators.live import LIVE_SOURCE
 from stationlake.plans import daily_flow
 from stationlake.queries.flags import flag_sql
 from stationlake.queries.lake import NORMALIZE_LAYOUTS_SQL, STAGE_COUNTS_SQL
@@ -37,7 +35,8 @@ def daily_table_sql(long_rows: str, live_rows: str = LIVE_ROWS_SQL) -> str:
         FROM readings GROUP BY station, date, year, month, day
         UNION ALL BY NAME SELECT *, value_c AS scored FROM ({live_rows}))
     SELECT r.station, date, year, r.month, r.day, prcp, tmax, tmin,
-           {flag_sql("scored - d.mean")} AS daily_flag, {flag_sql("scored - m.mean")} AS monthly_flag,
+           {flag_sql("scored - d.mean")} AS daily_flag,
+           {flag_sql("scored - m.mean")} AS monthly_flag,
            windspeed, value_c, element, source
     FROM stacked r
     LEFT JOIN (SELECT station, month, day, avg(value_c) AS mean FROM maxima GROUP BY ALL) d
@@ -126,15 +125,10 @@ def scheduled_republish(
     observations = read_table(spark, data_dir, "observations")
     payloads = read_table(spark, data_dir, "live_payloads")
     root = new_folder(spark, "scheduled-table")
-    is_live = F.col("source") == LIVE_SOURCE
-    live_row = [
-        F.max(F.when(is_live, F.col(name))).alias(f"live_{name}")
-        for name in ("date", "value_c", "daily_flag")
-    ]
     reports = []
     for run_at in run_times:
         daily_flow.republish(observations, payloads, root, run_at)
-        held = read_daily_csv(spark, root).groupBy("station").agg(F.count("*").alias("records"), *live_row)
+        held = daily_table.station_contents(read_daily_csv(spark, root))
         report = held.select(timestamp_literal(run_at).alias("run_at"), "*")
         reports.append(materialize(report, "run-report"))
     return reduce(DataFrame.unionByName, reports)

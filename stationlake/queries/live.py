@@ -16,9 +16,10 @@ from stationlake.sources.workspace import new_folder
 
 
 def _json_number_sql(field: str) -> str:
-    value = f"try_cast(answer ->> '$.current_weather.{field}' AS DOUBLE)"
-    return f"""CASE WHEN json_type(answer, '$.current_weather.{field}')
-                         IN ('DOUBLE', 'BIGINT', 'UBIGINT') AND isfinite({value}) THEN {value} END"""
+    path = f"'$.current_weather.{field}'"
+    value = f"try_cast(answer ->> {path} AS DOUBLE)"
+    return f"""CASE WHEN json_type(answer, {path}) IN ('DOUBLE', 'BIGINT', 'UBIGINT')
+                         AND isfinite({value}) THEN {value} END"""
 
 
 def scored_sql(rows: str, station: str = "station") -> str:

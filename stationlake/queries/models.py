@@ -61,7 +61,8 @@ def forecast_wet_day(
 def estimate_tmax_from_live(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the day's maximum from one reading and its hour; every fifth day is held out."""
     observations = read_table(spark, data_dir, "observations")
-    readings = localised_requests(spark, data_dir).select("request_id", "station", "date", "value_c")
+    requests = localised_requests(spark, data_dir)
+    readings = requests.select("request_id", "station", "date", "value_c")
     examples = materialize(labelled_readings(readings, observations), "labelled-readings")
     held_out = F.dayofmonth("date") % 5 == 0
     return DailyCycle.fit(examples.where(~held_out)).estimate(examples.where(held_out))

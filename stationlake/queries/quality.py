@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.operators import quality
 from stationlake.plans.history_store import quarantine
 from stationlake.queries.readings import PIVOT_ELEMENTS_SQL, READINGS_SQL, dated_sql
-from stationlake.sources.tables import read_table, table_path
+from stationlake.sources.tables import read_as_stored, read_table
 from stationlake.sources.workspace import new_folder
 
 EARLIEST_DATE, LATEST_DATE = date(1995, 1, 1), date(2024, 12, 31)
@@ -36,8 +36,7 @@ FROM observations GROUP BY station, year, month
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which standard columns the stored files really have, and how many values they miss."""
-    stored = spark.read.option("mergeSchema", True).parquet(table_path(data_dir, "observations"))
-    return quality.check_columns(stored)
+    return quality.check_columns(read_as_stored(spark, data_dir, "observations"))
 
 
 CHECK_COLUMNS_SQL = """
@@ -95,7 +94,7 @@ FROM ({PIVOT_ELEMENTS_SQL}) WHERE coalesce(tmax, tmin) IS NOT NULL GROUP BY stat
 def quarantine_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the history into an accepted and a refused table, and count both by outcome."""
     root = new_folder(spark, "quarantine")
-    observations = read_table(spark, data_dir, "observations")
+    observations = read_as_stored(spark, data_dir, "observations")
     accepted, refused = quarantine(observations, f"{root}/accepted", f"{root}/refused")
     return (
         accepted.unionByName(refused, allowMissingColumns=True)
@@ -137,7 +136,8 @@ def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SUSPECT_TEMPERATURES_SQL = f"""
 WITH days AS (
-    SELECT station, date, round(tmax, 9) AS tmax FROM ({PIVOT_ELEMENTS_SQL}) WHERE tmax IS NOT NULL),
+    SELECT station, date, round(tmax, 9) AS tmax
+    FROM ({PIVOT_ELEMENTS_SQL}) WHERE tmax IS NOT NULL),
 fifth_equal_days AS (
     SELECT * FROM days
     WINDOW five AS (PARTITION BY station, tmax ORDER BY date RANGE INTERVAL 4 DAYS PRECEDING)

@@ -102,7 +102,8 @@ def backfill_store_from_lake(
     """Store the current readings, add those that only the lake has, and return the added ones."""
     store = history_store.reading_store(spark, new_folder(spark, "readings"))
     history_store.store_current_readings(store, read_table(spark, data_dir, "observations"))
-    history_store.backfill_from_lake(store, read_table(spark, data_dir, "lake_rows"), default_station)
+    lake_rows = read_table(spark, data_dir, "lake_rows")
+    history_store.backfill_from_lake(store, lake_rows, default_station)
     added = store.read().where(F.col("file_path").isNotNull())
     return added.select("station", "date", "element", "value_c", "file_path")
 

@@ -39,6 +39,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_as(spark, name, table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A standard table with the columns that its files really have, for checks of its schema."""
+    return spark.read.option("mergeSchema", True).parquet(table_path(data_dir, name))
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table as a stream of the files that land in it."""
     path = table_path(data_dir, name)

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.dates import DEFAULT_ZONE, month_parts
 from stationlake.operators import live
+from stationlake.operators.baselines import calendar_means
 from stationlake.operators.frames import first_per_key, last_per_key
 from stationlake.plans.baseline_store import BaselineStore
 from stationlake.schemas import BIGINT, DOUBLE, INT, STRING, TIMESTAMP, struct
 from stationlake.sources.partitioned import PartitionedTable
 from stationlake.sources.releases import SnapshotTable
-from stationlake.sources.workspace import cached
+from stationlake.sources.workspace import cached, materialize
 from stationlake.streaming.job import StreamJob
 
 MAX_READING_AGE = timedelta(hours=24)
@@ -26,18 +27,22 @@ STORED_READINGS = struct(
 
 
 class ScoringJob(StreamJob):
-    """A job that scores ``live_payloads`` against a baseline store, never against history."""
+    """A job that scores ``live_payloads`` against a baseline store, never against history.
+
+    The job takes its own copy of the means when it is made. They stay fixed while it runs, however
+    often the store is refreshed, and flags that were written are never revised.
+    """
 
     def __init__(
         self, spark: SparkSession, root: str, baselines: BaselineStore, zone: str = DEFAULT_ZONE
     ):
         super().__init__(spark, root)
-        self.baselines = baselines
+        self.means = materialize(calendar_means(baselines.daily()), "calendar-means")
         self.zone = zone
 
     def score(self, requests: DataFrame) -> DataFrame:
         """Usable requests as flagged live rows."""
-        return live.score(live.live_rows(requests, self.zone), self.baselines.daily())
+        return live.score_against(live.live_rows(requests, self.zone), self.means)
 
 
 class LiveScoring(ScoringJob):

@@ -75,7 +75,8 @@ def observations(rng: random.Random) -> list[dict]:
 
 
 def archive_lines(rng: random.Random) -> list[dict]:
-    slots = [125, -33, 0, 30, -9999, "+12", "0125", "12 ", "abc", "12.5", "1 2", "", "\t7", "٣", "-"]
+    slots = [125, -33, 0, 30, -9999, "+12", "0125", "12 "]
+    slots += ["abc", "12.5", "1 2", "", "\t7", "٣", "-"]
     lines = [
         archive_line(
             rng.choice(["202302", "202402", "2024 2", "202413", "1990+1", "20XX02", "2024é2"]),

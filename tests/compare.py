@@ -48,5 +48,7 @@ def _in_order(table: pa.Table) -> pd.DataFrame:
     rows = table.to_pandas()
     floats = [field.name for field in table.schema if pa.types.is_floating(field.type)]
     lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
-    keys = pd.concat([rows.drop(columns=floats + lists), (rows[floats] + 1.234e-7).round(5)], axis=1)
+    # The offset keeps values with few decimals away from the points where rounding flips.
+    coarse = (rows[floats] + 1.234e-7).round(5)
+    keys = pd.concat([rows.drop(columns=floats + lists), coarse], axis=1)
     return rows.loc[keys.sort_values(list(keys.columns)).index].reset_index(drop=True)

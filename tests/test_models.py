@@ -71,7 +71,8 @@ def assert_same_estimates(first, second, keys, column):
 def test_seasonal_curves_equal_least_squares(spark, data_dir):
     curves = models.seasonal_curve_fit(spark, data_dir).toPandas().set_index("station")
     expected = {}
-    for station, days in run_sql(data_dir, f"SELECT *, dayofyear(date) AS n FROM ({DAYS_SQL})").groupby("station"):
+    all_days = run_sql(data_dir, f"SELECT *, dayofyear(date) AS n FROM ({DAYS_SQL})")
+    for station, days in all_days.groupby("station"):
         if days["n"].nunique() >= 30:
             angle = 2 * np.pi * days["n"] / 365.25
             design = np.column_stack([np.ones(len(days)), np.cos(angle), np.sin(angle)])
@@ -97,7 +98,8 @@ def test_climate_clusters_are_a_settled_k_means(spark, data_dir):
     points = stations[["warmest", "coldest"]].to_numpy()
     own = stations[["centre_warmest", "centre_coldest"]].to_numpy()
     assert set(stations["cluster"]) == {0, 1, 2, 3}
-    np.testing.assert_allclose(own, pd.DataFrame(points).groupby(stations["cluster"]).transform("mean"))
+    means = stations.groupby("cluster")[["warmest", "coldest"]].transform("mean")
+    np.testing.assert_allclose(own, means)
     to_centres = np.linalg.norm(points[:, None] - own[None], axis=2)
     assert (to_centres.diagonal() <= to_centres.min(axis=1) + 0.01).all()
     assert ((points - own) ** 2).sum() <= ((points - points.mean(axis=0)) ** 2).sum() / 2
@@ -252,13 +254,14 @@ def town_with_a_move(tmp_path_factory) -> str:
     for offset in range(6 * 365):
         day = date(2015, 1, 1) + timedelta(offset)
         weather = 0.7 * weather + rng.gauss(0, 2.5)
-        regional = 15 - 10 * math.cos(2 * math.pi * offset / 365.25) + weather + 3 * (day.year > 2016)
+        season = 15 - 10 * math.cos(2 * math.pi * offset / 365.25)
+        regional = season + weather + 3 * (day.year > 2016)
         for station in "abcd" if day.year < 2018 else "abcde":
             moved = 2.0 if station == "a" and day >= date(2018, 7, 1) else 0.0
             site = 5.0 if station == "e" else 0.0
             value = regional + moved + site + rng.gauss(0, 1)
             rows.append(observation(day.isoformat(), value, station=station))
-    rows += [observation("2016-2-30", 1.0, station="b"), observation("2016-3-1", 999.0, station="b")]
+    rows += [observation(day, 999.0, station="b") for day in ("2016-2-30", "2016-3-1")]
     places = [location(name, 50 + number / 20, 8.0) for number, name in enumerate("abcde")]
     return write_tables(tmp_path_factory.mktemp("town"), observations=rows, locations=places)
 
@@ -281,8 +284,9 @@ def test_history_before_a_break_is_lifted_to_the_present_level(spark, town_with_
 
 
 def test_homogenising_keeps_every_station_day(spark, data_dir):
+    days = models.homogenize_station_breaks(spark, data_dir)
     assert_matches_sql(
-        models.homogenize_station_breaks(spark, data_dir).select("station", "date", "measured_tmax"),
+        days.select("station", "date", "measured_tmax"),
         data_dir,
         f"""SELECT station, date, avg(value_c) AS measured_tmax
             FROM ({TMAX_READINGS_SQL}) GROUP BY ALL""",

@@ -14,7 +14,7 @@ def data_dir(request) -> str:
 
 
 def assert_ranks_within(estimates, values, keys, count_column, error):
-    groups = dict(iter(values.groupby(keys)["value"]))
+    groups = dict(iter(values.groupby(keys)["ranked"]))
     assert len(estimates) == len(groups)
     percentiles = [name for name in estimates.columns if name.startswith("p")]
     for row in estimates.to_dict("records"):
@@ -28,13 +28,13 @@ def assert_ranks_within(estimates, values, keys, count_column, error):
 
 
 def test_monthly_percentiles(spark, data_dir):
-    values = run_sql(data_dir, f"SELECT station, month, value_c AS value FROM ({TMAX_READINGS_SQL})")
+    values = run_sql(data_dir, f"SELECT *, value_c AS ranked FROM ({TMAX_READINGS_SQL})")
     estimates = climate.approx_tmax_percentiles(spark, data_dir).toPandas()
     assert_ranks_within(estimates, values, ["station", "month"], "readings", error=0.01)
 
 
 def test_yearly_anomaly_distribution(spark, data_dir):
-    values = run_sql(data_dir, f"SELECT year, anomaly AS value FROM ({climate.DAILY_ANOMALIES_SQL})")
+    values = run_sql(data_dir, f"SELECT *, anomaly AS ranked FROM ({climate.DAILY_ANOMALIES_SQL})")
     estimates = climate.approx_anomaly_distribution(spark, data_dir).toPandas()
     assert_ranks_within(estimates, values, ["year"], "station_days", error=0.002)
 
