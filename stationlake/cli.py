@@ -5,6 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
 from datetime import datetime
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from stationlake.plans.dashboard_refresh import refresh_dashboard
 from stationlake.schemas import BY_STATION, LIVE_PAYLOADS
 from stationlake.session import build_session
 from stationlake.sources.archive_files import read_deliveries
+from stationlake.sources.filesystem import require_apart
 from stationlake.sources.lake_files import read_lake_files
 from stationlake.sources.tables import read_as, stream_as
 from stationlake.sources.weather_service import HttpTransport, RetryPolicy
@@ -40,6 +42,10 @@ STREAM_JOBS = {
 Option = Callable[[ArgumentParser], object]
 Runner = Callable[[SparkSession, Namespace], dict]
 
+# The options that name paths.
+_INPUTS = ("archive", "lake", "observations", "payloads", "published", "data")
+_OUTPUTS = ("table", "output", "store", "accepted", "refused")
+
 _COMMANDS: dict[str, tuple[Runner, Sequence[Option]]] = {}
 
 
@@ -53,9 +59,19 @@ def main(argv: Sequence[str] | None = None) -> None:
         for add_to in options:
             add_to(command)
     args = parser.parse_args(argv)
-    if args.run is _stream and issubclass(STREAM_JOBS[args.job], ScoringJob) and not args.baselines:
-        parser.error(f"the {args.job} stream needs --baselines")
-    print(json.dumps(args.run(build_session(f"stationlake {args.command}"), args)))
+    spark = build_session(f"stationlake {args.command}")
+    try:
+        _protect_other_paths(spark, args)
+        print(json.dumps(args.run(spark, args)))
+    except ValueError as mistake:
+        parser.error(str(mistake))
+
+
+def _protect_other_paths(spark: SparkSession, args: Namespace) -> None:
+    paths = {name: path for name in _INPUTS + _OUTPUTS if (path := getattr(args, name, None))}
+    for written, other in permutations(paths, 2):
+        if written in _OUTPUTS:
+            require_apart(spark, paths[written], paths[other])
 
 
 def _command(name: str, *options: Option) -> Callable[[Runner], Runner]:
@@ -273,7 +289,11 @@ def _baselines(spark: SparkSession, args: Namespace) -> dict:
 def _stream(spark: SparkSession, args: Namespace) -> dict:
     """Run a streaming job until it has caught up, or for good with --every."""
     kind = STREAM_JOBS[args.job]
-    baselines = [BaselineStore(spark, args.baselines)] if issubclass(kind, ScoringJob) else []
+    baselines = []
+    if issubclass(kind, ScoringJob):
+        if args.baselines is None:
+            raise ValueError(f"The {args.job} stream needs --baselines.")
+        baselines.append(BaselineStore(spark, args.baselines))
     landed = stream_as(spark, kind.reads, args.landing, args.files_per_batch)
     kind(spark, args.root, *baselines).start(landed, args.every).awaitTermination()
     return {"path": args.root}

@@ -74,11 +74,12 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def known_zone(name: Column) -> Column:
     """``name`` if it is exactly an IANA zone name that Spark can convert to, else null."""
-    listed = F.array_contains(F.split(F.lit(_iana_zone_names()), " "), name)
+    listed = F.array_contains(F.split(F.lit(" ".join(iana_zones())), " "), name)
     in_java = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
     return F.when(listed & (name.isin(*_ABBREVIATED_ZONES) | in_java), name)
 
 
 @cache
-def _iana_zone_names() -> str:
-    return " ".join(sorted(zoneinfo.available_timezones()))
+def iana_zones() -> tuple[str, ...]:
+    """The names in the IANA time-zone database."""
+    return tuple(sorted(zoneinfo.available_timezones()))

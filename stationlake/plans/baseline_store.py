@@ -40,15 +40,19 @@ class BaselineStore:
         """The monthly baselines."""
         return self._read("monthly", MONTHLY_BASELINES)
 
+    def last_batch(self) -> int | None:
+        """The newest batch that was folded in, if any."""
+        current = Releases(self.spark, self.root).current()
+        return current.number if current else None
+
     def fold_in(self, batch: int, observations: DataFrame) -> bool:
         """Add a load to the baselines, and tell whether it was new.
 
         Batch numbers must rise. One that the store has already reached is skipped, so a batch that
         is applied again after a stop does not count twice.
         """
-        releases = Releases(self.spark, self.root)
-        current = releases.current()
-        if current and batch <= current.number:
+        reached = self.last_batch()
+        if reached is not None and batch <= reached:
             return False
         arrived = baseline_totals(observations).withColumn("batch", F.lit(batch))
         count, total = F.sum("tmax_count"), F.sum("tmax_sum")
@@ -62,7 +66,7 @@ class BaselineStore:
                 F.max("batch").alias("batch"),
             )
         )
-        with releases.publishing(batch) as folder:
+        with Releases(self.spark, self.root).publishing(batch) as folder:
             daily = write_table(updated, f"{folder}/daily")
             write_table(monthly_baseline(daily), f"{folder}/monthly")
         return True

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import DEFAULT_ZONE, timestamp_literal
+from stationlake.functions.dates import DEFAULT_ZONE, iana_zones, timestamp_literal
 from stationlake.functions.flags import THRESHOLD_C
 from stationlake.operators import layouts
 from stationlake.operators.archive import OnMalformed
@@ -41,6 +41,10 @@ class FlowOptions:
     threshold: float = THRESHOLD_C
     ordered: bool = False
 
+    def __post_init__(self):
+        if self.zone not in iana_zones():
+            raise ValueError(f"Not an IANA time zone: {self.zone}")
+
 
 def publish_history(
     observations: DataFrame,

@@ -37,6 +37,17 @@ def remove_own(spark: SparkSession, path: str) -> None:
     filesystem.delete(location, True)
 
 
+def require_apart(spark: SparkSession, output: str, source: str) -> None:
+    """Raise ``ValueError`` if replacing ``output`` would destroy ``source``."""
+
+    def qualified(path: str) -> str:
+        filesystem, location = _resolve(spark, path)
+        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
+
+    if qualified(source).startswith(qualified(output)):
+        raise ValueError(f"Writing to {output} would destroy {source}.")
+
+
 def literal_glob(path: str) -> str:
     """A pattern that matches only ``path``, since Spark's readers treat paths as patterns."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

@@ -31,6 +31,9 @@ def stream_as(
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if filesystem.is_file(spark, path):
+        # A stream's plain path must be a folder, but a pattern may match a single file.
+        path = f"{filesystem.literal_glob(path[:-1])}[{path[-1]}]"
     return reader.parquet(path)
 
 
@@ -46,11 +49,7 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A standard table as a stream of the files that land in it."""
-    path = table_path(data_dir, name)
-    if filesystem.is_file(spark, path):
-        # A stream's plain path must be a folder, but a pattern may match a single file.
-        path = table_path(data_dir, "{" + name + "}")
-    return stream_as(spark, name, path)
+    return stream_as(spark, name, table_path(data_dir, name))
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:

@@ -37,6 +37,8 @@ class ScoringJob(StreamJob):
         self, spark: SparkSession, root: str, baselines: BaselineStore, zone: str = DEFAULT_ZONE
     ):
         super().__init__(spark, root)
+        if baselines.last_batch() is None:
+            raise ValueError(f"No baselines have been stored at {baselines.root}.")
         self.means = materialize(calendar_means(baselines.daily()), "calendar-means")
         self.zone = zone
 

@@ -64,8 +64,25 @@ def test_streams(run, written):
     run("land-archive --archive @a.dly --lines @lines")
     run("stream ingest-archive --landing @lines --root @ingest --files-per-batch 1")
     assert len(written("ingest/observations")) == 31
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("ingest --archive @a.dly --table @", "would destroy"),
+        ("quarantine --observations @x --accepted @x/ --refused @y", "would destroy"),
+        ("quarantine --observations @x --accepted @y --refused @y/z", "would destroy"),
+        ("publish --lake @ --output @csv --zone Mars/Base", "Not an IANA time zone"),
+        ("stream flag-alerts --landing @x --root @alerts", "needs --baselines"),
+        ("stream flag-alerts --landing @x --root @alerts --baselines @typo", "No baselines"),
+    ],
+)
+def test_mistakes_are_refused_before_anything_is_written(run, tmp_path, capsys, line, complaint):
+    before = sorted(tmp_path.rglob("*"))
     with pytest.raises(SystemExit):
-        run("stream flag-alerts --landing @live_payloads.parquet --root @alerts")
+        run(line)
+    assert complaint in capsys.readouterr().err
+    assert sorted(tmp_path.rglob("*")) == before
 
 
 def test_polling_an_endpoint_that_is_not_there(run, written, tmp_path):
