@@ -294,8 +294,9 @@ def _stream(spark: SparkSession, args: Namespace) -> dict:
         if args.baselines is None:
             raise ValueError(f"The {args.job} stream needs --baselines.")
         baselines.append(BaselineStore(spark, args.baselines))
-    landed = stream_as(spark, kind.reads, args.landing, args.files_per_batch)
-    kind(spark, args.root, *baselines).start(landed, args.every).awaitTermination()
+    job = kind(spark, args.root, *baselines)
+    landed = stream_as(spark, job.reads, args.landing, args.files_per_batch)
+    job.start(landed, args.every).awaitTermination()
     return {"path": args.root}
 
 

@@ -6,16 +6,17 @@ from pyspark.sql import functions as F
 from stationlake.functions.numbers import parse_integer
 
 # The line format. Header fields are (first character counted from 1, width). After them each day
-# has a slot: a value and then marker characters.
+# has a slot: a value and then marks for the measurement, its quality and its source.
 STATION_FIELD = (1, 11)
 YEAR_FIELD = (12, 4)
 MONTH_FIELD = (16, 2)
 ELEMENT_FIELD = (18, 4)
 SLOTS_START = 22
 SLOTS = 31
+SLOT_WIDTH = 8
 VALUE_WIDTH = 5
-MARKER_WIDTH = 3
 MISSING_VALUE = "-9999"
+TRACE_MARK = "T"
 
 
 def header_fields(line: Column) -> dict[str, Column]:
@@ -28,14 +29,14 @@ def header_fields(line: Column) -> dict[str, Column]:
     }
 
 
-def slot_texts(line: Column) -> Column:
-    """The value text of all 31 slots, blank beyond the end of a short line.
+def slot_texts(line: Column, width: int = VALUE_WIDTH) -> Column:
+    """The first ``width`` characters of all 31 slots, blank beyond the end of a short line.
 
     One sweep cuts them all, whereas a ``substring`` per slot would count from the start each time.
     """
-    width = SLOTS * (VALUE_WIDTH + MARKER_WIDTH)
-    slots = F.rpad(F.substring(line, SLOTS_START, width), width, " ")
-    return F.regexp_extract_all(slots, F.lit(f"(?s)(.{{{VALUE_WIDTH}}}).{{{MARKER_WIDTH}}}"))
+    length = SLOTS * SLOT_WIDTH
+    slots = F.rpad(F.substring(line, SLOTS_START, length), length, " ")
+    return F.regexp_extract_all(slots, F.lit(f"(?s)(.{{{width}}}).{{{SLOT_WIDTH - width}}}"))
 
 
 def slot_value(text: Column) -> Column:

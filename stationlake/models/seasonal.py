@@ -20,6 +20,7 @@ def fit_curves(days: DataFrame, min_calendar_days: int = MIN_CALENDAR_DAYS) -> D
     angle = _angle(F.col("date"))
     moments = (
         days.withColumns({"c": F.cos(angle), "s": F.sin(angle), "y": F.col("tmax")})
+        .withColumn("day_of_year", F.dayofyear("date"))
         .groupBy("station")
         .agg(
             F.count("*").alias("days"),
@@ -61,5 +62,7 @@ def _angle(date: Column) -> Column:
 
 
 def _distinct_days_of_year() -> Column:
-    """An exact count from a set of at most 366, which spares ``count_distinct`` its own shuffle."""
-    return F.size(F.collect_set(F.dayofyear("date")))
+    """An exact count from 366 bits, where ``count_distinct`` would need a shuffle of its own."""
+    bit = "shiftleft(1L, day_of_year % 64)"
+    words = (f"bit_count(bit_or(if(day_of_year div 64 = {word}, {bit}, 0)))" for word in range(6))
+    return F.expr(" + ".join(words))

@@ -85,12 +85,32 @@ def audit_files(lines: DataFrame) -> DataFrame:
     )
 
 
+def quality_marks(records: DataFrame) -> DataFrame:
+    """Per station, element and year, the values that their provider marked.
+
+    The ingest ignores the marks. So a value that failed the provider's own quality check still
+    enters the baselines, and a trace of rain reads as none.
+    """
+    width = fixed_width.VALUE_WIDTH
+    measurement, quality = F.substring("slot", width + 1, 1), F.substring("slot", width + 2, 1)
+    return (
+        _with_slots(records, fixed_width.SLOT_WIDTH)
+        .where(fixed_width.slot_value(F.substring("slot", 1, width)).isNotNull())
+        .groupBy("station", "element", "year")
+        .agg(
+            F.count("*").alias("value_slots"),
+            F.count_if(quality != " ").alias("failed_slots"),
+            F.count_if(measurement == fixed_width.TRACE_MARK).alias("trace_slots"),
+        )
+    )
+
+
 def _with_header(lines: DataFrame) -> DataFrame:
     return with_costly_columns(lines, fixed_width.header_fields(F.col("line")))
 
 
-def _with_slots(lines: DataFrame) -> DataFrame:
-    texts = F.posexplode(fixed_width.slot_texts(F.col("line"))).alias("day", "slot")
+def _with_slots(lines: DataFrame, width: int = fixed_width.VALUE_WIDTH) -> DataFrame:
+    texts = F.posexplode(fixed_width.slot_texts(F.col("line"), width)).alias("day", "slot")
     return lines.select("*", texts).withColumn("day", F.col("day") + 1).drop("line")
 
 

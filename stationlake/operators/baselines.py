@@ -20,11 +20,13 @@ _LEAP_YEAR = 2000
 _CALENDAR_DAYS = 366
 
 
-def baseline_totals(observations: DataFrame, keys: Sequence[str] = BY_STATION) -> DataFrame:
-    """``tmax_count`` and ``tmax_sum`` per series, month and day, over all years."""
+def baseline_totals(
+    observations: DataFrame, keys: Sequence[str] = BY_STATION, per: Sequence[str] = ("month", "day")
+) -> DataFrame:
+    """``tmax_count`` and ``tmax_sum`` per series and calendar day, or month, over all years."""
     return (
         readings_of(observations, TMAX)
-        .groupBy(*keys, "month", "day")
+        .groupBy(*keys, *per)
         .agg(F.count("*").alias("tmax_count"), F.sum("value_c").alias("tmax_sum"))
     )
 

@@ -80,6 +80,24 @@ def flag_against_prior_years(observations: DataFrame, threshold: float = THRESHO
     return days.withColumn("daily_flag", classify(F.col("value_c"), F.col("prior_mean"), threshold))
 
 
+def flag_by_percentile(observations: DataFrame, tail_percent: float = 10) -> DataFrame:
+    """Label each day by its exact rank among the station's days of that calendar month.
+
+    A fixed threshold labels far more days in a continental winter than on a tropical coast; a rank
+    labels the same share everywhere. Equal values share the middle of their ranks.
+    """
+    month = Window.partitionBy("station", "month").orderBy("tmax_low")
+    whole_month = month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    cooler, not_warmer = F.rank().over(month) - 1, F.count("*").over(month)
+    ranked = tmax_days(observations).select(
+        "station",
+        "date",
+        F.col("tmax_low").alias("value_c"),
+        (50 * (cooler + not_warmer) / F.count("*").over(whole_month)).alias("percentile"),
+    )
+    return ranked.withColumn("flag", classify(F.col("percentile"), F.lit(50), 50 - tail_percent))
+
+
 def changed_flags(
     observations: DataFrame, published_at: datetime, threshold: float = THRESHOLD_C
 ) -> DataFrame:

@@ -66,6 +66,15 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     return _one_per_key(rows, key, order, F.min_by)
 
 
+def lowest_per_slot(value: str, slot: str, slots: range) -> Column:
+    """Aggregate: an array with the lowest ``value`` at each ``slot``, null where there is none.
+
+    Unlike ``collect_list`` its state has a fixed size, however many rows a group has.
+    """
+    lowest = (f"min(if({slot} = {number}, {value}, NULL))" for number in slots)
+    return F.expr(f"array({', '.join(lowest)})")
+
+
 def consecutive_run(*keys: str) -> Column:
     """A number shared by rows on consecutive dates, for rows unique by ``keys`` and ``date``."""
     return F.unix_date("date") - F.row_number().over(Window.partitionBy(*keys).orderBy("date"))

@@ -10,8 +10,15 @@ A row that fills several layouts is read as the first of these that fits.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stationlake.functions.numbers import finite_or_null, is_finite, parse_integer, parse_whole_part
+from stationlake.functions.numbers import (
+    finite_or_null,
+    is_finite,
+    parse_integer,
+    parse_whole_part,
+    settle,
+)
 from stationlake.functions.units import PUBLISHED, TEMPERATURES, celsius_from_tenths_fahrenheit
+from stationlake.operators.days import readings_of
 from stationlake.operators.frames import conform, look_up, with_costly_columns
 from stationlake.schemas import INT, LAKE_ROWS, struct
 
@@ -50,14 +57,15 @@ def normalize(loaded: DataFrame, *, convert_all: bool = False) -> DataFrame:
 
     ``convert_all`` applies the Fahrenheit formula to every legacy datatype, not only temperatures.
     """
-    return conform(loaded, _LOADED).select(
+    candidates = conform(loaded, _LOADED).select(
         "file_path",
         "row_no",
         "station",
         *_DATE_PARTS,
         F.inline(_candidate_readings(convert_all)),
         finite_or_null(F.col("windspeed")).alias("windspeed"),
-    ).where(is_finite(F.col("value_c")))
+    )
+    return candidates.where(is_finite(F.col("value_c")))
 
 
 def with_layout(loaded: DataFrame) -> DataFrame:
@@ -88,6 +96,30 @@ def element_inventory(normalized: DataFrame) -> DataFrame:
     )
 
 
+def conflicts(normalized: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Readings that the lake holds with values further apart than unit rounding explains.
+
+    The daily table averages such values without a word. Each conflict names the first file with
+    the lowest value and the last with the highest.
+    """
+    filed = F.struct("value_c", "file_path")
+    spans = (
+        readings_of(normalized)
+        .groupBy("date", "station", "element")
+        .agg(F.count("*").alias("readings"), F.min(filed).alias("low"), F.max(filed).alias("high"))
+    )
+    return spans.where(settle(F.col("high.value_c") - F.col("low.value_c")) > tolerance).select(
+        "station",
+        "date",
+        "element",
+        "readings",
+        F.col("low.value_c").alias("low"),
+        F.col("low.file_path").alias("low_file"),
+        F.col("high.value_c").alias("high"),
+        F.col("high.file_path").alias("high_file"),
+    )
+
+
 def audit_files(lake_rows: DataFrame) -> DataFrame:
     """Per file, its rows by layout, where its year comes from, and rows that contradict its folder.
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import geo
+from stationlake.operators.frames import lowest_per_slot
 from stationlake.operators.places import placed
 from stationlake.schemas import DATE
 
@@ -76,11 +77,10 @@ def neighbour_check(
 
 
 def _pack(values: DataFrame, tick: Column) -> DataFrame:
-    slots = ", ".join(f"max(if(slot = {slot}, value, NULL))" for slot in range(_BLOCK_LENGTH))
     return (
         values.withColumn("slot", F.pmod(tick, F.lit(_BLOCK_LENGTH)))
         .groupBy("station", F.floor(tick / _BLOCK_LENGTH).alias("block"))
-        .agg(F.expr(f"array({slots})").alias("values"))
+        .agg(lowest_per_slot("value", "slot", range(_BLOCK_LENGTH)).alias("values"))
     )
 
 

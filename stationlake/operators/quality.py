@@ -19,6 +19,7 @@ from stationlake.functions.units import (
     is_plausible,
 )
 from stationlake.operators.days import days_later, readings_of, summarise_days, tmax_days, with_date
+from stationlake.operators.frames import look_up, lowest_per_slot
 
 REQUIRED_COLUMNS = ("station", "year", "month", "day", "element", "value_c")
 STANDARD_COLUMNS = (*REQUIRED_COLUMNS, "windspeed")
@@ -170,3 +171,25 @@ def suspect_temperatures(
     is_spike = (rise * fall > 0) & (settle(F.least(F.abs(rise), F.abs(fall))) > spike_c)
     reason = F.when(F.col("run_days") >= stuck_days, "stuck").when(is_spike, "spike")
     return days.select("station", "date", "tmax", reason.alias("reason")).dropna(subset="reason")
+
+
+def copied_months(observations: DataFrame, min_distinct_values: int = 10) -> DataFrame:
+    """Months whose daily values all recur under another station, element, year or month.
+
+    That is how a mistyped header shows. Each month of such a group comes back with the group's
+    size and its first member. Months with few distinct values, such as dry ones, match by chance
+    and are not considered.
+    """
+    month = ["station", "element", "year", "month"]
+    months = (
+        readings_of(observations)
+        .groupBy(*month)
+        .agg(lowest_per_slot("value_c", "day", range(1, SLOTS + 1)).alias("values"))
+        .where(F.size(F.array_distinct(F.array_compact("values"))) >= min_distinct_values)
+    )
+    groups = months.groupBy("values").agg(
+        F.count("*").alias("copies"), F.min(F.struct(*month)).alias("first")
+    )
+    first = (F.col("first")[name].alias(f"first_{name}") for name in month)
+    copied = look_up(months, groups, ["values"]).where(F.col("copies") > 1)
+    return copied.select(*month, "copies", *first)

@@ -2,13 +2,13 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators.archive import RECORD_KEY, expand_days
 from stationlake.operators.days import readings_of
-from stationlake.operators.frames import last_per_key, without
+from stationlake.operators.frames import conform, last_per_key, without
 
 # The date leads because Spark sorts fastest on a first column that tells rows apart.
 OBSERVATION_KEY = ("date", "station", "element")
@@ -40,21 +40,22 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     )
 
 
-def versions(observations: DataFrame) -> DataFrame:
+def versions(observations: DataFrame, loads_per_task: int = 1_000_000) -> DataFrame:
     """One row for each span of time in which an observation held one value.
 
-    Copies collapse before the window, which thus sees one row per load of one observation.
+    Copies collapse first, so an observation has at most one row per load time. If there are more
+    load times than ``loads_per_task``, an extra pass drops the unchanged loads hour by hour.
     """
     loads = (
         readings_of(observations)
         .groupBy(*OBSERVATION_KEY, "loaded_at")
         .agg(F.min("value_c").alias("value_c"))
     )
+    if observations.agg(F.approx_count_distinct("loaded_at")).first()[0] > loads_per_task:
+        hourly = Window.partitionBy(*OBSERVATION_KEY, F.to_date("loaded_at"), F.hour("loaded_at"))
+        loads = _changes(loads, hourly.orderBy("loaded_at"))
     in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("loaded_at")
-    changes = loads.withColumn("replaced", F.lag("value_c").over(in_time)).where(
-        ~F.equal_null("value_c", "replaced")
-    )
-    return changes.select(
+    return _changes(loads, in_time).select(
         "station",
         "date",
         "element",
@@ -72,10 +73,26 @@ def as_of(version_rows: DataFrame, moment: datetime) -> DataFrame:
     return version_rows.where((F.col("valid_from") <= then) & not_yet_replaced)
 
 
+def lateness(observations: DataFrame) -> DataFrame:
+    """Per month of loading, how far back its readings reach, and so how much must be relabelled."""
+    age = F.datediff(F.to_date("loaded_at"), "date")
+    limits = {"week": 7, "month": 31, "year": 366}
+    return (
+        readings_of(observations)
+        .groupBy(F.trunc(F.to_date("loaded_at"), "month").alias("load_month"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.count_if(age < 0).alias("postdated"),
+            *(F.count_if(age > days).alias(f"over_a_{span}_old") for span, days in limits.items()),
+            F.min("date").alias("earliest_date"),
+        )
+    )
+
+
 def replace_months(stored: DataFrame, records: DataFrame) -> DataFrame:
     """Stored day slots, with each month of an element that ``records`` holds swapped for it."""
     untouched = without(stored, records, RECORD_KEY)
-    return untouched.unionByName(expand_days(records).select(*stored.columns))
+    return untouched.unionByName(conform(expand_days(records), stored.schema))
 
 
 def reconcile(observations: DataFrame, records: DataFrame) -> DataFrame:
@@ -96,5 +113,10 @@ def reconcile(observations: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _changes(loads: DataFrame, in_time: WindowSpec) -> DataFrame:
+    previous = loads.withColumn("replaced", F.lag("value_c").over(in_time))
+    return previous.where(~F.equal_null("value_c", "replaced")).drop("replaced")
+
+
 def _precedence() -> list[Column]:
     return [F.col("loaded_at"), -F.col("value_c")]

@@ -86,3 +86,17 @@ SELECT files.*, count(*) FILTER (written <> -9999) AS value_slots,
        count(day) FILTER (written IS NULL) AS unreadable_slots
 FROM files LEFT JOIN ({LINE_SLOTS_SQL}) USING (file_path) GROUP BY ALL
 """
+
+
+def archive_quality_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many delivered values failed their provider's quality check or are only traces."""
+    records = archive.parse_records(read_table(spark, data_dir, "archive_lines"), "drop")
+    return archive.quality_marks(records)
+
+
+ARCHIVE_QUALITY_MARKS_SQL = f"""
+SELECT station, element, year, count(*) AS value_slots,
+       count(*) FILTER (substr(line, 20 + 8 * day, 1) NOT IN ('', ' ')) AS failed_slots,
+       count(*) FILTER (substr(line, 19 + 8 * day, 1) = 'T') AS trace_slots
+FROM ({LINE_SLOTS_SQL}) WHERE value IS NOT NULL GROUP BY station, element, year
+"""

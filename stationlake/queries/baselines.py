@@ -26,7 +26,8 @@ FROM ({TMAX_READINGS_SQL}) GROUP BY station, month, day
 
 def monthly_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's mean maximum temperature per calendar month, over all years."""
-    return baselines.monthly_baseline(station_totals(spark, data_dir))
+    totals = baselines.baseline_totals(read_table(spark, data_dir, "observations"), per=["month"])
+    return baselines.monthly_baseline(totals)
 
 
 MONTHLY_BASELINE_SQL = f"""

@@ -1,10 +1,10 @@
 """What the dashboard shows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from stationlake.functions.units import PUBLISHED
-from stationlake.operators import dashboard, live
-from stationlake.operators.daily_table import append_live
+from stationlake.functions.units import PUBLISHED, TMAX
+from stationlake.operators import daily_table, dashboard, live
 from stationlake.operators.days import readings_of, summarise_days
 from stationlake.plans.daily_flow import publish_history
 from stationlake.plans.dashboard_refresh import refresh_dashboard
@@ -101,7 +101,8 @@ FROM ({COMBINE_DAILY_SQL}) WHERE year = {SHOWN_YEAR}
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Below, Average and Above rows for every station and every period that can be selected."""
-    return dashboard.flag_counts(combine_daily(spark, data_dir))
+    maxima = read_table(spark, data_dir, "observations").where(F.col("element") == TMAX)
+    return dashboard.flag_counts(daily_table.combine_daily(maxima, prepare_live(spark, data_dir)))
 
 
 FLAG_COUNTS_SQL = f"""
@@ -133,4 +134,4 @@ def _unflagged_period(spark: SparkSession, data_dir: str, year: int, month: int)
     """Only flags depend on other periods, so without them the period can be cut at the scan."""
     history = dashboard.in_period(read_table(spark, data_dir, "observations"), year, month)
     current = dashboard.in_period(prepare_live(spark, data_dir), year, month)
-    return append_live(summarise_days(history), current)
+    return daily_table.append_live(summarise_days(history), current)

@@ -85,6 +85,25 @@ GROUP BY d.station, d.date, lowest
 """
 
 
+def flag_by_percentile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day labelled by its station's own 10th and 90th percentile, not a fixed 3 degrees."""
+    return flagging.flag_by_percentile(read_table(spark, data_dir, "observations"))
+
+
+FLAG_BY_PERCENTILE_SQL = f"""
+WITH numbered AS (
+    SELECT station, date, month, min(value_c) AS value_c,
+           row_number() OVER (PARTITION BY station, month ORDER BY min(value_c)) AS place,
+           count(*) OVER (PARTITION BY station, month) AS days
+    FROM ({TMAX_READINGS_SQL}) GROUP BY station, date, month)
+SELECT station, date, value_c,
+       100 * (avg(place) OVER (PARTITION BY station, month, value_c) - 0.5) / days AS percentile,
+       CASE WHEN percentile < 10 THEN 'Below' WHEN percentile > 90 THEN 'Above'
+            ELSE 'Average' END AS flag
+FROM numbered
+"""
+
+
 def reflag_after_late_loads(
     spark: SparkSession, data_dir: str, published_at: datetime = PUBLISHED_AT
 ) -> DataFrame:

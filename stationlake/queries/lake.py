@@ -137,3 +137,17 @@ SELECT file_path, ends_with(file_path, '.parquet') AS loaded,
        count(*) FILTER (own_year <> folder_year) AS misfiled_rows
 FROM ({LAKE_ROW_FACTS_SQL}) GROUP BY file_path, has_year, folder_year
 """
+
+
+def lake_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings on which lake files disagree, and which the daily table would silently average."""
+    return layouts.conflicts(normalize_layouts(spark, data_dir))
+
+
+LAKE_CONFLICTS_SQL = f"""
+SELECT station, date, element, count(*) AS readings,
+       min(value_c) AS low, first(file_path ORDER BY value_c, file_path) AS low_file,
+       max(value_c) AS high, last(file_path ORDER BY value_c, file_path) AS high_file
+FROM ({readings_sql(f"({NORMALIZE_LAYOUTS_SQL})")})
+GROUP BY station, date, element HAVING round(high - low, 9) > 0.1
+"""

@@ -151,3 +151,22 @@ JOIN days a ON a.station = d.station AND a.date = d.date + 1
 WHERE round(d.tmax - greatest(a.tmax, b.tmax), 9) > 15
    OR round(least(a.tmax, b.tmax) - d.tmax, 9) > 15
 """
+
+
+def copied_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole months that were stored again under another station, element, year or month."""
+    return quality.copied_months(read_table(spark, data_dir, "observations"))
+
+
+COPIED_MONTHS_SQL = f"""
+WITH months AS (
+    SELECT station, element, year, month, list([day, lowest] ORDER BY day) AS days
+    FROM (SELECT station, element, year, month, day, min(value_c) AS lowest
+          FROM ({READINGS_SQL}) GROUP BY ALL)
+    GROUP BY ALL HAVING count(DISTINCT lowest) >= 10)
+SELECT station, element, year, month, count(*) OVER (PARTITION BY days) AS copies,
+       first(station) OVER alike AS first_station, first(element) OVER alike AS first_element,
+       first(year) OVER alike AS first_year, first(month) OVER alike AS first_month
+FROM months WINDOW alike AS (PARTITION BY days ORDER BY station, element, year, month)
+QUALIFY copies > 1
+"""

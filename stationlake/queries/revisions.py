@@ -63,6 +63,22 @@ FROM ({READINGS_SQL}) WHERE loaded_at <= TIMESTAMP '{PUBLISHED_AT}' GROUP BY ALL
 """
 
 
+def load_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the readings of each month's loads were, and how many were dated in the future."""
+    return revisions.lateness(read_table(spark, data_dir, "observations"))
+
+
+LOAD_LATENESS_SQL = f"""
+SELECT date_trunc('month', loaded_at)::DATE AS load_month, count(*) AS readings,
+       count(*) FILTER (date > loaded_at::DATE) AS postdated,
+       count(*) FILTER (date + 7 < loaded_at::DATE) AS over_a_week_old,
+       count(*) FILTER (date + 31 < loaded_at::DATE) AS over_a_month_old,
+       count(*) FILTER (date + 366 < loaded_at::DATE) AS over_a_year_old,
+       min(date) AS earliest_date
+FROM ({READINGS_SQL}) GROUP BY load_month
+"""
+
+
 def reconcile_archive_with_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before a merge: the days that a delivery repeats, changes, adds or does not cover."""
     records = newest_records(read_table(spark, data_dir, "archive_lines"))

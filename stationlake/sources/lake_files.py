@@ -2,6 +2,7 @@
 
 import json
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
 from urllib.parse import unquote
@@ -17,7 +18,9 @@ from stationlake.operators.frames import no_rows
 from stationlake.operators.layouts import LAKE_SUFFIX
 from stationlake.schemas import LAKE_ROWS, STRING
 from stationlake.sources.filesystem import literal_glob
+from stationlake.sources.workspace import cached
 
+_WHOLE_TREE = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LAKE_SUFFIX}"}
 _STORED_FIELDS = [field for field in LAKE_ROWS if field.name not in ("file_path", "row_no")]
 
 
@@ -25,19 +28,18 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     """Stack every ``.parquet`` file below ``root`` under the ``LAKE_ROWS`` schema.
 
     Spark cannot merge, say, a text and an integer ``year``. So executors read the footers, files
-    with the same column types share one native scan, and the scans are cast and stacked. Only file
-    names are collected, which Spark needs in one place to plan any scan. Absent columns are null,
-    and folder names are left to ``load_lake``.
+    with the same column types share one native scan, and the scans are cast and stacked. File names
+    are collected only if the types do differ, and Spark holds those names to plan any scan. Absent
+    columns are null, and folder names are left to ``load_lake``.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .options(recursiveFileLookup=True, pathGlobFilter=f"*{LAKE_SUFFIX}")
-        .load(root)
-        .select(F.col("_metadata.file_path").alias("uri"))
-    )
-    paths_by_types: dict[str, list[str]] = {}
-    for uri, types in files.mapInPandas(_with_column_types, "uri string, types string").collect():
-        paths_by_types.setdefault(types, []).append(literal_glob(unquote(uri)))
+    listed = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(root)
+    uris = listed.select(F.col("_metadata.file_path").alias("uri"))
+    with cached(uris.mapInPandas(_with_column_types, "uri string, types string")) as files:
+        if files.select("types").distinct().count() == 1:
+            return _scan(spark, [root])
+        paths_by_types = defaultdict(list)
+        for uri, types in files.collect():
+            paths_by_types[types].append(literal_glob(unquote(uri)))
     scans = (_scan(spark, paths) for paths in paths_by_types.values())
     return reduce(DataFrame.unionByName, scans, no_rows(spark, LAKE_ROWS))
 
@@ -55,19 +57,19 @@ def _column_types(uri: str) -> str:
 
 
 def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    rows = spark.read.options(recursiveFileLookup=True, mergeSchema=False).parquet(*paths)
-    types = {name.lower(): kind for name, kind in rows.dtypes}
+    rows = spark.read.options(**_WHOLE_TREE, mergeSchema=False).parquet(*paths)
+    stored = {field.name.lower(): field for field in rows.schema}
     # In a path a plus sign is itself, although URL decoding would make it a space.
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))
     return rows.select(
         F.url_decode(encoded_path).alias("file_path"),
         (F.col("_metadata.row_index") + 1).alias("row_no"),
-        *(_as_declared(field, types.get(field.name)) for field in _STORED_FIELDS),
+        *(_as_declared(field, stored.get(field.name)) for field in _STORED_FIELDS),
     )
 
 
-def _as_declared(field: StructField, stored_type: str | None) -> Column:
-    value = F.col(field.name) if stored_type else F.lit(None)
-    if field.dataType == STRING and stored_type in ("float", "double"):
+def _as_declared(declared: StructField, stored: StructField | None) -> Column:
+    value = F.col(stored.name) if stored else F.lit(None)
+    if stored and declared.dataType == STRING and stored.dataType.typeName() in ("float", "double"):
         value = F.when(~F.isnan(value), value)
-    return value.try_cast(field.dataType).alias(field.name)
+    return value.try_cast(declared.dataType).alias(declared.name)

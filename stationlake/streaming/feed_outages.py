@@ -37,7 +37,9 @@ class FeedOutages(StreamJob):
         super().__init__(spark, root)
         self.gap = gap
         self.min_failures = min_failures
-        self.failures = PartitionedTable(spark, f"{root}/failures", FAILURES)
+        self.failures = PartitionedTable(
+            spark, f"{root}/failures", FAILURES, appended_by="fetched_at"
+        )
         self.monthly_runs = PartitionedTable(spark, f"{root}/monthly_runs", RUNS)
         self.outages = PartitionedTable(spark, f"{root}/outages", OUTAGES)
 

@@ -58,7 +58,8 @@ class LiveScoring(ScoringJob):
     @property
     def readings(self) -> PartitionedTable:
         """The scored readings, in folders by the year and month of ``time_utc``."""
-        return PartitionedTable(self.spark, f"{self.root}/readings", STORED_READINGS)
+        path = f"{self.root}/readings"
+        return PartitionedTable(self.spark, path, STORED_READINGS, appended_by="time_utc")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         on_time = F.col("time_utc") >= F.col("fetched_at") - F.lit(MAX_READING_AGE)

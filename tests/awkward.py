@@ -64,6 +64,7 @@ def observations(rng: random.Random) -> list[dict]:
         "value_c": [*NOT_FINITE, 60.0, 60.1, -90.0, -999.0, 1.5],
         "station": ['a,"b" c ', "#1", ""],
     }
+    rows += [row | {"year": 1905} for row in rows if row["year"] == 2022]
     copies = [row | {"loaded_at": rng.choice(loads)} for row in rng.choices(rows, k=200)]
     for column, values in faults.items():
         for value in values:
@@ -86,6 +87,7 @@ def archive_lines(rng: random.Random) -> list[dict]:
         )
         for _ in range(120)
     ]
+    lines += [line.replace("  X", rng.choice(["T X", " IX"]), 5) for line in lines[:10]]
     lines += [line[: rng.randint(10, 40)] for line in lines[:25]] + ["", "   ", "\t", "# note"]
     lines += rng.choices(lines, k=60)
     files = [("a.dly", "2025-02-02"), ("b.dly", "2025-02-01"), ("c.dly", "2025-02-02")]

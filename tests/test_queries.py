@@ -1,5 +1,7 @@
 """Every query that can be stated exactly agrees with its SQL on DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from stationlake.queries import (
@@ -17,7 +19,7 @@ from stationlake.queries import (
     spatial,
     streams,
 )
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, run_sql
 
 MODULES = (archive, baselines, climate, daily_table, dashboard, flags, lake, live)
 MODULES += (quality, readings, revisions, spatial)
@@ -39,18 +41,41 @@ STATEMENTS = {
     streams.stream_baseline_revisions: streams.REVISED_BASELINES_SQL,
 }
 
+TABLES = ("small", "awkward", "empty")
+
+
+@pytest.fixture(scope="module")
+def folders(small_dir, awkward_dir, empty_dir) -> dict[str, str]:
+    return {"small": small_dir, "awkward": awkward_dir, "empty": empty_dir}
+
 
-@pytest.fixture(params=["small_dir", "awkward_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, run side by side: each is mostly planning, on a single core."""
 
+    def compare(query, tables):
+        assert_matches_sql(query(spark, folders[tables]), folders[tables], STATEMENTS[query])
 
+    selected = [item for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {item: pool.submit(compare, **item.callspec.params) for item in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", TABLES)
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, STATEMENTS[query])
+def test_query_matches_its_sql(comparisons, request, query, tables):
+    comparisons[request.node].result()
+
+
+def test_no_comparison_is_only_between_empty_results(small_dir, awkward_dir):
+    for query, sql in STATEMENTS.items():
+        assert any(len(run_sql(tables, sql)) for tables in (awkward_dir, small_dir)), query.__name__
 
 
-def test_run_summary_counts_the_table_that_it_published(spark, data_dir):
+@pytest.mark.parametrize("tables", TABLES)
+def test_run_summary_counts_the_table_that_it_published(spark, folders, tables):
+    data_dir = folders[tables]
     summary = daily_table.publish_run_summary(spark, data_dir)
     assert_matches_sql(summary.drop("path"), data_dir, daily_table.RUN_COUNTS_SQL)
     reported = summary.first()

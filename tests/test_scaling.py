@@ -22,6 +22,7 @@ BUDGETS = {
     "explode_days": (0, 0),
     "prepare_live": (0, 0),
     "daily_baseline": (1, 1),
+    "monthly_baseline": (1, 1),
     "pivot_elements": (1, 1),
     "calendar_day_records": (1, 1),
     "attach_baselines": (1, 2),

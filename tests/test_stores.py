@@ -50,6 +50,16 @@ def test_an_upsert_leaves_other_folders_alone_and_can_be_repeated(store, table):
     assert not list(Path(store.path).glob("_journal/*"))
 
 
+def test_an_upsert_keeps_columns_that_it_does_not_know(spark, table, tmp_path):
+    path = str(tmp_path / "store")
+    rows = table("observations", [observation("2020-1-1", -1.0, "TMIN")])
+    rows.withColumn("windspeed", F.lit(8.5)).write.partitionBy("year", "month").parquet(path)
+    store = history_store.observation_store(spark, path)
+    history_store.upsert_deliveries(store, delivery(table, 90))
+    stored = spark.read.parquet(path).where("day = 1")
+    assert tuples(stored, "element", "windspeed") == [("TMAX", None), ("TMIN", 8.5)]
+
+
 def test_a_folder_lost_while_it_was_being_swapped_is_restored(store, table, monkeypatch):
     with monkeypatch.context() as patch, pytest.raises(Stopped):
         patch.setattr(PartitionedTable, "replace_folders", stop)
