@@ -7,7 +7,9 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The wall clock of live readings unless a caller or a station names another.
 DEFAULT_ZONE = "America/New_York"
+
 EPOCH = datetime(1970, 1, 1)
 
 # IANA names that Java does not list but Spark accepts.

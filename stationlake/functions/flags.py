@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import SETTLED_DECIMALS
 
+# The labels, and how many degrees from its mean a value may lie and still be Average.
 BELOW, AVERAGE, ABOVE = "Below", "Average", "Above"
 THRESHOLD_C = 3.0
 

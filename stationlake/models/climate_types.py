@@ -29,6 +29,7 @@ def cluster_stations(monthly_baselines: DataFrame, types: int = 4) -> DataFrame:
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
         assigned = _fit(vectors, clusters, spread).transform(vectors)
+    # At most ``types`` rows, whatever the number of stations.
     centres = assigned.groupBy("cluster").agg(
         *(F.avg(axis).alias(f"centre_{axis}") for axis in _AXES)
     )

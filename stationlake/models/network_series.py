@@ -21,7 +21,7 @@ _SERIES = "year int, month int, stations bigint, anomaly double"
 
 
 def network_anomalies(observations: DataFrame) -> DataFrame:
-    """The least-squares anomaly of each year and month; a calendar month's average zero."""
+    """The least-squares anomaly of each year and month, centred on zero per calendar month."""
     means = (
         readings_of(observations, TMAX)
         .groupBy("station", "month", "year")

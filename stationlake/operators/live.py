@@ -17,6 +17,7 @@ from stationlake.operators.frames import last_per_key, look_up, with_costly_colu
 from stationlake.schemas import BY_STATION
 from stationlake.sources.workspace import materialize
 
+# What the ``source`` column holds on live rows; it is null on history.
 LIVE_SOURCE = "api"
 
 # A reading is a station at an instant; several requests may return it.

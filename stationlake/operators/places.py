@@ -1,6 +1,7 @@
 """Where stations lie, and which station with history is nearest to each."""
 
 import math
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from stationlake.operators.live import score
 from stationlake.sources.workspace import materialize
 
 # The search grid: level 0 is the eight octants, and each level cuts a cube's side in four.
+_OCTANT_SIDE_KM = geo.EARTH_RADIUS_KM + 1
 _SPLIT = 4
 _DEEPEST_LEVEL = 10
 _SITES_PER_LEAF = 32
@@ -39,17 +41,13 @@ def nearest(origins: DataFrame, targets: DataFrame, within_km: float = math.inf)
         F.min("station").alias("nearest")
     )
     depth = _leaf_level(sites)
-    whole_globe = geo.point_box(F.struct(*(F.lit(0.0).alias(axis) for axis in geo.AXES)))
-    candidates = origins.withColumn("reach", F.lit(geo.chord_km(within_km))).withColumn(
-        "cube", F.explode(geo.cubes_touched(whole_globe, 1.0, geo.EARTH_RADIUS_KM))
-    )
+    reach = F.lit(geo.chord_km(within_km))
+    candidates = origins.withColumns({"reach": reach, "cube": F.explode(_octants())})
     for level in range(1, depth + 1):
         candidates = _descend(candidates, sites, level)
     distance = geo.great_circle_km(*map(F.col, ("lat", "lon", "target.lat", "target.lon")))
-    measured = (
-        candidates.join(sites.withColumn("cube", _target_cube(depth)), "cube")
-        .select("station", "nearest", distance.alias("distance_km"))
-    )
+    finalists = candidates.join(sites.withColumn("cube", _target_cube(depth)), "cube")
+    measured = finalists.select("station", "nearest", distance.alias("distance_km"))
     best = first_per_key(measured, ["station"], [F.round("distance_km", _TIE_DECIMALS), "nearest"])
     return best.where(F.col("distance_km") <= within_km)
 
@@ -86,8 +84,16 @@ def score_by_nearest_station(
     )
 
 
+def _octants() -> Column:
+    def cube(steps: tuple[int, ...]) -> Column:
+        named = zip(geo.AXES, steps, strict=True)
+        return F.struct(*(F.lit(step).cast("bigint").alias(axis) for axis, step in named))
+
+    return F.array(*map(cube, product((-1, 0), repeat=3)))
+
+
 def _target_cube(level: Column | int) -> Column:
-    return geo.cube_of(F.col("target.site"), geo.EARTH_RADIUS_KM * 1.001 / _SPLIT**level)
+    return geo.cube_of(F.col("target.site"), _OCTANT_SIDE_KM / _SPLIT**level)
 
 
 def _leaf_level(sites: DataFrame) -> int:

@@ -21,6 +21,7 @@ from stationlake.sources.filesystem import literal_glob
 from stationlake.sources.workspace import cached
 
 _WHOLE_TREE = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LAKE_SUFFIX}"}
+_UNKNOWN_TYPES = "unknown"
 _STORED_FIELDS = [field for field in LAKE_ROWS if field.name not in ("file_path", "row_no")]
 
 
@@ -31,16 +32,22 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     with the same column types share one native scan, and the scans are cast and stacked. File names
     are collected only if the types do differ, and Spark holds those names to plan any scan. Absent
     columns are null, and folder names are left to ``load_lake``.
+
+    On a file system that Arrow cannot open, files may differ in their columns but not in types.
     """
     listed = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(root)
     uris = listed.select(F.col("_metadata.file_path").alias("uri"))
     with cached(uris.mapInPandas(_with_column_types, "uri string, types string")) as files:
-        if files.select("types").distinct().count() == 1:
-            return _scan(spark, [root])
+        kinds = files.select("types").distinct().take(2)
+        if len(kinds) == 1:
+            return _scan(spark, [root], merge_schemas=kinds[0].types == _UNKNOWN_TYPES)
         paths_by_types = defaultdict(list)
         for uri, types in files.collect():
             paths_by_types[types].append(literal_glob(unquote(uri)))
-    scans = (_scan(spark, paths) for paths in paths_by_types.values())
+    scans = (
+        _scan(spark, paths, merge_schemas=types == _UNKNOWN_TYPES)
+        for types, paths in paths_by_types.items()
+    )
     return reduce(DataFrame.unionByName, scans, no_rows(spark, LAKE_ROWS))
 
 
@@ -50,14 +57,17 @@ def _with_column_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 
 def _column_types(uri: str) -> str:
-    store, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    try:
+        store, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    except (pyarrow.ArrowException, OSError):
+        return _UNKNOWN_TYPES
     footer = pyarrow.parquet.read_schema(path, filesystem=store)
     types = {column.name.lower(): str(column.type) for column in footer}
     return json.dumps([types.get(field.name) for field in _STORED_FIELDS])
 
 
-def _scan(spark: SparkSession, paths: list[str]) -> DataFrame:
-    rows = spark.read.options(**_WHOLE_TREE, mergeSchema=False).parquet(*paths)
+def _scan(spark: SparkSession, paths: list[str], *, merge_schemas: bool) -> DataFrame:
+    rows = spark.read.options(**_WHOLE_TREE, mergeSchema=merge_schemas).parquet(*paths)
     stored = {field.name.lower(): field for field in rows.schema}
     # In a path a plus sign is itself, although URL decoding would make it a space.
     encoded_path = F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))

@@ -36,11 +36,13 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     pd.testing.assert_frame_equal(_in_order(actual), _in_order(expected), rtol=1e-11, atol=2e-9)
 
 
-def _columns(table: pa.Table) -> list[tuple[str, str]]:
+def _columns(table: pa.Table) -> list[tuple[str, str, int]]:
+    """Names, types and null counts; the counts tell null from NaN, which pandas does not."""
+
     def name(kind: pa.DataType) -> str:
         return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 
-    return [(field.name, name(field.type)) for field in table.schema]
+    return [(field.name, name(field.type), table[field.name].null_count) for field in table.schema]
 
 
 def _in_order(table: pa.Table) -> pd.DataFrame:
