@@ -4,28 +4,49 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.operators.frames import look_up
 from stationlake.sources.workspace import materialize
 
+EDGES_PER_TASK = 2_000_000
 
-def connected_components(edges: DataFrame, edges_per_task: int = 2_000_000) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """``node`` and ``component`` for both ends of every edge ``(a, b)`` of bigint ids.
 
-    Each task reduces the edges it holds to local roots, so the caller should partition related
-    edges together. A node that several tasks saw links their roots, and those links form a much
-    smaller graph that is solved in the same way. No component ever has to fit in one task, and
-    every pass is written to the shared folder, so losing an executor repeats at most one.
+    Each task reduces its edges to local roots, at most ``edges_per_task`` at a time, so the caller
+    should partition related edges together. A node that was seen several times links its roots,
+    and those links form a much smaller graph that is solved in the same way. No component ever has
+    to fit in one task, and every pass is written to the shared folder, so losing an executor
+    repeats at most one.
     """
     return _contract(edges.select("a", "b"), edges_per_task, seed=0)
 
 
+def roots_of(edges: np.ndarray, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of an array of pairs, and one root per component, by vectorised union-find.
+
+    Roots are drawn at random, so long chains shrink geometrically from pass to pass.
+    """
+    nodes, ends = np.unique(edges.ravel(), return_inverse=True)
+    rank = np.random.default_rng(seed).permutation(len(nodes))
+    ends = rank[ends].reshape(-1, 2)
+    parent = np.arange(len(nodes))
+    while len(ends):
+        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
+        while not np.array_equal(parent, grandparent := parent[parent]):
+            parent = grandparent
+        ends = parent[ends]
+        ends = ends[ends[:, 0] != ends[:, 1]]
+    ranked = nodes[np.argsort(rank)]
+    return ranked, ranked[parent]
+
+
 def _contract(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
-    local = edges.mapInPandas(partial(_local_roots, seed=seed), "node bigint, root bigint")
-    local = materialize(local, "local-roots")
+    local = materialize(_local_roots(edges, edges_per_task, seed), "local-roots")
     chosen = local.groupBy("node").agg(F.min("root").alias("component"))
     links = (
         local.join(chosen, "node")
@@ -34,31 +55,38 @@ def _contract(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
         .distinct()
     )
     links = materialize(links, "root-links")
-    remaining = links.count()
-    if remaining == 0:
+    tasks = -(-links.count() // edges_per_task)
+    if tasks == 0:
         return chosen
-    tasks = -(-remaining // edges_per_task)
-    merged = _contract(links.repartitionByRange(tasks, "a", "b"), edges_per_task, seed + 1)
-    renamed = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    return look_up(chosen, renamed, ["component"]).select(
+    if tasks == 1:
+        merged = _local_roots(links.coalesce(1), edges_per_task, seed)
+    else:
+        merged = _contract(links.repartitionByRange(tasks, "a", "b"), edges_per_task, seed + 1)
+    return look_up(chosen, merged.toDF("component", "merged"), ["component"]).select(
         "node", F.coalesce("merged", "component").alias("component")
     )
 
 
-def _local_roots(batches: Iterator[pd.DataFrame], seed: int) -> Iterator[pd.DataFrame]:
-    """Vectorised union-find. Roots are drawn at random, so long chains shrink geometrically."""
-    held = [batch.to_numpy() for batch in batches]
-    if not held:
-        return
-    nodes, ends = np.unique(np.concatenate(held).ravel(), return_inverse=True)
-    rank = np.random.default_rng(seed).permutation(len(nodes))
-    ends = rank[ends].reshape(-1, 2)
-    parent = np.arange(len(nodes))
-    while len(ends):
-        np.minimum.at(parent, ends.max(axis=1), ends.min(axis=1))
-        while not np.array_equal(parent, grandparent := parent[parent]):
-            parent = grandparent
-        ends = parent[ends]
-        ends = ends[ends[:, 0] != ends[:, 1]]
-    ranked = nodes[np.argsort(rank)]
-    yield pd.DataFrame({"node": ranked, "root": ranked[parent]})
+def _local_roots(edges: DataFrame, edges_per_task: int, seed: int) -> DataFrame:
+    reduce = partial(_reduce_in_portions, most=edges_per_task, seed=seed)
+    return edges.mapInArrow(reduce, "node bigint, root bigint")
+
+
+def _reduce_in_portions(
+    batches: Iterator[pa.RecordBatch], most: int, seed: int
+) -> Iterator[pa.RecordBatch]:
+    for edges in _portions(batches, most):
+        yield pa.record_batch(list(roots_of(edges, seed)), ["node", "root"])
+
+
+def _portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[np.ndarray]:
+    held, count = [], 0
+    for batch in batches:
+        held.append(np.column_stack([column.to_numpy() for column in batch.columns]))
+        count += batch.num_rows
+        while count >= most:
+            edges = np.concatenate(held)
+            yield edges[:most]
+            held, count = [edges[most:]], count - most
+    if count:
+        yield np.concatenate(held)
