@@ -89,13 +89,14 @@ def drop_near_duplicates(
     """
     _, groups = _groups(docs, shingle_words, max_distance, grids)
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    leaders = groups.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
+    # As text, the keys have one type on both sides, so the join reuses the window's shuffle.
+    leaders = groups.where("key = leader").select(F.col("key").cast("string").alias(key))
     copies = Window.partitionBy(key).orderBy(F.xxhash64(F.struct("*").cast("string")))
     return (
-        docs.withColumn(key, document_key())
+        docs.withColumn(key, document_key().cast("string"))
         .withColumn(copy, F.row_number().over(copies))
         .where(F.col(copy) == 1)
-        .join(leaders, key, "left_semi")
+        .join(leaders.hint("shuffle_hash"), key)
         .drop(key, copy)
     )
 
