@@ -68,12 +68,12 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 def with_looked_up(rows: DataFrame, key: Column, table: DataFrame) -> DataFrame:
     """Add the other columns of a table that is unique by its column ``key``; null without a match.
 
-    Spark broadcasts the table only if its measured size allows. Otherwise both sides are shuffled,
-    and adaptive execution splits a key that many rows share over several tasks.
+    The table grows with the corpus, so it is never broadcast. A hash join spares sorting the wide
+    rows, and adaptive execution splits a key that many of them share over several tasks.
     """
     own, other, held = (spare_name(rows, stem) for stem in ("key", "match", "result"))
     values = F.struct(*(name for name in table.columns if name != "key"))
-    table = table.select(F.col("key").alias(other), values.alias(held))
+    table = table.select(F.col("key").alias(other), values.alias(held)).hint("shuffle_hash")
     joined = rows.withColumn(own, key).join(table, F.col(own) == F.col(other), "left")
     return _unpack(joined.drop(own, other), held)
 
