@@ -8,7 +8,6 @@ and an exact weighted similarity of word shingles decides. Documents are scanned
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
 from itertools import islice
 from typing import NamedTuple
 
@@ -18,23 +17,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh64_intdigest
 
 from stationlake.llm.arrays import Words, cut_bytes, split_words, string_bytes, text_blocks
-from stationlake.llm.columns import (
-    WORD,
-    document_key,
-    lines_of,
-    or_empty,
-    spare_name,
-    with_looked_up,
-)
+from stationlake.llm.columns import WORD, let, lines_of, or_empty, spare_name, with_fields
 from stationlake.llm.hamming import HammingIndex, window_fingerprints
-from stationlake.operators.frames import no_rows
 from stationlake.sources.workspace import materialize
 
-_TEXT_BLOCK_BYTES = 4 << 20
+_MATCHES = pa.list_(
+    pa.struct({"item_id": "int64", "similarity": "double", "n_words": "int32", "first_word": "int64"})
+)
+_TEXT_BLOCK_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 16_384
 _ASCII_MARKS_AS_SPACES = bytes(
     byte if byte > 127 or chr(byte).isalnum() else ord(" ") for byte in range(256)
@@ -84,27 +78,27 @@ def flag_contamination(
     same words are reported under their smallest id. Null and empty texts match nothing, on either
     side, and neither does an empty benchmark. Repeated rows and null ids are flagged like others.
     """
-    best = F.max(F.struct("similarity", "n_words", "first_word")).alias("best")
-    matches = (
-        _find_copies(docs, benchmark, matching)
-        .groupBy("key", "item_id")
-        .agg(best)
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list(F.struct("item_id", "best.*"))).alias("matches"))
-    )
-    flagged = with_looked_up(docs, document_key(), materialize(matches, "benchmark-matches"))
-    return flagged.withColumns(
-        {"contaminated": F.isnotnull("matches"), "matches": F.coalesce("matches", F.array())}
-    )
+
+    def verdict(found: Column) -> Column:
+        def is_best(match: Column, at: Column) -> Column:
+            following = F.get(found, at + 1)
+            return following.isNull() | ~following["item_id"].eqNullSafe(match["item_id"])
+
+        contaminated = (F.array_size(found) > 0).alias("contaminated")
+        return F.struct(contaminated, F.filter(found, is_best).alias("matches"))
+
+    copies = spare_name(docs, "copies")
+    searched = _with_copies(docs, copies, benchmark, matching)
+    return with_fields(searched, let(F.sort_array(copies), verdict)).drop(copies)
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, with their columns unchanged."""
-    key = spare_name(docs, "key")
-    copies = _find_copies(docs, benchmark, matching).select(F.col("key").alias(key))
-    return docs.withColumn(key, document_key()).join(copies, key, "left_anti").drop(key)
+    copies = spare_name(docs, "copies")
+    searched = _with_copies(docs, copies, benchmark, matching)
+    return searched.where(F.array_size(copies) == 0).drop(copies)
 
 
 def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -170,47 +164,40 @@ def _equal_parts(most: int) -> Column:
     return F.transform(F.sequence(F.lit(1), parts), part)
 
 
-def _find_copies(docs: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row for each document ``key`` and passage that match."""
-    texts = docs.select(document_key().alias("key"), "text")
-    match = StructType.fromDDL("item_id bigint, similarity double, first_word bigint, n_words int")
-    schema = StructType([texts.schema["key"], *match]).toNullable()
-
+def _with_copies(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """Add a column with one match for each passage that the text holds."""
     # In order of length, each scan has few window sizes to try.
     passages = benchmark_passages(benchmark, matching).orderBy(F.array_size("words"))
     remaining = map(tuple, passages.toLocalIterator(prefetchPartitions=True))
-    scans = [no_rows(docs.sparkSession, schema)]
-    while sought := list(islice(remaining, matching.passages_per_scan)):
-        shared = docs.sparkSession.sparkContext.broadcast(sought)
-        scan = partial(_scan, passages=shared, matching=matching)
-        scans.append(materialize(texts.mapInArrow(scan, schema), "benchmark-copies"))
-        shared.destroy()
-    return reduce(lambda found, more: found.unionByName(more), scans)
-
-
-def _scan(
-    batches: Iterator[pa.RecordBatch], passages: Broadcast, matching: Matching
-) -> Iterator[pa.RecordBatch]:
-    sought = [_Passage(*passage) for passage in passages.value]
-    indexes = _index_by_size(sought, matching.radius)
-    # Words that no text has let a window overhang a document that is a little too short for it.
-    overhang = int((max(indexes) + 1) * (1 - matching.min_similarity))
-    padding = " ".join(f"#{number}" for number in range(overhang))
-    for batch in batches:
-        for rows, texts in text_blocks(batch["text"], _TEXT_BLOCK_BYTES):
-            words = split_words(pc.binary_join_element_wise(_normalise(texts), padding, " "))
-            if found := _best_windows(words, indexes, sought, matching):
-                owners, numbers = zip(*found)
-                similarities, starts = zip(*found.values())
-                yield pa.record_batch(
-                    {
-                        "key": batch["key"][rows].take(list(owners)),
-                        "item_id": pa.array([sought[at].item_id for at in numbers], pa.int64()),
-                        "similarity": pa.array(similarities),
-                        "first_word": np.array(starts) - np.searchsorted(words.owners, owners),
-                        "n_words": pa.array([len(sought[at].words) for at in numbers], pa.int32()),
-                    }
-                )
+    shares = iter(lambda: list(islice(remaining, matching.passages_per_scan)), [])
+    docs = docs.withColumn(name, F.array().cast(from_arrow_type(_MATCHES)))
+    for scan, share in enumerate(shares):
+        if scan:
+            docs = materialize(docs, "partly-searched")
+        found = _copies_of(docs.sparkSession.sparkContext.broadcast(share), matching)
+        docs = docs.withColumn(name, F.concat(name, found))
+    return docs
+
+
+def _copies_of(passages: Broadcast, matching: Matching) -> Column:
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        sought = [_Passage(*passage) for passage in passages.value]
+        indexes = _index_by_size(sought, matching.radius)
+        # Words that no text has let a window overhang a document that is a little too short.
+        overhang = int((max(indexes) + 1) * (1 - matching.min_similarity))
+        padding = " ".join(f"#{number}" for number in range(overhang))
+        for batch in batches:
+            matches = [[] for _ in range(len(batch))]
+            for rows, texts in text_blocks(batch, _TEXT_BLOCK_BYTES):
+                words = split_words(pc.binary_join_element_wise(_normalise(texts), padding, " "))
+                found = _best_windows(words, indexes, sought, matching)
+                for (owner, number), (similarity, start) in found.items():
+                    item_id, passage, _ = sought[number]
+                    first = start - int(np.searchsorted(words.owners, owner))
+                    matches[rows.start + owner].append((item_id, similarity, len(passage), first))
+            yield pa.array(matches, _MATCHES)
+
+    return F.arrow_udf(search, from_arrow_type(_MATCHES))("text")
 
 
 def _index_by_size(
