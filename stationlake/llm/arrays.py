@@ -29,6 +29,8 @@ def text_blocks(texts: pa.Array, most_bytes: int) -> Iterator[tuple[slice, pa.Ar
         rows = slice(start, max(int(fitting), start + 1))
         yield rows, texts[rows]
         start = rows.stop
+    # Workers outlive their tasks, and would otherwise keep each operator's peak on top of the last.
+    pa.default_memory_pool().release_unused()
 
 
 def string_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

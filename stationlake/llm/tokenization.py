@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 from stationlake.llm.arrays import cut_bytes, positions_within, string_bytes, text_blocks
 
 ID_BYTES = 4
-_TEXT_BLOCK_BYTES = 16 << 20
+_SHARED_WORDS_BYTES = 16 << 20
+_TEXT_BLOCK_BYTES = 1 << 20
 _ENCODE_BLOCK_BYTES = 64 << 10
 _WORDS_PER_STRING = 256
 # The first UTF-8 bytes of the white space characters beyond ASCII.
@@ -55,7 +56,7 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
-        self._by_word = (
+        self._splits = (
             settings["normalizer"] is None
             and splitter.get("type") == "ByteLevel"
             and splitter.get("use_regex", True)
@@ -70,17 +71,27 @@ class Encoder:
         self._starts_word = np.arange(256) > ord(" ")
         self._starts_word[[*_WIDE_BLANK_LEADS, *(t["content"].encode()[0] for t in added)]] = False
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Where each text's ids start, followed by where the last one's end, and all the ids."""
-        if not self._by_word:
-            return self._encode_whole(texts)
+    def encode(self, texts: pa.Array) -> Iterator[pa.ListArray]:
+        """The ids of each text, for a few texts at a time."""
+        for _, sharing in text_blocks(texts, _SHARED_WORDS_BYTES):
+            blocks = [block for _, block in text_blocks(sharing, _TEXT_BLOCK_BYTES)]
+            yield from self._by_words(blocks) if self._splits else map(self._whole, blocks)
+
+    def _by_words(self, blocks: list[pa.Array]) -> Iterator[pa.ListArray]:
+        firsts, words = zip(*map(self._cut, blocks))
+        words = pa.concat_arrays(words).dictionary_encode()
+        codes, encoded = words.indices, self._distinct_words(words.dictionary)
+        for first in firsts:
+            ids, codes = encoded.take(codes[: first[-1]]), codes[first[-1] :]
+            yield pa.ListArray.from_arrays(ids.offsets.take(first), ids.values)
+
+    def _cut(self, texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """The number of words before each text and after the last, and those words."""
         offsets, data = string_bytes(texts)
         is_cut = self._word_starts(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary).take(words.indices)
-        return encoded.offsets.to_numpy()[np.searchsorted(cuts, offsets)], encoded.values.to_numpy()
+        return np.searchsorted(cuts, offsets), cut_bytes(data, cuts)
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         spaces = np.flatnonzero(data[:-1] == ord(" "))
@@ -88,23 +99,23 @@ class Encoder:
         starts[spaces] = self._starts_word[data[spaces + 1]]
         return starts
 
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+    def _distinct_words(self, words: pa.Array) -> pa.ListArray:
         """Encode many words to a string, and tell their ids apart by the bytes that they cover."""
         offsets, data = string_bytes(words)
         joins_on = self._word_starts(data)[offsets] & (np.diff(offsets, append=0) > 1)
         joins_on[::_WORDS_PER_STRING] = False
-        _, ids = self._encode_whole(cut_bytes(data, offsets[~joins_on]))
+        ids = self._whole(cut_bytes(data, offsets[~joins_on])).values.to_numpy()
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, side="right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
-    def _encode_whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    def _whole(self, texts: pa.Array) -> pa.ListArray:
         sizes, ids = [0], [np.empty(0, np.uint32)]
         for _, block in text_blocks(texts, _ENCODE_BLOCK_BYTES):
             encoded = self._tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
             lists = [encoding.ids for encoding in encoded]
             sizes.extend(map(len, lists))
             ids.append(np.fromiter(chain.from_iterable(lists), np.uint32))
-        return np.cumsum(sizes), np.concatenate(ids)
+        return pa.ListArray.from_arrays(np.cumsum(sizes, dtype=np.int32), np.concatenate(ids))
 
 
 def _pieces(
@@ -114,9 +125,10 @@ def _pieces(
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = Encoder(definition.value)
     for batch in batches:
-        for rows, texts in text_blocks(batch["text"], _TEXT_BLOCK_BYTES):
-            offsets, ids = encoder.encode(texts)
-            ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
+        doc_ids = batch["doc_id"]
+        for texts in encoder.encode(batch["text"]):
+            offsets = texts.offsets.to_numpy()
+            ids = np.insert(texts.values.to_numpy(), offsets[1:], end_id).astype("<u4", copy=False)
             sizes = np.diff(offsets).astype(np.int64) + 1
             counts = -(-sizes // max_tokens)
             owners, piece = np.repeat(np.arange(len(texts)), counts), positions_within(counts)
@@ -124,10 +136,11 @@ def _pieces(
             length = np.minimum(end, max_tokens)
             yield pa.record_batch(
                 {
-                    "doc_id": batch["doc_id"][rows].take(owners),
+                    "doc_id": doc_ids.take(owners),
                     "piece": piece.astype(np.int32),
                     "start": end - length,
                     "length": length,
                     "ids": cut_bytes(ids, ID_BYTES * np.append(0, np.cumsum(length)), pa.binary()),
                 }
             )
+            doc_ids = doc_ids[len(texts) :]

@@ -16,7 +16,15 @@ from stationlake.llm import queries
 from stationlake.llm.packing import assemble_sequences, pack, plan_runs
 from stationlake.llm.tables import read_corpus_table, tokenizer_file
 from stationlake.llm.tokenization import Encoder, tokenize_in_pieces
-from tests.llm.samples import ODD_DOCUMENTS, documents, frame, in_order, rows_of, with_clashing_columns
+from tests.llm.samples import (
+    ODD_DOCUMENTS,
+    documents,
+    frame,
+    in_order,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 
 def plain_packing(lengths, capacity):
@@ -68,9 +76,16 @@ def test_encoding_equals_the_tokenizer(name):
     chance = random.Random(1)
     bits = [*"    \n\n\t'sab1.é😀  　\x85\x1c\x00", "'ll", "<|endoftext|>", "the", "日本"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 14))) for _ in range(8_000)]
-    offsets, ids = Encoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
+    blocks = Encoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
     expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
-    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [each.ids for each in expected]
+    assert pa.chunked_array(blocks).to_pylist() == [each.ids for each in expected]
+
+
+def test_texts_keep_their_ids_across_blocks(spark):
+    rows = [(number, prose(20_000, number) if number % 3 else None) for number in range(30)]
+    path = tokenizer_file(queries.PACKING_TOKENIZER)
+    pieces = tokenize_in_pieces(documents(spark, rows).coalesce(1), path, 2, 5_000)
+    assert rows_of(pieces) == list(plain_pieces(rows, 5_000))
 
 
 def test_the_query_packs_every_piece_tightly(spark, medium_dir):
