@@ -138,7 +138,9 @@ def _groups(
     first = F.min(F.struct(F.isnull("key.id"), "key"))["key"]
     distinct = materialize(prints.groupBy("fingerprint").agg(first.alias("key")), "distinct-prints")
 
+    # Written out, so that no task chains two Python workers, which would then linger.
     links = spanning_links(distinct.select("fingerprint"), max_distance, grids)
+    links = materialize(links, "print-links")
     components = connected_components(links).withColumnRenamed("node", "fingerprint")
     linked = materialize(distinct.join(components, "fingerprint"), "linked-prints")
     leaders = linked.groupBy("component").agg(first.alias("leader"))
