@@ -1,122 +1,194 @@
 """Lasting level shifts in a station's record, such as after a move, and their removal.
 
-A day's change since the same day a year before is free of the station's own level and seasons.
-Taking away the median change of its neighbours also removes the weather, whichever of them happen
-to be open. What is left is noise, except for the twelve months after a shift, when it is the shift.
+A station's monthly means are its own seasons and levels plus the weather, which is the median
+anomaly of its neighbours. Each pass fits every station against that weather over its whole record,
+gaps included, and proposes the one further step that explains most. The strongest proposals are
+taken into their stations' levels, which clears their echoes from the neighbours, and all stations
+are tested again until none has a proposal left.
 """
 
+from dataclasses import dataclass
+from functools import partial
+from itertools import count
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import date_parts, month_number
-from stationlake.functions.numbers import clamp, settle
-from stationlake.operators.days import by_station
+from stationlake.functions.dates import month_number
+from stationlake.functions.numbers import settle
 from stationlake.operators.neighbours import neighbour_medians
 from stationlake.sources.workspace import materialize
 
-_DAYS_NEEDED = 90
-_STANDARD_ERRORS_NEEDED = 5.0
-_LARGEST_EXCESS_C = 8.0
+_QUIET_PASSES = 2
+_NOISE_FLOOR_C = 0.01
+
+# ``value`` is the month's anomaly and ``shift`` the step that it begins. The size of a station's
+# proposal and the strength of its case are set in its first month only.
+_FIT = (
+    "station string, month_no int, tmax double, value double, shift double, neighbours int, "
+    "tested boolean, proposed double, blame double"
+)
+
+
+@dataclass(frozen=True)
+class BreakRules:
+    """What counts as a break.
 
-# One station moving drags the median of n noisy neighbours by up to about 2 / n degrees. From this
-# many on, that is well short of a shift.
-_ROBUST_NEIGHBOURS = 8
+    Attributes:
+        min_days: The days that a month needs to take part.
+        min_months: The months in common with a neighbour that a station needs to be tested.
+        lasting_months: The months that each level must hold.
+        min_score: The standard errors by which a step must stand out.
+    """
+
+    radius_km: float = 100.0
+    min_shift_c: float = 0.5
+    min_score: float = 5.0
+    min_days: int = 20
+    min_months: int = 24
+    lasting_months: int = 6
 
 
-def find_breaks(
-    days: DataFrame, locations: DataFrame, radius_km: float = 100.0, min_shift_c: float = 0.5
+def assess_stations(
+    days: DataFrame, locations: DataFrame, rules: BreakRules = BreakRules()
 ) -> DataFrame:
-    """The month from which, and the ``shift`` by which, a record of daily ``tmax`` changed level.
+    """Per station with monthly means of ``tmax``: whether it was ``tested``, and its ``breaks``.
 
-    ``neighbours`` is the fewest that witnessed any day of the following year.
+    A break has the ``break_date`` of the first month at the new level, the ``shift``, and the
+    number of ``neighbours`` that reported in that month.
     """
-    changes = neighbour_medians(_yearly_changes(days), locations, "date", radius_km)
-    shifted = _following_years(changes).where(
-        (F.col("score") >= _STANDARD_ERRORS_NEEDED) & (F.abs("shift") >= min_shift_c)
-    )
-    shifted = materialize(shifted, "shifted-years")
-    overlapping = Window.partitionBy("station").orderBy("month_no").rangeBetween(-11, 11)
-    strongest = F.max_by("month_no", F.struct("score", "month_no")).over(overlapping)
+    fits, quiet = _first_fits(days, rules), 0
+    for done in count():
+        # Ever more wavering is tolerated, so the strongest proposal is always taken in the end.
+        refit = partial(_refit, rules=rules, wavering=0.05 * done)
+        compared = _with_neighbours(fits, locations, rules.radius_km).groupBy("station")
+        fits = materialize(compared.applyInPandas(lambda months: refit(months), _FIT), "level-fits")
+        quiet = quiet + 1 if fits.where(F.isnotnull("blame")).isEmpty() else 0
+        if quiet == _QUIET_PASSES:
+            break
     month_no = F.col("month_no")
     break_date = F.make_date(F.floor(month_no / 12).cast("int"), month_no % 12 + 1, F.lit(1))
-    return (
-        shifted.withColumn("strongest", strongest)
-        .where(month_no == F.col("strongest"))
-        .join(_mirror_images(shifted, locations, radius_km), ["station", "month_no"], "left_anti")
-        .withColumns({"break_date": break_date, "shift": settle(F.col("shift"))})
-        .select("station", "break_date", "shift", "neighbours")
-    )
+    shift = settle(F.col("shift")).alias("shift")
+    found = F.struct(break_date.alias("break_date"), shift, "neighbours")
+    breaks = F.sort_array(F.collect_list(F.when(F.abs("shift") >= rules.min_shift_c, found)))
+    return fits.groupBy("station").agg(F.bool_or("tested").alias("tested"), breaks.alias("breaks"))
 
 
-def remove_breaks(days: DataFrame, breaks: DataFrame) -> DataFrame:
-    """Lift day summaries to each station's present level, adding the ``adjustment`` made.
+def remove_breaks(days: DataFrame, stations: DataFrame) -> DataFrame:
+    """Lift day summaries to each station's present level, adding ``adjustment`` and ``tested``.
 
-    The newest segment stays as measured, so baselines of the result suit live readings.
+    The newest segment stays as measured, so baselines of the result suit live readings. Where
+    ``tested`` is false, an adjustment of zero says nothing about the record.
     """
-    per_station = breaks.groupBy("station").agg(
-        F.sort_array(F.collect_list(F.struct("break_date", "shift"))).alias("breaks")
-    )
     later = F.filter("breaks", lambda found: found["break_date"] > F.col("date"))
     total = F.aggregate(later, F.lit(0.0), lambda so_far, found: so_far + found["shift"])
     adjustment = F.col("adjustment")
     return (
-        days.join(per_station, "station", "left")
+        days.join(stations, "station", "left")
         .withColumn("adjustment", F.coalesce(total, F.lit(0.0)))
         .withColumns(
             {
                 "tmax": F.col("tmax") + adjustment,
                 "tmax_low": F.col("tmax_low") + adjustment,
                 "tmax_sum": F.col("tmax_sum") + adjustment * F.col("tmax_count"),
+                "tested": F.coalesce("tested", F.lit(False)),
             }
         )
         .drop("breaks")
     )
 
 
-def _yearly_changes(days: DataFrame) -> DataFrame:
-    same_day = Window.partitionBy("station", "month", "day").orderBy("year")
-    a_year_on = F.col("year") == F.lag("year").over(same_day) + 1
-    change = F.when(a_year_on, F.col("tmax") - F.lag("tmax").over(same_day))
-    dated = days.withColumns(date_parts("date"))
-    return dated.select("station", "date", change.alias("value")).dropna()
-
-
-def _following_years(changes: DataFrame) -> DataFrame:
-    """Per station and month, the mean excess over the neighbours in the year that it begins."""
-    excess = clamp(F.col("value") - F.col("median"), _LARGEST_EXCESS_C)
-    month_no = month_number(F.year("date"), F.month("date"))
-    months = changes.groupBy("station", month_no.alias("month_no")).agg(
-        F.count("*").alias("days"),
-        F.sum(excess).alias("excess"),
-        F.sum(excess * excess).alias("squares"),
-        F.sum("value").alias("change"),
-        F.min("neighbours").alias("neighbours"),
+def _first_fits(days: DataFrame, rules: BreakRules) -> DataFrame:
+    month_no = month_number(F.year("date"), F.month("date")).cast("int").alias("month_no")
+    months = days.groupBy("station", month_no).agg(
+        F.avg("tmax").alias("tmax"), F.count("*").alias("days")
     )
-    days = F.sum("days")
-    return (
-        by_station(months)
-        .withColumn("month_no", F.explode(F.sequence(F.col("month_no") - 11, "month_no")))
-        .groupBy("station", "month_no")
-        .agg(
-            days.alias("days"),
-            (F.sum("excess") / days).alias("shift"),
-            F.try_divide(F.abs(F.sum("excess")), F.sqrt(F.sum("squares"))).alias("score"),
-            (F.sum("change") / days).alias("own_change"),
-            F.min("neighbours").alias("neighbours"),
-        )
-        .where(F.col("days") >= _DAYS_NEEDED)
+    usual = F.avg("tmax").over(Window.partitionBy("station", F.col("month_no") % 12))
+    fits = months.where(F.col("days") >= rules.min_days).select(
+        "station",
+        "month_no",
+        "tmax",
+        (F.col("tmax") - usual).alias("value"),
+        *(F.lit(None).cast("double").alias(name) for name in ("shift", "proposed", "blame")),
     )
-
-
-def _mirror_images(shifted: DataFrame, locations: DataFrame, radius_km: float) -> DataFrame:
-    """The shifts that only reflect a neighbour's break.
-
-    The station that moved differs from all its neighbours and so has the higher score. In a lone
-    pair the scores are equal, and the station that itself changed more is taken to have moved.
+    return materialize(fits, "level-fits")
+
+
+def _with_neighbours(fits: DataFrame, locations: DataFrame, radius_km: float) -> DataFrame:
+    """Add each month's ``neighbours`` and ``median``, and the highest blame of any ``rival``."""
+    blames = fits.select("station", F.lit(0).alias("month_no"), F.col("blame").alias("value"))
+    # No real month has the number 0, so one search serves both comparisons.
+    values = fits.select(*blames.columns).unionByName(blames.dropna())
+    around = neighbour_medians(values, locations, "month_no", radius_km)
+    rival = F.when(F.col("month_no") == 0, F.col("highest")).alias("rival")
+    around = around.select("station", "month_no", "neighbours", "median", rival)
+    return fits.drop("neighbours").join(around, ["station", "month_no"], "full")
+
+
+def _refit(months: pd.DataFrame, rules: BreakRules, wavering: float) -> pd.DataFrame:
+    """One pass for one station, whose months are bounded by the calendar."""
+    rival, proposed, blame = (months[name].max() for name in ("rival", "proposed", "blame"))
+    months = months[months["month_no"] > 0].sort_values("month_no", ignore_index=True)
+    shared = months[months["median"].notna()]
+    result = months.drop(columns=["median", "rival"]).assign(proposed=np.nan, blame=np.nan)
+    result["tested"] = len(shared) >= rules.min_months
+    if len(shared) < rules.min_months:
+        return result
+
+    excess = (shared["tmax"] - shared["median"]).to_numpy()
+    season, starts = shared["month_no"].to_numpy() % 12, np.flatnonzero(shared["shift"].notna())
+    fit = _Levels(excess, season, starts)
+    start, shift, score = fit.next_step(rules.lasting_months)
+    # Stations that are fitted against each other would swap their differences if they went all the
+    # way, so they meet in the middle. A new step is this station's alone.
+    level = (fit.fitted + (shared["tmax"] - shared["value"]).to_numpy()) / 2
+    if score >= rules.min_score and abs(shift) >= rules.min_shift_c:
+        # One station's move drags the median of n by up to about 2 / n of it.
+        echo = rival * min(1, 2 / shared["neighbours"].iloc[start - 1 : start + 1].min())
+        if abs(shift - proposed) <= wavering * abs(shift) and not blame < echo:
+            starts = np.sort(np.append(starts, start))
+            level += _Levels(excess, season, starts).fitted - fit.fitted
+        else:
+            # In a lone pair the scores are equal; the station that itself changed is to blame.
+            own = _Levels(shared["tmax"].to_numpy(), season, np.append(starts, start)).shifts[-1]
+            result.loc[0, ["proposed", "blame"]] = shift, score * (1 + np.tanh(own / shift) / 20)
+    result.loc[shared.index, "value"] = shared["tmax"] - level
+    result.loc[shared.index[starts], "shift"] = _Levels(level, season, starts).shifts
+    return result
+
+
+class _Levels:
+    """A least-squares fit of one level per calendar month and a step at each of some places.
+
+    Outliers are limited around the running median, which follows a step of any size.
     """
-    blame = F.col("score") + F.abs("own_change") / 100
-    suspects = shifted.select("station", "month_no", blame.alias("value"))
-    rivals = neighbour_medians(suspects, locations, "month_no", radius_km)
-    outdone = rivals.where(F.col("value") < F.col("highest"))
-    doubtful = shifted.where(F.col("neighbours") < _ROBUST_NEIGHBOURS)
-    return doubtful.join(outdone, ["station", "month_no"], "left_semi")
+
+    def __init__(self, series: np.ndarray, season: np.ndarray, starts: np.ndarray):
+        steps = np.arange(len(series))[:, None] >= starts
+        design = np.column_stack([steps, season[:, None] == np.unique(season)]).astype(float)
+        self._design, self._inverse, self._starts = design, np.linalg.pinv(design), starts
+        rest = series - design @ (self._inverse @ series)
+        freedom = max(len(series) - design.shape[1], 1) / len(series)
+        self._noise = max(1.05 * np.median(np.abs(np.diff(rest))) / freedom**0.5, _NOISE_FLOOR_C)
+        usual = pd.Series(rest).rolling(7, min_periods=1, center=True).median().to_numpy()
+        limited = series - rest + np.clip(rest, usual - 3 * self._noise, usual + 3 * self._noise)
+        weights = self._inverse @ limited
+        self.fitted, self.shifts = design @ weights, weights[: len(starts)]
+        self._rest = limited - self.fitted
+
+    def next_step(self, lasting: int) -> tuple[int, float, float]:
+        """The place, size and standard errors of the further step that explains most."""
+
+        def from_each_place(values: np.ndarray) -> np.ndarray:
+            return np.cumsum(values[::-1], axis=0)[::-1]
+
+        places = np.arange(len(self._rest))
+        known = (from_each_place(self._design) * from_each_place(self._inverse.T)).sum(axis=1)
+        evidence, lift = len(places) - places - known, from_each_place(self._rest)
+        room = np.abs(places[:, None] - [0, *self._starts, len(places)]).min(axis=1)
+        evidence = np.where((room >= lasting) & (evidence > 1), evidence, np.inf)
+        scores = np.abs(lift) / np.sqrt(evidence) / self._noise
+        best = int(scores.argmax())
+        return best, lift[best] / evidence[best], scores[best]

@@ -77,21 +77,28 @@ def fill_missing_tmax(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """When, and by how much, a station's maxima shifted for good against its neighbours'."""
-    days = plausible_tmax_days(read_table(spark, data_dir, "observations"))
-    return homogenisation.find_breaks(days, read_table(spark, data_dir, "locations"))
+    return _assessed_stations(spark, data_dir).select("station", F.inline("breaks"))
 
 
 def homogenize_station_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every station-day brought to its station's present level, with new baselines and flags."""
+    """Every station-day brought to its station's present level, with new baselines and flags.
+
+    ``tested`` is false where a station has too little in common with any neighbour to be judged.
+    """
     days = tmax_days(read_table(spark, data_dir, "observations"))
     measured = days.withColumn("measured_tmax", F.col("tmax"))
-    adjusted = flag_days(homogenisation.remove_breaks(measured, station_breaks(spark, data_dir)))
-    values = ["measured_tmax", "adjustment", F.col("tmax").alias("adjusted_tmax")]
-    return adjusted.select(
+    lifted = homogenisation.remove_breaks(measured, _assessed_stations(spark, data_dir))
+    values = ["measured_tmax", "tested", "adjustment", F.col("tmax").alias("adjusted_tmax")]
+    return flag_days(lifted).select(
         "station", "date", *values, "daily_mean", "monthly_mean", "daily_flag", "monthly_flag"
     )
 
 
+def _assessed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    days = plausible_tmax_days(read_table(spark, data_dir, "observations"))
+    return homogenisation.assess_stations(days, read_table(spark, data_dir, "locations"))
+
+
 def _stored_tmax_days(spark: SparkSession, data_dir: str) -> DataFrame:
     days = plausible_tmax_days(read_table(spark, data_dir, "observations"))
     return materialize(days, "tmax-days")
