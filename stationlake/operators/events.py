@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.functions import geo
@@ -21,13 +21,14 @@ def trace_events(
     locations: DataFrame,
     flag: str = ABOVE,
     radius_km: float = NEIGHBOUR_RADIUS_KM,
+    sites_per_row: int = 512,
 ) -> DataFrame:
     """One row per set of days with a daily ``flag`` that are connected in time or space.
 
     A station's consecutive days are first folded into spells, which are the nodes of the graph.
     """
     spells = materialize(_spells(observations, flag), "spells")
-    links = _spell_links(spells, placed(locations), geo.chord_km(radius_km))
+    links = _spell_links(spells, placed(locations), geo.chord_km(radius_km), sites_per_row)
     events = connected_components(links.repartitionByRange("date", "a"))
     stations = (
         spells.join(events.withColumnRenamed("node", "spell"), "spell", "left")
@@ -62,37 +63,66 @@ def _spells(observations: DataFrame, flag: str) -> DataFrame:
     )
 
 
-def _spell_links(spells: DataFrame, places: DataFrame, reach_km: float) -> DataFrame:
+def _spell_links(
+    spells: DataFrame, places: DataFrame, reach_km: float, sites_per_row: int
+) -> DataFrame:
     """Enough links ``(a, b, date)`` to connect the spells; their number is linear in the days.
 
     The grid is so fine that any two sites in a cube are neighbours. On each date a cube's spells
     are thus linked to one leader, and two cubes need one link between their leaders, if any site of
-    one is near any site of the other.
+    one is near any site of the other. Bounding boxes and one site of each settle most pairs. For
+    the rest, the sites that face the other box are compared, about ``sites_per_row`` at a time.
     """
     side_km = reach_km / math.sqrt(3)
     homes = places.select("station", "site", geo.cube_of(F.col("site"), side_km).alias("cube"))
     days = spells.join(homes, "station").withColumn(
         "date", F.explode(F.sequence(F.unix_date("start_date"), F.unix_date("end_date")))
     )
-    led = days.withColumn("leader", F.min("spell").over(Window.partitionBy("date", "cube")))
-    inside = led.select(F.col("leader").alias("a"), F.col("spell").alias("b"), "date")
-
     cubes = days.groupBy("date", "cube").agg(
-        F.min("spell").alias("a"), F.collect_set("site").alias("sites")
-    )
-    others = cubes.toDF("date", "other_cube", "b", "other_sites")
-    touching = F.exists(
-        "sites",
-        lambda site: F.exists("other_sites", lambda far: geo.straight_km(site, far) <= reach_km),
+        F.min("spell").alias("a"),
+        geo.bounding_box(F.col("site")).alias("box"),
+        F.min("site").alias("sample"),
+        F.ceil(F.count("*") / sites_per_row).alias("portions"),
     )
+    cubes = materialize(cubes, "warm-cubes")
+    led = days.join(cubes.drop("box", "sample"), ["date", "cube"])
+
     adjoining = _adjoining_cubes(homes.join(spells, "station", "left_semi"), reach_km, side_km)
-    across = (
+    others = cubes.drop("portions").toDF("date", "other_cube", "b", "other_box", "other_sample")
+    pairs = (
         cubes.join(adjoining, "cube")
         .join(others, ["date", "other_cube"])
-        .where(touching)
-        .select("a", "b", "date")
+        .where(geo.gap_km(F.col("box"), F.col("other_box")) <= reach_km)
+    )
+    settled = geo.straight_km(F.col("sample"), F.col("other_sample")) <= reach_km
+    portions = led.groupBy("date", "cube", F.pmod(F.xxhash64("site"), "portions")).agg(
+        F.collect_set("site").alias("sites")
+    )
+    compared = _touching(pairs.where(~settled), portions.select("date", "cube", "sites"), reach_km)
+    return (
+        led.select("a", F.col("spell").alias("b"), "date")
+        .unionByName(pairs.where(settled).select("a", "b", "date"))
+        .unionByName(compared.select("a", "b", "date"))
+        .where(F.col("a") != F.col("b"))
+    )
+
+
+def _touching(pairs: DataFrame, portions: DataFrame, reach_km: float) -> DataFrame:
+    """The pairs of cubes in which some site of one is within reach of some site of the other."""
+
+    def facing(sites: str, box: str) -> Column:
+        return F.filter(sites, lambda site: geo.gap_km(geo.point_box(site), F.col(box)) <= reach_km)
+
+    def reaches(site: Column) -> Column:
+        return F.exists("sites", lambda own: geo.straight_km(own, site) <= reach_km)
+
+    return (
+        pairs.join(portions, ["date", "cube"])
+        .withColumn("sites", facing("sites", "other_box"))
+        .where(F.size("sites") > 0)
+        .join(portions.toDF("date", "other_cube", "other_sites"), ["date", "other_cube"])
+        .where(F.exists(facing("other_sites", "box"), reaches))
     )
-    return inside.unionByName(across).where(F.col("a") != F.col("b"))
 
 
 def _adjoining_cubes(homes: DataFrame, reach_km: float, side_km: float) -> DataFrame:

@@ -28,6 +28,7 @@ def neighbour_medians(
     radius_km: float = NEIGHBOUR_RADIUS_KM,
     *,
     for_unknown: bool = False,
+    stations_per_group: int = 4_096,
 ) -> DataFrame:
     """The exact median ``value`` of the other stations within a radius, at the same time.
 
@@ -37,19 +38,14 @@ def neighbour_medians(
     rows, and some of the absent times around any row.
 
     Values travel in blocks of 32 times, each to the one to eight grid cubes whose stations it can
-    reach. A group is one cube for one block, so it holds 32 numbers per nearby station, and a
-    crowded region is still spread over all its blocks.
+    reach. A group is one cube for one block. In a cube that more than ``stations_per_group``
+    stations reach, blocks are cut into shorter spans, down to a single time, and the residents ask
+    in shares of about that many. Every share sees all the neighbours.
     """
     reach_km = geo.chord_km(radius_km)
     dated = values.schema[time].dataType == DATE
-    groups = (
-        _pack(values, F.unix_date(time) if dated else F.col(time))
-        .join(_cube_members(placed(locations), reach_km).hint("shuffle_hash"), "station")
-        .groupBy("block", "cube")
-        .agg(F.collect_list(F.struct("station", "site", "resident", "values")).alias("members"))
-        .where(F.size("members") > 1)
-        .drop("cube")
-    )
+    blocks = _pack(values, F.unix_date(time) if dated else F.col(time))
+    groups = _groups(blocks, _cube_members(placed(locations), reach_km), stations_per_group)
     find = partial(_find_medians, reach_km=reach_km, for_unknown=for_unknown)
     return (
         groups.mapInArrow(find, _MEDIANS)
@@ -84,6 +80,33 @@ def _pack(values: DataFrame, tick: Column) -> DataFrame:
     )
 
 
+def _groups(blocks: DataFrame, members: DataFrame, stations_per_group: int) -> DataFrame:
+    """For each cube, span of ``width`` times from ``first_tick``, and share: its ``members``."""
+    crowding = F.ceil(F.log2(F.ceil(F.count("*") / stations_per_group)))
+    sizes = members.groupBy("cube").agg(
+        F.ceil(F.count_if("resident") / stations_per_group).alias("shares"),
+        F.ceil(_BLOCK_LENGTH / 2**crowding).cast("int").alias("width"),
+    )
+    shared_out = (
+        members.join(sizes, "cube")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("asks", F.expr("resident AND pmod(xxhash64(station), shares) = share"))
+    )
+    span = F.slice("values", F.col("skipped") + 1, F.col("width")).alias("values")
+    member = F.struct(
+        F.when(F.col("asks"), F.col("station")).alias("station"), "site", "asks", span
+    )
+    first_tick = (F.col("block") * _BLOCK_LENGTH + F.col("skipped")).alias("first_tick")
+    return (
+        blocks.join(shared_out.hint("shuffle_hash"), "station")
+        .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1), "width")))
+        .groupBy(first_tick, "cube", "share", "width")
+        .agg(F.collect_list(member).alias("members"))
+        .where(F.size("members") > 1)
+        .select("first_tick", "width", "members")
+    )
+
+
 def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
     """Each station in its own cube, as ``resident``, and in any other whose residents it nears."""
     side_km = 2 * reach_km
@@ -102,11 +125,11 @@ def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
 def _find_medians(
     batches: Iterator[pa.RecordBatch], reach_km: float, for_unknown: bool
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for width, batch in _by_width(batches):
         groups, members = batch["members"], batch["members"].flatten()
         sites = np.column_stack(members.field("site").flatten())
-        values = np.asarray(members.field("values").flatten()).reshape(-1, _BLOCK_LENGTH)
-        wanted = np.asarray(members.field("resident"))[:, None] & (np.isnan(values) == for_unknown)
+        values = np.asarray(members.field("values").flatten()).reshape(-1, width)
+        wanted = np.asarray(members.field("asks"))[:, None] & (np.isnan(values) == for_unknown)
         asks = wanted.any(axis=1)
 
         count, median, highest = found = np.zeros((3, *values.shape))
@@ -116,11 +139,11 @@ def _find_medians(
                 found[:, rows] = _describe_others(values[start + near], values[rows])
 
         member, slot = answered = np.nonzero(wanted & (count > 0))
-        block = np.repeat(np.asarray(batch["block"]), groups.value_lengths())[member]
+        first_tick = np.repeat(np.asarray(batch["first_tick"]), groups.value_lengths())[member]
         yield pa.record_batch(
             {
                 "station": members.field("station").take(member),
-                "tick": (block * _BLOCK_LENGTH + slot).astype(np.int32),
+                "tick": (first_tick + slot).astype(np.int32),
                 "value": pa.array(values[answered], from_pandas=True),
                 "neighbours": count[answered].astype(np.int32),
                 "median": median[answered],
@@ -129,6 +152,13 @@ def _find_medians(
         )
 
 
+def _by_width(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in batches:
+        widths = np.asarray(batch["width"])
+        for width in np.unique(widths):
+            yield width, batch.filter(widths == width)
+
+
 def _neighbourhoods(
     sites: np.ndarray, asks: np.ndarray, reach_km: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -1,13 +1,18 @@
 """The grid searches agree with exhaustive ones, in crowds, at the poles and on the date line."""
 
 import random
+from functools import partial
 
 import pytest
 
+from stationlake.operators import neighbours
 from stationlake.operators.components import connected_components
+from stationlake.operators.events import trace_events
 from stationlake.queries import spatial
+from stationlake.sources.tables import read_table
 from tests.builders import body, location, observation, payload, tuples, write_tables
 from tests.compare import assert_matches_sql
+from tests.settings import session_settings
 
 STATEMENTS = {
     spatial.nearest_history_station: spatial.NEAREST_HISTORY_STATION_SQL,
@@ -51,6 +56,44 @@ def test_grid_search_equals_exhaustive_search(spark, crowded_dir, query):
     assert_matches_sql(query(spark, crowded_dir), crowded_dir, STATEMENTS[query])
 
 
+@pytest.fixture(scope="module")
+def two_towns_dir(tmp_path_factory) -> str:
+    """Thousands of distinct sites in one town, and a village that only its edge can reach."""
+    rng = random.Random(4)
+    sites = [(48 + rng.gauss(0, 0.01), 11 + rng.gauss(0, 0.01)) for _ in range(2_000)]
+    sites += [(48.485 + rng.gauss(0, 0.004), 11 + rng.gauss(0, 0.004)) for _ in range(60)]
+    places = [location(f"S{number:04d}", *site) for number, site in enumerate(sites)]
+    history = [
+        observation(f"{year}-1-{day}", rng.randint(-8, 8), station=place["station"])
+        for place in places
+        for year in (2023, 2024)
+        for day in (1, 9)
+    ]
+    return write_tables(tmp_path_factory.mktemp("towns"), locations=places, observations=history)
+
+
+def test_a_crowded_cube_is_split_over_tasks_and_stays_exact(spark, two_towns_dir, monkeypatch):
+    made, make = [], neighbours._groups
+    monkeypatch.setattr(neighbours, "_groups", lambda *args: made.append(make(*args)) or made[-1])
+    in_small_groups = partial(neighbours.neighbour_medians, stations_per_group=300)
+    monkeypatch.setattr(neighbours, "neighbour_medians", in_small_groups)
+    checked = spatial.neighbour_check(spark, two_towns_dir)
+    assert_matches_sql(checked, two_towns_dir, spatial.NEIGHBOUR_CHECK_SQL)
+
+    crowded = made[0].where("size(members) > 1000")
+    columns = "first_tick", "width", "size(filter(members, m -> m.asks))", "spark_partition_id()"
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        groups = crowded.selectExpr(*columns).collect()
+    assert all(width <= 8 and asking < 400 for _, width, asking, _ in groups)
+    assert len({task for tick, _, _, task in groups if tick == groups[0].first_tick}) >= 3
+
+
+def test_crowded_cubes_are_linked_in_portions(spark, two_towns_dir):
+    tables = (read_table(spark, two_towns_dir, name) for name in ("observations", "locations"))
+    events = trace_events(*tables, sites_per_row=16)
+    assert_matches_sql(events, two_towns_dir, spatial.WARM_EVENTS_SQL)
+
+
 def test_the_nearest_station_may_be_on_the_far_side_of_the_earth(spark, tmp_path):
     places = [location("here", 10, 20), location("there", -10, -160)]
     history = [observation("2020-1-1", 1.0, station="there")]
