@@ -26,10 +26,15 @@ STANDARD_COLUMNS = (*REQUIRED_COLUMNS, "windspeed")
 
 
 def check_table_size(table: DataFrame, at_least: int = 1, at_most: int | None = None) -> DataFrame:
-    """One row: the table's ``row_count``, and whether it lies within the bounds."""
+    """One row: the table's ``row_count``, the inclusive bounds, and whether it ``passed`` them."""
     rows = F.count("*")
     passed = rows >= at_least if at_most is None else rows.between(at_least, at_most)
-    return table.agg(rows.alias("row_count"), passed.alias("passed"))
+    return table.agg(
+        rows.alias("row_count"),
+        F.lit(at_least).cast("bigint").alias("at_least"),
+        F.lit(at_most).cast("bigint").alias("at_most"),
+        passed.alias("passed"),
+    )
 
 
 def check_row_counts(observations: DataFrame) -> DataFrame:

@@ -40,37 +40,70 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     )
 
 
-def versions(observations: DataFrame, loads_per_task: int = 1_000_000) -> DataFrame:
+def versions(observations: DataFrame) -> DataFrame:
     """One row for each span of time in which an observation held one value.
 
-    Copies collapse first, so an observation has at most one row per load time. If there are more
-    load times than ``loads_per_task``, an extra pass drops the unchanged loads hour by hour.
+    Changes are found and numbered within each hour of loading. Only the first of each hour then
+    meets the other hours, to learn whether it is a change and how many versions came before. An
+    observation that is reloaded all the time is thus spread over many tasks.
     """
     loads = (
         readings_of(observations)
         .groupBy(*OBSERVATION_KEY, "loaded_at")
         .agg(F.min("value_c").alias("value_c"))
+        .withColumn("hour", F.unix_date(F.to_date("loaded_at")) * 24 + F.hour("loaded_at"))
     )
-    if observations.agg(F.approx_count_distinct("loaded_at")).first()[0] > loads_per_task:
-        hourly = Window.partitionBy(*OBSERVATION_KEY, F.to_date("loaded_at"), F.hour("loaded_at"))
-        loads = _changes(loads, hourly.orderBy("loaded_at"))
-    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy("loaded_at")
-    return _changes(loads, in_time).select(
+    key = [*OBSERVATION_KEY, "hour"]
+    hourly = Window.partitionBy(*key).orderBy("loaded_at")
+    whole_hour = hourly.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = _changes(loads, hourly).withColumns(
+        {
+            "number": F.row_number().over(hourly),
+            "next_change": F.lead("loaded_at").over(hourly),
+            "changes": F.count("*").over(whole_hour),
+            "last_value": F.last("value_c").over(whole_hour),
+        }
+    )
+
+    hours = Window.partitionBy(*OBSERVATION_KEY).orderBy("hour")
+    repeats = F.col("repeats").cast("int")
+    first_change = "if(repeats, next_change, loaded_at)"
+    firsts = (
+        changes.where(F.col("number") == 1)
+        .withColumn("repeats", F.equal_null("value_c", F.lag("last_value").over(hours)))
+        .withColumn("offset", F.sum(F.col("changes") - repeats).over(hours) - F.col("changes"))
+        .withColumn("next_hour", F.expr(f"lead({first_change}) IGNORE NULLS").over(hours))
+    )
+    busy = firsts.where(F.col("changes") > 1).select(*key, "offset", "next_hour")
+    later = changes.where(F.col("number") > 1).join(busy, key)
+    return later.unionByName(firsts.where(~F.col("repeats")).drop("repeats")).select(
         "station",
         "date",
         "element",
-        F.row_number().over(in_time).alias("version"),
+        (F.col("offset") + F.col("number")).cast("int").alias("version"),
         "value_c",
         F.col("loaded_at").alias("valid_from"),
-        F.lead("loaded_at").over(in_time).alias("valid_to"),
+        F.coalesce("next_change", "next_hour").alias("valid_to"),
     )
 
 
-def as_of(version_rows: DataFrame, moment: datetime) -> DataFrame:
-    """The versions that were current at a past time."""
-    then, valid_to = timestamp_literal(moment), F.col("valid_to")
-    not_yet_replaced = valid_to.isNull() | (valid_to > then)
-    return version_rows.where((F.col("valid_from") <= then) & not_yet_replaced)
+def loaded_before(observations: DataFrame, moment: datetime) -> DataFrame:
+    """The rows that a run at ``moment`` saw. A load at that very moment came too late."""
+    return observations.where(F.col("loaded_at") < timestamp_literal(moment))
+
+
+def as_of(observations: DataFrame, moment: datetime) -> DataFrame:
+    """Each observation as a run at a past time saw it.
+
+    ``value_c`` is the mean of its ``readings``, as published. ``latest_value_c`` is the version
+    that was then current.
+    """
+    readings = readings_of(loaded_before(observations, moment))
+    return readings.groupBy("station", "date", "element").agg(
+        F.avg("value_c").alias("value_c"),
+        F.count("*").alias("readings"),
+        F.max_by("value_c", F.struct(*_precedence())).alias("latest_value_c"),
+    )
 
 
 def lateness(observations: DataFrame) -> DataFrame:

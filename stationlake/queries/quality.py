@@ -14,12 +14,18 @@ from stationlake.sources.workspace import new_folder
 EARLIEST_DATE, LATEST_DATE = date(1995, 1, 1), date(2024, 12, 31)
 
 
-def check_table_size(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored rows, and whether there are any."""
-    return quality.check_table_size(read_table(spark, data_dir, "observations"))
+def check_table_size(
+    spark: SparkSession, data_dir: str, at_least: int = 365, at_most: int | None = None
+) -> DataFrame:
+    """The number of stored rows against bounds; by default at least a year of one element."""
+    return quality.check_table_size(read_table(spark, data_dir, "observations"), at_least, at_most)
 
 
-CHECK_TABLE_SIZE_SQL = "SELECT count(*) AS row_count, count(*) >= 1 AS passed FROM observations"
+CHECK_TABLE_SIZE_SQL = """
+SELECT count(*) AS row_count, 365::BIGINT AS at_least, NULL::BIGINT AS at_most,
+       count(*) >= 365 AS passed
+FROM observations
+"""
 
 
 def check_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

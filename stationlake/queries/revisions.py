@@ -53,13 +53,13 @@ def observations_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = PUBLISHED_AT
 ) -> DataFrame:
     """Every observation as it stood at a past time, to reproduce what was published then."""
-    versions = revisions.versions(read_table(spark, data_dir, "observations"))
-    return revisions.as_of(versions, moment).select("station", "date", "element", "value_c")
+    return revisions.as_of(read_table(spark, data_dir, "observations"), moment)
 
 
 OBSERVATIONS_AS_OF_SQL = f"""
-SELECT station, date, element, first(value_c ORDER BY loaded_at DESC, value_c) AS value_c
-FROM ({READINGS_SQL}) WHERE loaded_at <= TIMESTAMP '{PUBLISHED_AT}' GROUP BY ALL
+SELECT station, date, element, avg(value_c) AS value_c, count(*) AS readings,
+       first(value_c ORDER BY loaded_at DESC, value_c) AS latest_value_c
+FROM ({READINGS_SQL}) WHERE loaded_at < TIMESTAMP '{PUBLISHED_AT}' GROUP BY station, date, element
 """
 
 

@@ -1,5 +1,6 @@
 """Quality checks and revision history at their boundaries, with results worked out by hand."""
 
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -76,18 +77,41 @@ def test_a_copied_month_must_match_on_every_day_and_be_varied(table):
 )
 def test_table_size_bounds_are_inclusive(table, bounds, passed):
     rows = table("observations", daily("2020-01-01", [1, None]))
-    assert tuples(quality.check_table_size(rows, *bounds)) == [(2, passed)]
+    assert tuples(quality.check_table_size(rows, *bounds), "row_count", "passed") == [(2, passed)]
 
 
-@pytest.mark.parametrize("loads_per_task", [1_000_000, 0], ids=["few loads", "many loads"])
-def test_a_value_that_returns_starts_a_new_version(table, loads_per_task):
+def test_a_value_that_returns_starts_a_new_version(table):
     loads = [("1:00", 1), ("1:30", 1), ("2:00", 1), ("2:10", 3), ("2:10", 2), ("2:20", None)]
     loads += [("3:00", 2), ("3:05", 1), ("3:10", 1)]
     rows = [observation("2020-1-1", v, loaded_at=f"2024-03-10 0{time}") for time, v in loads]
-    versions = revisions.versions(table("observations", rows), loads_per_task)
+    versions = revisions.versions(table("observations", rows))
     assert tuples(versions, "version", "value_c", "valid_to") == [
         (1, 1.0, at("2024-03-10 02:10")),
         (2, 2.0, at("2024-03-10 03:05")),
         (3, 1.0, None),
     ]
-    assert tuples(revisions.as_of(versions, at("2024-03-10 02:10")), "version") == [(2,)]
+
+
+def test_a_much_reloaded_observation_is_numbered_across_hours_without_an_early_job(spark, table):
+    rng, moment, rows, expected = random.Random(1), at("2024-01-01"), [], []
+    for _ in range(3_000):
+        moment += timedelta(minutes=rng.choice([1, 7, 25, 200]))
+        value = rng.choice([1.0, 1.0, 1.0, 2.0])
+        rows.append(observation("2020-1-1", value, loaded_at=moment.isoformat()))
+        if not expected or expected[-1][1] != value:
+            expected.append((len(expected) + 1, value, moment))
+    history, tracker = table("observations", rows), spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup()
+    versions = revisions.versions(history)
+    assert set(tracker.getJobIdsForGroup()) <= set(jobs)
+    ends = [begins for _, _, begins in expected[1:]] + [None]
+    assert tuples(versions, "version", "value_c", "valid_from", "valid_to") == [
+        (*version, end) for version, end in zip(expected, ends)
+    ]
+
+
+def test_the_past_is_read_as_it_was_published(table):
+    loads = {"2024-01-01": 10.0, "2024-01-02": 20.0, "2024-01-03": 40.0}
+    rows = [observation("2020-1-1", value, loaded_at=time) for time, value in loads.items()]
+    then = revisions.as_of(table("observations", rows), at("2024-01-03"))
+    assert tuples(then, "value_c", "readings", "latest_value_c") == [(15.0, 2, 20.0)]
