@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from stationlake.sources.workspace import materialize
 
 _AXES = ("warmest", "coldest")
-_MOST_STARTS = 10
 
 
-def cluster_stations(monthly_baselines: DataFrame, types: int = 4) -> DataFrame:
+def cluster_stations(
+    monthly_baselines: DataFrame, types: int = 4, most_starts: int = 10
+) -> DataFrame:
     """Each station's ``cluster`` by k-means, with the centre of that cluster.
 
-    There are fewer than ``types`` clusters only if there are fewer distinct stations.
+    There are fewer than ``types`` clusters only if there are fewer distinct stations. A poor fit is
+    tried again from other seeds, up to ``most_starts`` times in all.
     """
     extremes = monthly_baselines.groupBy("station").agg(
         F.max("monthly_mean").alias("warmest"), F.min("monthly_mean").alias("coldest")
@@ -28,7 +30,7 @@ def cluster_stations(monthly_baselines: DataFrame, types: int = 4) -> DataFrame:
         assigned = points.withColumn("cluster", F.lit(0))
     else:
         vectors = points.withColumn("features", array_to_vector(F.array(*_AXES)))
-        assigned = _fit(vectors, clusters, spread).transform(vectors)
+        assigned = _fit(vectors, clusters, spread, most_starts).transform(vectors)
     # At most ``types`` rows, whatever the number of stations.
     centres = assigned.groupBy("cluster").agg(
         *(F.avg(axis).alias(f"centre_{axis}") for axis in _AXES)
@@ -38,10 +40,10 @@ def cluster_stations(monthly_baselines: DataFrame, types: int = 4) -> DataFrame:
     )
 
 
-def _fit(vectors: DataFrame, clusters: int, spread: float) -> KMeansModel:
+def _fit(vectors: DataFrame, clusters: int, spread: float, most_starts: int) -> KMeansModel:
     """The first start that uses every cluster and explains half the spread, or else the best."""
     attempts = []
-    for seed in range(_MOST_STARTS):
+    for seed in range(most_starts):
         means = KMeans(k=clusters, seed=seed, maxIter=500, tol=1e-4, predictionCol="cluster")
         model = means.setInitSteps(2 + seed).fit(vectors)
         unused = clusters - sum(size > 0 for size in model.summary.clusterSizes)

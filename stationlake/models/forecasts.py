@@ -18,14 +18,16 @@ from stationlake.operators.frames import look_up
 # A curve is extrapolated only if it was fitted on a good part of the year.
 _CURVE_CALENDAR_DAYS = 120
 _RECENT_DAYS = 21
-_LARGEST_PULL_C = 20.0
+
+# Differences are cut off here when they are learnt from or applied, so that spikes do not dominate.
+LARGEST_PULL_C = 20.0
 
 # A station's own rain record counts as much as the network's once it has this many examples.
 _PRIOR_DAYS = 300
 _RAIN_STATE = ("wet_1", "wet_2")
 
 
-def train_tmax(days: DataFrame, model_path: str) -> None:
+def train_tmax(days: DataFrame, model_path: str, largest_pull_c: float = LARGEST_PULL_C) -> None:
     """Learn from ``(station, date, tmax)`` how fast temperature returns to normal.
 
     The model is each station's seasonal curve and one set of weights for the whole network.
@@ -34,17 +36,20 @@ def train_tmax(days: DataFrame, model_path: str) -> None:
     curves = fit_curves(days, _CURVE_CALENDAR_DAYS).where("seasonal")
     curves.write.mode("overwrite").parquet(f"{model_path}/curves")
     examples = _tmax_outlook(days, model_path).where(F.col("tmax").isNotNull())
-    change = clamp(F.col("tmax") - F.col("previous_tmax"), _LARGEST_PULL_C)
-    LinearModel.fit(examples, change, _tmax_features()).save(spark, f"{model_path}/weights")
+    change = clamp(F.col("tmax") - F.col("previous_tmax"), largest_pull_c)
+    model = LinearModel.fit(examples, change, _tmax_features(largest_pull_c))
+    model.save(spark, f"{model_path}/weights")
 
 
-def forecast_tmax(days: DataFrame, model_path: str, since: date) -> DataFrame:
+def forecast_tmax(
+    days: DataFrame, model_path: str, since: date, largest_pull_c: float = LARGEST_PULL_C
+) -> DataFrame:
     """``predicted_tmax`` for each date from ``since`` on that follows a given day.
 
     ``tmax`` is what then came, and null for a day that is still ahead or was not reported.
     """
     model = LinearModel.load(days.sparkSession, f"{model_path}/weights")
-    predicted = F.col("previous_tmax") + model.predict(_tmax_features())
+    predicted = F.col("previous_tmax") + model.predict(_tmax_features(largest_pull_c))
     outlook = _tmax_outlook(_leading_up_to(days, since), model_path)
     return outlook.where(F.col("date") >= since).select(
         "station", "date", "previous_tmax", "tmax", predicted.alias("predicted_tmax")
@@ -85,7 +90,8 @@ def _leading_up_to(days: DataFrame, since: date) -> DataFrame:
 
 
 def _tmax_outlook(days: DataFrame, model_path: str) -> DataFrame:
-    recent = Window.partitionBy("station").orderBy("date").rowsBetween(1 - _RECENT_DAYS, 0)
+    record = Window.partitionBy("station").orderBy(F.unix_date("date"))
+    recent = record.rangeBetween(1 - _RECENT_DAYS, Window.currentRow)
     outlook = days.select(
         "station",
         F.date_add("date", 1).alias("date"),
@@ -97,7 +103,7 @@ def _tmax_outlook(days: DataFrame, model_path: str) -> DataFrame:
     return with_normal(outlook, days.sparkSession.read.parquet(f"{model_path}/curves"))
 
 
-def _tmax_features() -> dict[str, Column]:
+def _tmax_features(largest_pull_c: float) -> dict[str, Column]:
     """How far the last value lies from each level that it may be drawn back to."""
     levels = {
         "to_normal": F.col("normal"),
@@ -105,7 +111,7 @@ def _tmax_features() -> dict[str, Column]:
         "to_recent": F.coalesce("normal", "recent_tmax"),
     }
     return {
-        name: F.coalesce(clamp(level - F.col("previous_tmax"), _LARGEST_PULL_C), F.lit(0.0))
+        name: F.coalesce(clamp(level - F.col("previous_tmax"), largest_pull_c), F.lit(0.0))
         for name, level in levels.items()
     }
 

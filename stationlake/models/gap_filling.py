@@ -8,8 +8,6 @@ from stationlake.models.seasonal import fit_curves, with_normal
 from stationlake.operators.neighbours import neighbour_medians
 from stationlake.sources.workspace import materialize
 
-_LARGEST_DEPARTURE_C = 15.0
-
 
 def fill_gaps(
     days: DataFrame,
@@ -18,12 +16,14 @@ def fill_gaps(
     longest_gap: int = 15,
     radius_km: float = 100.0,
     persistence: float = 0.7,
+    largest_departure_c: float = 15.0,
 ) -> DataFrame:
     """``estimated_tmax`` for every date in a short gap of ``(station, date, tmax)``.
 
     An estimate is the station's seasonal curve plus that day's departure from it: the median
     departure of the stations within ``radius_km`` or, if none reported, the station's own
-    departures before and after, fading by ``persistence`` per day.
+    departures before and after, fading by ``persistence`` per day. So that spikes do not spread, no
+    departure counts for more than ``largest_departure_c``.
 
     Days that meet ``hidden`` inform no estimate. They are estimated too, beside their true
     ``tmax``, which measures the error.
@@ -31,7 +31,7 @@ def fill_gaps(
     hidden = F.lit(False) if hidden is None else hidden
     calendar = with_normal(_with_gap_days(days, longest_gap), fit_curves(days.where(~hidden)))
     kind = F.when(F.col("tmax").isNull(), "gap").when(hidden, "hidden")
-    departure = F.when(kind.isNull(), clamp(F.col("tmax") - F.col("normal"), _LARGEST_DEPARTURE_C))
+    departure = F.when(kind.isNull(), clamp(F.col("tmax") - F.col("normal"), largest_departure_c))
     calendar = calendar.withColumns({"kind": kind, "value": departure})
     calendar = materialize(calendar.withColumn("bridged", _bridge(persistence)), "gap-calendar")
 

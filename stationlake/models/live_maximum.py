@@ -15,7 +15,6 @@ from stationlake.operators.live import in_years_of
 from stationlake.sources.workspace import materialize
 
 _HARMONICS = 2
-_LARGEST_SHORTFALL_C = 20.0
 
 
 def labelled_readings(localised: DataFrame, observations: DataFrame) -> DataFrame:
@@ -41,10 +40,10 @@ class DailyCycle:
     usual: DataFrame
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "DailyCycle":
-        """Learn from the rows of ``labelled_readings``."""
+    def fit(cls, examples: DataFrame, largest_shortfall_c: float = 20.0) -> "DailyCycle":
+        """Learn from the rows of ``labelled_readings``, cutting off spikes at the given size."""
         sound = examples.where(is_plausible(F.col("value_c")))
-        shortfall = clamp(F.col("tmax") - F.col("value_c"), _LARGEST_SHORTFALL_C)
+        shortfall = clamp(F.col("tmax") - F.col("value_c"), largest_shortfall_c)
         usual = examples.groupBy("station").agg(F.avg("tmax").alias("usual_tmax"))
         return cls(LinearModel.fit(sound, shortfall, _clock_features()), usual)
 

@@ -227,6 +227,17 @@ def test_gap_filling_covers_short_gaps_and_hidden_days(spark, data_dir, medium_d
         assert error_against_copying(rows, shown) < 0.8
 
 
+def test_a_forecast_does_not_depend_on_where_the_period_starts(spark, tmp_path):
+    rng = random.Random(2)
+    rows = [
+        ("a", date(2024, 1, 1) + timedelta(n), rng.gauss(9, 4)) for n in range(150) if n % 5 < 2
+    ]
+    days = spark.createDataFrame(rows, "station string, date date, tmax double")
+    forecasts.train_tmax(days, str(tmp_path))
+    early, late = (forecasts.forecast_tmax(days, str(tmp_path), date(2024, m, 1)) for m in (1, 4))
+    assert tuples(early.where("date >= '2024-04-01'")) == tuples(late)
+
+
 def test_gap_filling_gains_from_neighbours_that_did_report(spark, medium_dir):
     days = plausible_tmax_days(read_table(spark, medium_dir, "observations"))
     hidden = F.pmod(F.hash("station", "date"), F.lit(30)) == 0
