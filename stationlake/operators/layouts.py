@@ -7,8 +7,11 @@
 A row that fills several layouts is read as the first of these that fits.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stationlake.functions.numbers import (
     finite_or_null,
@@ -21,6 +24,7 @@ from stationlake.functions.units import PUBLISHED, TEMPERATURES, celsius_from_te
 from stationlake.operators.days import readings_of
 from stationlake.operators.frames import conform, look_up, with_costly_columns
 from stationlake.schemas import INT, LAKE_ROWS, struct
+from stationlake.sources.workspace import materialize
 
 LAKE_SUFFIX = ".parquet"
 LAYOUTS = ("legacy", "long", "wide", "empty")
@@ -32,38 +36,49 @@ _LOADED = struct(
 )
 
 
-def load_lake(lake_rows: DataFrame) -> DataFrame:
+def load_lake(lake_rows: DataFrame, counted: Observation | None = None) -> DataFrame:
     """The rows of the ``.parquet`` files, with integer dates.
 
     A file without any year of its own takes the year of its folder, and likewise the month. If it
     has one anywhere, its own values stand, nulls included.
+
+    A row can settle that alone unless its file mixes null and other values. A narrow first pass
+    writes out those files, and tells ``counted`` the number of all ``files``. Spark broadcasts the
+    list if its measured size allows, so that lake rows are not shuffled.
     """
     rows = lake_rows.where(_is_loaded())
-    inherited = rows.groupBy("file_path").agg(
-        *(
-            F.when(F.count(part) == 0, _folder_value(part)).alias(f"folder_{part}")
-            for part in _FOLDER_PARTS
-        )
-    )
+    mixes = {
+        f"mixed_{part}": F.count(part).between(1, F.count("*") - 1) for part in _FOLDER_PARTS
+    }
+    files = rows.groupBy("file_path").agg(*(mixed.alias(name) for name, mixed in mixes.items()))
+    if counted is not None:
+        files = files.observe(counted, F.count("*").alias("files"))
+    mixed_files = materialize(files.where(F.greatest(*mixes)), "mixed-files")
     parts = {part: parse_whole_part(F.col(part)) for part in _DATE_PARTS}
     for part in _FOLDER_PARTS:
-        parts[part] = F.coalesce(F.col(f"folder_{part}"), parts[part])
-    dated = with_costly_columns(look_up(rows, inherited, ["file_path"]), parts)
+        inherits = F.isnull(part) & ~F.equal_null(f"mixed_{part}", F.lit(True))
+        parts[part] = F.when(inherits, _folder_value(part)).otherwise(parts[part])
+    dated = with_costly_columns(look_up(rows, mixed_files, ["file_path"]), parts)
     return dated.select(*_LOADED.names)
 
 
-def normalize(loaded: DataFrame, *, convert_all: bool = False) -> DataFrame:
+def normalize(
+    loaded: DataFrame, *, convert_all: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """One row per reading, whatever the layout, in a single pass; absent columns count as null.
 
     ``convert_all`` applies the Fahrenheit formula to every legacy datatype, not only temperatures.
+    ``keep`` names further columns, in lower case, that each reading takes over from its row.
     """
-    candidates = conform(loaded, _LOADED).select(
+    wanted = StructType([*_LOADED, *loaded.select(*keep).schema])
+    candidates = conform(loaded, wanted).select(
         "file_path",
         "row_no",
         "station",
         *_DATE_PARTS,
         F.inline(_candidate_readings(convert_all)),
         finite_or_null(F.col("windspeed")).alias("windspeed"),
+        *keep,
     )
     return candidates.where(is_finite(F.col("value_c")))
 
@@ -148,7 +163,9 @@ def _is_loaded() -> Column:
 
 def _folder_value(name: str) -> Column:
     """The integer in the last ``name=`` segment of the file's path."""
-    return parse_integer(F.regexp_extract("file_path", rf"(?s)^(?:.*/)?{name}=([^/]*)", 1))
+    path, marker = F.concat(F.lit("/"), "file_path"), f"/{name}="
+    segment = F.substring_index(F.substring_index(path, marker, -1), "/", 1)
+    return parse_integer(segment)
 
 
 def _is_legacy() -> Column:

@@ -1,6 +1,7 @@
 """Small metadata calls on whichever file system a path names."""
 
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,27 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def hidden_below(spark: SparkSession, pattern: str) -> Iterator[tuple[str, bool]]:
+    """Each path that Spark's readers pass over below a folder, and whether it is a folder.
+
+    Those are the names that begin with a dot, or with an underscore and hold no ``=``. Patterns are
+    matched in the JVM, level by level, so no other name reaches Python.
+    """
+    filesystem, _ = _resolve(spark, pattern)
+
+    def matching(names: str) -> list:
+        return filesystem.globStatus(spark._jvm.org.apache.hadoop.fs.Path(names)) or []
+
+    while len(matching(pattern)):
+        for status in matching(f"{pattern}/[_.]*"):
+            name, path = status.getPath().getName(), status.getPath().toString()
+            if name.startswith(".") or "=" not in name:
+                yield path, status.isDirectory()
+            else:
+                yield from hidden_below(spark, literal_glob(path))
+        pattern += "/[^_.]*"
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, which appears whole or not at all."""
     filesystem, location = _resolve(spark, path)

@@ -17,11 +17,13 @@ from pyspark.sql.types import StructField
 from stationlake.operators.frames import no_rows
 from stationlake.operators.layouts import LAKE_SUFFIX
 from stationlake.schemas import LAKE_ROWS, STRING
-from stationlake.sources.filesystem import literal_glob
+from stationlake.sources.filesystem import hidden_below, literal_glob
 from stationlake.sources.workspace import cached
 
 _WHOLE_TREE = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LAKE_SUFFIX}"}
 _UNKNOWN_TYPES = "unknown"
+# Folders in which writers keep files that are not, or not yet, part of a table.
+_STAGING = re.compile(r"/(?:_journal|_temporary|_spark_metadata|_delta_log|\.\w+-staging[^/]*)$")
 _STORED_FIELDS = [field for field in LAKE_ROWS if field.name not in ("file_path", "row_no")]
 
 
@@ -29,21 +31,17 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     """Stack every ``.parquet`` file below ``root`` under the ``LAKE_ROWS`` schema.
 
     Spark cannot merge, say, a text and an integer ``year``. So executors read the footers, files
-    with the same column types share one native scan, and the scans are cast and stacked. File names
-    are collected only if the types do differ, and Spark holds those names to plan any scan. Absent
+    with the same column types share one native scan, and the scans are cast and stacked. Absent
     columns are null, and folder names are left to ``load_lake``.
 
+    Folders with hidden names are read too, except for writers' staging folders. Spark cannot read a
+    file whose own name begins with ``_`` or ``.``, so that raises a ``ValueError`` which names it.
     On a file system that Arrow cannot open, files may differ in their columns but not in types.
     """
-    listed = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(root)
+    listed = spark.read.format("binaryFile").options(**_WHOLE_TREE).load(_roots(spark, root))
     uris = listed.select(F.col("_metadata.file_path").alias("uri"))
     with cached(uris.mapInPandas(_with_column_types, "uri string, types string")) as files:
-        kinds = files.select("types").distinct().take(2)
-        if len(kinds) == 1:
-            return _scan(spark, [root], merge_schemas=kinds[0].types == _UNKNOWN_TYPES)
-        paths_by_types = defaultdict(list)
-        for uri, types in files.collect():
-            paths_by_types[types].append(literal_glob(unquote(uri)))
+        paths_by_types = _paths_by_types(files)
     scans = (
         _scan(spark, paths, merge_schemas=types == _UNKNOWN_TYPES)
         for types, paths in paths_by_types.items()
@@ -51,6 +49,37 @@ def read_lake_files(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, scans, no_rows(spark, LAKE_ROWS))
 
 
+def _roots(spark: SparkSession, root: str) -> list[str]:
+    """The root, and the hidden folders below it, which Spark enters only when they are named."""
+    roots, unreadable = [root], []
+    for folder in roots:
+        for path, is_folder in hidden_below(spark, folder):
+            if is_folder and not _STAGING.search(path):
+                roots.append(literal_glob(path))
+            elif not is_folder and path.endswith(LAKE_SUFFIX):
+                unreadable.append(path)
+    if unreadable:
+        named = ", ".join(unreadable[:20])
+        raise ValueError(f"Rename the {len(unreadable)} files that Spark takes as hidden: {named}")
+    return roots
+
+
+def _paths_by_types(files: DataFrame) -> dict[str, list[str]]:
+    """A folder stands for its files if they agree in their types and none lies further down."""
+    files = files.withColumn("folder", F.regexp_replace("uri", "/[^/]*$", ""))
+    kinds = defaultdict(list)
+    for folder, types in files.select("folder", "types").distinct().collect():
+        kinds[folder].append(types)
+    parents = {folder[: slash.start()] for folder in kinds for slash in re.finditer("/", folder)}
+    mixed = {folder for folder, found in kinds.items() if len(found) > 1 or folder in parents}
+    named = [(folder, found[0]) for folder, found in kinds.items() if folder not in mixed]
+    named += files.where(F.col("folder").isin(mixed)).select("uri", "types").collect()
+    paths = defaultdict(list)
+    for uri, types in named:
+        paths[types].append(literal_glob(unquote(uri)))
+    return paths
+
+
 def _with_column_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         yield batch.assign(types=batch["uri"].map(_column_types))
