@@ -16,16 +16,20 @@ def poll(
     landing_path: str,
     policy: RetryPolicy = RetryPolicy(),
     tasks: int | None = None,
-) -> None:
+) -> DataFrame:
     """Add one row per location to a ``live_payloads`` folder, with the ``tries`` it took.
 
-    The work is waiting rather than reading, so ``tasks`` can spread even a small table of
-    locations; it also caps the load on the service.
+    The work is waiting rather than reading, so even a small table of locations is spread, by
+    default over all the cluster's cores. ``tasks`` caps the load on the service instead. The result
+    is the rows that this call landed.
     """
-    spread = locations.repartition(tasks, "station") if tasks else locations
+    spark, now = locations.sparkSession, timestamp_literal(datetime.now(UTC))
+    spread = locations.repartition(tasks or spark.sparkContext.defaultParallelism)
     answers = (
         fetch(spread, transport, policy)
-        .withColumn("fetched_at", timestamp_literal(datetime.now(UTC)))
+        .withColumn("fetched_at", now)
         .withColumn("request_id", F.xxhash64("station", "fetched_at"))
+        .select(*LIVE_PAYLOADS.names, "tries")
     )
-    answers.select(*LIVE_PAYLOADS.names, "tries").write.mode("append").parquet(landing_path)
+    answers.write.mode("append").parquet(landing_path)
+    return spark.read.schema(answers.schema).parquet(landing_path).where(F.col("fetched_at") == now)

@@ -65,9 +65,8 @@ def fetch_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "live_payloads"),
         policy.tries,
     )
-    landing_path = new_folder(spark, "landed-answers")
-    poll(locations, replay_transport, landing_path, policy)
-    return spark.read.parquet(landing_path).select("station", "tries", "body", "error")
+    landed = poll(locations, replay_transport, new_folder(spark, "landed-answers"), policy)
+    return landed.select("station", "tries", "body", "error")
 
 
 FETCH_CURRENT_CONDITIONS_SQL = """

@@ -67,10 +67,12 @@ def replay_transport(location: Mapping[str, Any], attempt: int) -> str | None:
 def with_recordings(locations: DataFrame, payloads: DataFrame, tries: int) -> DataFrame:
     """Give each location its earliest landed requests, one for each try that it can make."""
     in_order = Window.partitionBy("station").orderBy(*REQUEST_ORDER)
+    # Spark applies the limit on the rank before the shuffle too, so few bodies travel.
     recordings = (
-        payloads.distinct()
-        .withColumn("attempt", F.row_number().over(in_order))
+        payloads.withColumn("attempt", F.dense_rank().over(in_order))
         .where(F.col("attempt") <= tries)
+        .select("station", "attempt", "body", "error")
+        .distinct()
         .groupBy("station")
         .agg(F.sort_array(F.collect_list(F.struct("attempt", "body", "error"))).alias("recordings"))
     )
