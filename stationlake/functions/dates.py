@@ -15,6 +15,9 @@ EPOCH = datetime(1970, 1, 1)
 # IANA names that Java does not list but Spark accepts.
 _ABBREVIATED_ZONES = ("EST", "HST", "MST")
 
+# An IANA link that neither knows, and the zone that it stands for.
+_LINK, _LINKED_ZONE = "ROC", "Asia/Taipei"
+
 _ISO_TIME = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(?::[0-9]{2})?\z"
 
 
@@ -60,7 +63,8 @@ def parse_iso_time(text: Column) -> Column:
 
 def wall_clock(time_utc: Column, zone: Column | str = DEFAULT_ZONE) -> Column:
     """What a clock in ``zone``, a name or a column of names, shows at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), time_utc)
+    resolved = F.when(F.lit(zone) == _LINK, _LINKED_ZONE).otherwise(zone)
+    return F.convert_timezone(F.lit("UTC"), resolved, time_utc)
 
 
 def utc_clock(instant: Column) -> Column:
@@ -78,7 +82,7 @@ def known_zone(name: Column) -> Column:
     """``name`` if it is exactly an IANA zone name that Spark can convert to, else null."""
     listed = F.array_contains(F.split(F.lit(" ".join(iana_zones())), " "), name)
     in_java = F.try_reflect(F.lit("java.time.ZoneId"), F.lit("of"), name).isNotNull()
-    return F.when(listed & (name.isin(*_ABBREVIATED_ZONES) | in_java), name)
+    return F.when(listed & (name.isin(*_ABBREVIATED_ZONES, _LINK) | in_java), name)
 
 
 @cache

@@ -1,5 +1,7 @@
 """The JSON answers of the current-weather service."""
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stationlake.functions.numbers import finite_or_null, is_finite
 
 _ESSENTIAL_FIELDS = "time: string, temperature: double"
 _ALL_FIELDS = f"{_ESSENTIAL_FIELDS}, windspeed: double"
+_SEAL = secrets.token_hex(8)
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -45,13 +48,17 @@ def _parse(body: Column, fields: str) -> Column:
     """An array that holds the body's ``current_weather``, or nothing if the body is faulty.
 
     Spark stops at the end of the first JSON value and salvages what it can from a broken one. The
-    body is therefore parsed inside an envelope, which comes out intact only around one whole value.
+    body is therefore parsed between two seals that it cannot guess. They come out as its only
+    companions just if it is one whole value.
     """
-    envelope = F.concat(F.lit('{"bodies":['), body, F.lit('],"complete":true}'))
-    bodies = f"bodies array<struct<current_weather: struct<{fields}>>>"
-    parsed = F.from_json(envelope, f"{bodies}, complete boolean, corrupt string", _STRICT_JSON)
+    seal = f'{{"seal":"{_SEAL}"}}'
+    envelope = F.concat(F.lit(f'{{"parts":[{seal},'), body, F.lit(f",{seal}]}}"))
+    parts = f"parts array<struct<seal: string, current_weather: struct<{fields}>>>"
+    parsed = F.from_json(envelope, f"{parts}, corrupt string", _STRICT_JSON)
 
     def is_intact(found: Column) -> Column:
-        return found["complete"] & F.isnull(found["corrupt"]) & (F.size(found["bodies"]) == 1)
+        before, after = (F.get(found["parts"], place)["seal"] == _SEAL for place in (0, 2))
+        return F.isnull(found["corrupt"]) & (F.size(found["parts"]) == 3) & before & after
 
-    return F.flatten(F.filter(F.array(parsed), is_intact)["bodies"])["current_weather"]
+    intact_parts = F.flatten(F.filter(F.array(parsed), is_intact)["parts"])
+    return F.slice(intact_parts, 2, 1)["current_weather"]
