@@ -22,6 +22,7 @@ from stationlake.sources.filesystem import require_apart
 from stationlake.sources.lake_files import read_lake_files
 from stationlake.sources.tables import read_as, stream_as
 from stationlake.sources.weather_service import HttpTransport, RetryPolicy
+from stationlake.sources.workspace import new_folder
 from stationlake.streaming.archive_ingest import ArchiveIngest
 from stationlake.streaming.baseline_revisions import BaselineRevisions
 from stationlake.streaming.daily_extremes import DailyExtremes
@@ -43,7 +44,7 @@ Option = Callable[[ArgumentParser], object]
 Runner = Callable[[SparkSession, Namespace], dict]
 
 # The options that name paths.
-_INPUTS = ("archive", "lake", "observations", "payloads", "published", "data")
+_INPUTS = ("archive", "lake", "locations", "observations", "payloads", "published", "data")
 _OUTPUTS = ("table", "output", "store", "accepted", "refused")
 
 _COMMANDS: dict[str, tuple[Runner, Sequence[Option]]] = {}
@@ -115,6 +116,18 @@ _FLOW = (
     _switch("--pooled", "treat all stations as one series"),
     _switch("--ordered", "sort by date, live rows last"),
 )
+_LAKE_HISTORY = (
+    _LAKE,
+    _option("--default-station", "station of the rows that name none"),
+    _switch("--convert-all", "read every legacy value as Fahrenheit, not only temperatures"),
+)
+_POLLING = (
+    _required("--locations", "Parquet table of places"),
+    _required("--endpoint", "URL of the current-weather service"),
+    _setting("--tries", "tries per location", RetryPolicy.tries),
+    _setting("--wait-seconds", "pause between tries", RetryPolicy.wait_seconds),
+    _option("--tasks", "number of tasks that ask the service (default: one per core)", type=int),
+)
 
 
 @_command("ingest", _ARCHIVE, _LONG_TABLE, _ON_MALFORMED)
@@ -130,35 +143,36 @@ def _land_archive(spark: SparkSession, args: Namespace) -> dict:
     return {"path": args.lines}
 
 
-@_command(
-    "poll",
-    _required("--locations", "Parquet table of places"),
-    _required("--endpoint", "URL of the current-weather service"),
-    _PAYLOADS,
-    _setting("--tries", "tries per location", RetryPolicy.tries),
-    _setting("--wait-seconds", "pause between tries", RetryPolicy.wait_seconds),
-    _option("--tasks", "number of tasks that ask the service", type=int),
-)
+@_command("poll", *_POLLING, _PAYLOADS)
 def _poll(spark: SparkSession, args: Namespace) -> dict:
     """Fetch the current conditions of every location and land the answers."""
-    locations = read_as(spark, "locations", args.locations)
-    policy = RetryPolicy(args.tries, args.wait_seconds)
-    polling.poll(locations, HttpTransport(args.endpoint), args.payloads, policy, args.tasks)
+    _polled(spark, args)
     return {"path": args.payloads}
 
 
-@_command(
-    "publish",
-    _LAKE,
-    *_FLOW,
-    _option("--default-station", "station of the rows that name none"),
-    _switch("--convert-all", "read every legacy value as Fahrenheit, not only temperatures"),
-)
+@_command("publish", *_LAKE_HISTORY, *_FLOW)
 def _publish(spark: SparkSession, args: Namespace) -> dict:
     """Publish the flagged daily table of a lake and of live payloads as CSV."""
+    return _publish_lake(spark, args, _payloads(spark, args))
+
+
+@_command("daily", *_LAKE_HISTORY, *_POLLING, *_FLOW)
+def _daily(spark: SparkSession, args: Namespace) -> dict:
+    """Poll every location, and publish the daily table of a lake with those readings."""
+    return _publish_lake(spark, args, _polled(spark, args))
+
+
+def _polled(spark: SparkSession, args: Namespace) -> DataFrame:
+    locations = read_as(spark, "locations", args.locations)
+    landing_path = args.payloads or new_folder(spark, "landed-answers")
+    policy = RetryPolicy(args.tries, args.wait_seconds)
+    return polling.poll(locations, HttpTransport(args.endpoint), landing_path, policy, args.tasks)
+
+
+def _publish_lake(spark: SparkSession, args: Namespace, payloads: DataFrame) -> dict:
     published = daily_flow.publish_lake(
         read_lake_files(spark, args.lake),
-        _payloads(spark, args),
+        payloads,
         args.output,
         _flow_options(args),
         default_station=args.default_station,

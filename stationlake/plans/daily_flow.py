@@ -1,13 +1,13 @@
 """The daily flow: history and live payloads to the published CSV table."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from stationlake.functions.dates import DEFAULT_ZONE, iana_zones, timestamp_literal
+from stationlake.functions.dates import DEFAULT_ZONE, iana_zones
 from stationlake.functions.flags import THRESHOLD_C
 from stationlake.operators import layouts
 from stationlake.operators.archive import OnMalformed
@@ -15,12 +15,12 @@ from stationlake.operators.baselines import add_up_totals
 from stationlake.operators.daily_table import assemble, combine_daily
 from stationlake.operators.days import summarise_days
 from stationlake.operators.live import last_requests, prepare_live
+from stationlake.operators.revisions import loaded_before
 from stationlake.plans.ingest import ingest_archive, long_table
 from stationlake.schemas import BY_STATION
 from stationlake.sources import filesystem
 from stationlake.sources.daily_csv import Published, write_daily_csv
-from stationlake.sources.releases import Releases
-from stationlake.sources.workspace import cached
+from stationlake.sources.workspace import materialize
 
 RUN_INTERVAL = timedelta(hours=24)
 
@@ -46,6 +46,16 @@ class FlowOptions:
             raise ValueError(f"Not an IANA time zone: {self.zone}")
 
 
+@dataclass(frozen=True)
+class LakeRun(Published):
+    """A published table, with the counts of ``layouts.count_stages`` for the lake behind it."""
+
+    files: int
+    rows_loaded: int
+    rows_normalized: int
+    rows_complete: int
+
+
 def publish_history(
     observations: DataFrame,
     payloads: DataFrame,
@@ -66,30 +76,38 @@ def publish_lake(
     *,
     default_station: str | None = None,
     convert_all: bool = False,
-) -> Published:
+) -> LakeRun:
     """Replace ``output_path`` with the daily table of mixed-layout files and live payloads.
 
     Rows without a station form a series of their own, unless ``default_station`` claims them.
     """
-    history = layouts.normalize(layouts.load_lake(lake_rows), convert_all=convert_all)
+    files, rows, readings = Observation(), Observation(), Observation()
+    loaded = layouts.load_lake(lake_rows, files)
+    counted = loaded.observe(rows, F.count("*").alias("rows_loaded"))
+    history = layouts.normalize(counted, convert_all=convert_all).observe(
+        readings,
+        F.count("*").alias("rows_normalized"),
+        F.expr("count(year, month, day)").alias("rows_complete"),
+    )
     if default_station is not None:
         history = history.fillna({"station": default_station})
-    live = prepare_live(payloads, options.zone)
     # Parsing the lake is the costly part, so the baselines are taken from its day summaries.
-    with cached(summarise_days(history, keys=options.keys)) as days:
-        totals = add_up_totals(days, options.keys)
-        table = assemble(days, totals, live, options.keys, options.threshold)
-        return write_daily_csv(table, output_path, ordered=options.ordered)
-
-
-def run_summary(lake_rows: DataFrame, published: Published) -> DataFrame:
-    """One row with the counts at each stage of a run of ``publish_lake``."""
-    return layouts.count_stages(layouts.load_lake(lake_rows)).withColumns(
-        {
-            "live_rows": F.lit(published.live_rows).cast("bigint"),
-            "records": F.lit(published.records).cast("bigint"),
-            "path": F.lit(published.path),
-        }
+    days = materialize(summarise_days(history, keys=options.keys), "lake-days")
+    live, totals = prepare_live(payloads, options.zone), add_up_totals(days, options.keys)
+    table = assemble(days, totals, live, options.keys, options.threshold)
+    published = write_daily_csv(table, output_path, ordered=options.ordered)
+    if published.records == published.live_rows:
+        # Spark discards what it observed in a stage that gave no rows.
+        return LakeRun(**asdict(published), **layouts.count_stages(loaded).first().asDict())
+    return LakeRun(**asdict(published), **files.get, **rows.get, **readings.get)
+
+
+def run_summary(spark: SparkSession, run: LakeRun) -> DataFrame:
+    """One row with the counts at each stage of a run of ``publish_lake``, and where its CSV is."""
+    counts = ("files", "rows_loaded", "rows_normalized", "rows_complete", "live_rows", "records")
+    return spark.range(1).select(
+        *(F.lit(getattr(run, name)).cast("bigint").alias(name) for name in counts),
+        F.lit(run.folder).alias("path"),
     )
 
 
@@ -125,7 +143,5 @@ def republish(
     It holds the history loaded by then and each station's last request since the previous run.
     Readers of ``root`` see the previous release until this one is complete.
     """
-    known = observations.where(F.col("loaded_at") < timestamp_literal(run_at))
     current = last_requests(payloads, run_at, RUN_INTERVAL)
-    with Releases(observations.sparkSession, root).publishing() as folder:
-        return publish_history(known, current, folder, options)
+    return publish_history(loaded_before(observations, run_at), current, root, options)

@@ -13,7 +13,7 @@ from stationlake.queries.flags import flag_sql
 from stationlake.queries.lake import NORMALIZE_LAYOUTS_SQL, STAGE_COUNTS_SQL
 from stationlake.queries.live import LIVE_ROWS_SQL, prepare_live
 from stationlake.queries.readings import readings_sql
-from stationlake.sources.daily_csv import Published, read_daily_csv
+from stationlake.sources.daily_csv import read_daily_csv
 from stationlake.sources.tables import read_table
 from stationlake.sources.workspace import materialize, new_folder
 
@@ -106,8 +106,7 @@ PUBLISH_DAILY_TABLE_SQL = daily_table_sql(NORMALIZE_LAYOUTS_SQL)
 
 def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow, and report its counts at each stage and where it published."""
-    published = _publish_lake(spark, data_dir)
-    return daily_flow.run_summary(read_table(spark, data_dir, "lake_rows"), published)
+    return daily_flow.run_summary(spark, _publish_lake(spark, data_dir))
 
 
 # Everything in the summary but the path, which is new in each run.
@@ -155,7 +154,7 @@ def _scheduled_run_sql(run_at: datetime) -> str:
 SCHEDULED_REPUBLISH_SQL = " UNION ALL ".join(map(_scheduled_run_sql, RUN_TIMES))
 
 
-def _publish_lake(spark: SparkSession, data_dir: str) -> Published:
+def _publish_lake(spark: SparkSession, data_dir: str) -> daily_flow.LakeRun:
     return daily_flow.publish_lake(
         read_table(spark, data_dir, "lake_rows"),
         read_table(spark, data_dir, "live_payloads"),

@@ -1,6 +1,6 @@
 """The published daily table as CSV."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -24,30 +24,36 @@ _DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 @dataclass(frozen=True)
 class Published:
-    """Where a daily table was written, its number of records, and how many of them are live."""
+    """Where a daily table was published, its number of records, and how many of them are live.
+
+    ``folder`` lies under ``path`` and holds the CSV parts of this release.
+    """
 
     path: str
     records: int
     live_rows: int
+    folder: str = field(compare=False)
 
 
 def write_daily_csv(table: DataFrame, path: str, *, ordered: bool = False) -> Published:
-    """Replace ``path`` with the table as CSV parts, counting the records as they are written.
+    """Release the table under ``path`` as CSV parts, counting the records as they are written.
 
+    ``read_daily_csv`` gives the earlier table until this one is complete, even if the run fails.
     Element columns are headed by their codes and nulls are empty. With ``ordered``, at the price
     of a sort, the parts in name order list history by date and then the live rows.
     """
     if ordered:
         table = table.orderBy(F.col("source").isNotNull(), "date")
     written = Observation()
-    (
-        table.withColumnsRenamed({element.lower(): element for element in PUBLISHED})
-        .observe(written, F.count("*").alias("records"), F.count("source").alias("live_rows"))
-        .write.mode("overwrite")
-        .options(**_DIALECT, timestampNTZFormat=_DATE_FORMAT)
-        .csv(path)
-    )
-    return Published(path, **written.get)
+    with Releases(table.sparkSession, path).publishing() as folder:
+        (
+            table.withColumnsRenamed({element.lower(): element for element in PUBLISHED})
+            .observe(written, F.count("*").alias("records"), F.count("source").alias("live_rows"))
+            .write.mode("overwrite")
+            .options(**_DIALECT, timestampNTZFormat=_DATE_FORMAT)
+            .csv(folder)
+        )
+    return Published(path, **written.get, folder=folder)
 
 
 def read_daily_csv(

@@ -4,7 +4,9 @@ import json
 
 import pytest
 
+from stationlake import cli
 from stationlake.cli import main
+from stationlake.sources.daily_csv import read_daily_csv
 from tests.builders import HOME, archive_line, body, land, location, observation, payload, tuples
 
 
@@ -41,6 +43,20 @@ def test_both_stages_in_one_command_without_live_readings(run):
     assert report["records"] == 2
 
 
+def test_one_command_polls_scores_and_publishes(spark, run, tmp_path, monkeypatch):
+    land(tmp_path, "locations", [location(HOME, 42.0, -71.0)])
+    run("ingest --archive @a.dly --table @long")
+    for temperature, flag in ((9.0, "Above"), (-9.0, "Below")):
+        # The service and its answer are made up.
+        answer = body("2024-01-01T17:00", temperature)
+        monkeypatch.setattr(cli, "HttpTransport", lambda _: lambda place, attempt: answer)
+        polling = "--locations @locations.parquet --endpoint none --payloads @landed"
+        report = run(f"daily --lake @long {polling} --output @csv")
+        assert (report["rows_loaded"], report["records"], report["live_rows"]) == (31, 3, 1)
+        live = read_daily_csv(spark, str(tmp_path / "csv")).where("source = 'api'")
+        assert tuples(live, "value_c", "daily_flag") == [(temperature, flag)]
+
+
 def test_a_scheduled_run(run):
     inputs = "--observations @observations.parquet --payloads @live_payloads.parquet"
     assert run(f"republish {inputs} --output @table --run-at 2024-01-02")["records"] == 2

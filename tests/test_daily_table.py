@@ -1,6 +1,7 @@
 """Flags, live rows, the published table and the dashboard, on a history worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
@@ -52,8 +53,8 @@ def combine(table):
     return run
 
 
-def csv_parts(folder) -> list[list[str]]:
-    return [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
+def csv_parts(published) -> list[list[str]]:
+    return [part.read_text().splitlines() for part in sorted(Path(published.folder).glob("*.csv"))]
 
 
 def test_all_readings_of_a_date_share_its_flags(table):
@@ -115,10 +116,13 @@ def test_only_whole_valid_answers_are_usable(table):
     time = "2024-01-16T03:00"
     good = body(time, 9.0)
     usable = [good, f" \n{good}\n", f'{{"a": 1, "a": 2, {good[1:]}', body(time, 9, windspeed="4")]
+    usable += [f'{{"seal": {{"a": [1]}}, {good[1:]}']
     unusable = [None, "", "{}", good[:-1], good + "}", good + good, f'{good[:-1]}, "a": tru}}']
     unusable += [body(time, value) for value in ("9", "NaN", float("nan"), None)]
     unusable += [good.replace("9.0", "1e999"), f'{{"a": 01, {good[1:]}', f'{good}, "a": 1']
     unusable += [body(text, 9) for text in ("2024-01-16 03:00", "0000-01-01T00:00", f"{time}:60")]
+    closers = ['],"x":[1', '],"complete":true} trailing junk', "]} junk", ',{"seal":""}]}']
+    unusable += [good + closer for closer in (*closers, f'],"parts":[{{}},{good}', f",{good}")]
     rows = [payload(number, text) for number, text in enumerate(usable + unusable)]
     prepared = live.prepare_live(table("live_payloads", rows))
     assert tuples(prepared, "request_id", "value_c", "windspeed") == [
@@ -127,27 +131,29 @@ def test_only_whole_valid_answers_are_usable(table):
 
 
 def test_only_exact_iana_names_are_used_as_zones(table):
-    zones = ["Asia/Kathmandu", "UTC", "asia/tokyo", "+05:00", "PST", "Factory", "", None]
+    zones = ["Asia/Kathmandu", "UTC", "ROC", "asia/tokyo", "+05:00", "PST", "Factory", "", None]
     places = table("locations", [location(f"S{n}", 0, 0, zone) for n, zone in enumerate(zones)])
-    payloads = [payload(n, body("2024-06-01T12:00", 1), station=f"S{n}") for n in range(9)]
+    payloads = [payload(n, body("2024-06-01T12:00", 1), station=f"S{n}") for n in range(10)]
     localised = live.localise(live.usable_requests(table("live_payloads", payloads)), places)
     clocks = [f"{moment:%H:%M}" for _, moment in tuples(localised, "station", "date")]
-    assert clocks == ["17:45", "12:00", *["08:00"] * 7]
+    assert clocks == ["17:45", "12:00", "20:00", *["08:00"] * 7]
 
 
 def test_the_published_text(table, tmp_path):
     inputs = table("observations", HISTORY), table("live_payloads", [EVENING])
     published = publish_history(*inputs, str(tmp_path), FlowOptions(keys=(), ordered=True))
     assert (published.records, published.live_rows) == (7, 1)
-    assert {part[0] for part in csv_parts(tmp_path)} == {HEADER}
-    assert [line for part in csv_parts(tmp_path) for line in part[1:]] == PUBLISHED_ROWS
+    assert {part[0] for part in csv_parts(published)} == {HEADER}
+    assert [line for part in csv_parts(published) for line in part[1:]] == PUBLISHED_ROWS
 
 
 def test_publishing_nothing_replaces_the_table_and_keeps_every_column(table, tmp_path):
     no_payloads = table("live_payloads", [])
     publish_history(table("observations", HISTORY), no_payloads, str(tmp_path))
-    assert publish_history(table("observations", []), no_payloads, str(tmp_path)).records == 0
-    assert csv_parts(tmp_path) == [[f"station,{HEADER}"]]
+    published = publish_history(table("observations", []), no_payloads, str(tmp_path))
+    assert published.records == 0
+    assert read_daily_csv(no_payloads.sparkSession, str(tmp_path)).isEmpty()
+    assert csv_parts(published) == [[f"station,{HEADER}"]]
 
 
 def test_csv_columns_are_found_by_header(spark, tmp_path):

@@ -162,3 +162,13 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_publish_that_fails_midway_leaves_the_earlier_table(spark, table, tmp_path):
+    row = {"file_path": "a.parquet", "row_no": 1, "year": "2024", "month": "1", "day": "1"}
+    payloads = table("live_payloads", [payload(1, body("2024-01-01T12:00", 7))])
+    daily_flow.publish_lake(table("lake_rows", [row | {"tmax": 1.0}]), payloads, str(tmp_path))
+    failing = payloads.repartition(1).withColumn("body", F.raise_error("stop").cast("string"))
+    with pytest.raises(Exception, match="stop"):
+        daily_flow.publish_lake(table("lake_rows", [row | {"tmax": 2.0}]), failing, str(tmp_path))
+    assert tuples(read_daily_csv(spark, str(tmp_path)), "tmax") == [(1.0,), (7.0,)]
