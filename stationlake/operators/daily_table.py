@@ -13,6 +13,7 @@ from stationlake.operators.flagging import flag_days
 from stationlake.operators.frames import look_up
 from stationlake.operators.live import LIVE_SOURCE, score
 from stationlake.schemas import BY_STATION, DAILY_VALUES
+from stationlake.sources.workspace import materialize
 
 BY_AREA = ("area_lat", "area_lon")
 
@@ -58,16 +59,16 @@ def combine_pooled(
 ) -> DataFrame:
     """The daily table with each station replaced by the ``keys`` that ``series`` gives it.
 
-    Unlisted stations form one series with null keys, and with no ``keys`` all stations do.
-    Stations are summarised before they are looked up, so no raw reading is joined.
+    Unlisted stations form one series with null keys, and with no ``keys`` all stations do. Stations
+    are summarised before they are looked up, so no raw reading is joined, and the baselines come
+    from the pooled days, so history is read once.
     """
 
     def relabel(rows: DataFrame) -> DataFrame:
         return look_up(rows, series, ["station"])
 
-    days = pool_days(relabel(summarise_days(observations)), keys)
-    totals = add_up_totals(relabel(baseline_totals(observations)), keys)
-    return assemble(days, totals, relabel(live), keys, threshold)
+    days = materialize(pool_days(relabel(summarise_days(observations)), keys), "pooled-days")
+    return assemble(days, add_up_totals(days, keys), relabel(live), keys, threshold)
 
 
 def station_contents(table: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stationlake.operators import dashboard
 from stationlake.sources.daily_csv import read_daily_csv
 from stationlake.sources.tables import write_table
+from stationlake.sources.workspace import materialize
 
 
 def refresh_dashboard(
@@ -17,9 +18,12 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Write the datasets for a period into folders of ``output_path``, and return them by name.
 
-    The period's rows are written first, so that its charts do not parse the CSV again.
+    The CSV is parsed once. Of history in other years only the year is kept, which takes no space.
     """
-    table = read_daily_csv(spark, published_path)
+    parsed = read_daily_csv(spark, published_path)
+    needed = (F.col("year") == year) | F.col("source").isNotNull()
+    thinned = {name: F.when(needed, F.col(name)) for name in parsed.columns if name != "year"}
+    table = materialize(parsed.withColumns(thinned), "dashboard-rows")
     period = write_table(dashboard.in_period(table, year, month), f"{output_path}/period")
     conditions = table.select("station", "date", "value_c", "daily_flag", "source")
     datasets = {

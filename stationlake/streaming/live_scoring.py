@@ -71,20 +71,18 @@ class LiveScoring(ScoringJob):
         if not self.readings.exists():
             self.readings.replace_folders(rows)
             return
+        request, key = F.struct(*live.REQUEST_ORDER), list(live.READING_KEY)
         with cached(rows):
-            if self._precedes_stored_request(rows):
-                self.readings.merge(rows, lambda stored, new: _first(stored.unionByName(new)))
-            else:
-                self.readings.insert_missing(rows, live.READING_KEY)
+            held = self.readings.read_beside(rows).select(*key, request.alias("held"))
+            with cached(rows.join(held, key, "left")) as probed:
+                if probed.where(request < F.col("held")).isEmpty():
+                    self.readings.append(probed.where(F.isnull("held")))
+                else:
+                    self.readings.merge(rows, lambda stored, new: _first(stored.unionByName(new)))
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*SCORED_READINGS.names)
 
-    def _precedes_stored_request(self, rows: DataFrame) -> bool:
-        request = F.struct(*live.REQUEST_ORDER)
-        held = self.readings.read_beside(rows).select(*live.READING_KEY, request.alias("held"))
-        return not rows.join(held, list(live.READING_KEY)).where(request < F.col("held")).isEmpty()
-
 
 class LatestReading(ScoringJob):
     """Keeps one row per station: its newest reading, as last corrected.

@@ -14,6 +14,7 @@ from stationlake.operators.revisions import replace_months
 from stationlake.plans.history_store import observation_store
 from stationlake.queries import catalogue
 from stationlake.sources.tables import read_table
+from stationlake.sources.weather_service import with_recordings
 from stationlake.sources.workspace import materialize
 from tests.settings import session_settings
 
@@ -39,10 +40,12 @@ BUDGETS = {
     "suspect_temperatures": (1, 2),
     "deduplicate_observations": (1, 2),
     "top_anomalies": (1, 3),
-    "normalize_layouts": (0, 3),
+    "observations_as_of": (1, 1),
+    "normalize_layouts": (0, 2),
     "flag_history": (2, 4),
     "score_live": (1, 4),
     "combine_daily": (2, 6),
+    "combine_daily_by_area": (0, 7),
 }
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -94,6 +97,29 @@ def test_a_chart_period_is_cut_at_the_scan(spark, small_dir):
     assert "EqualTo(year,2024)" in plan_of(catalogue()["temperature_series"](spark, small_dir))
 
 
+def test_the_past_is_cut_at_the_scan(spark, small_dir):
+    plan = plan_of(catalogue()["observations_as_of"](spark, small_dir))
+    assert re.search(r"DataFilters: \[[^\]]*\(loaded_at#\d+ < ", plan)
+
+
+def test_lake_rows_are_dated_without_a_shuffle(spark, small_dir):
+    assert "Exchange hashpartitioning" not in plan_of(
+        catalogue()["load_lake_files"](spark, small_dir)
+    )
+
+
+def test_recordings_are_thinned_before_their_only_shuffle(spark, small_dir):
+    tables = (read_table(spark, small_dir, name) for name in ("locations", "live_payloads"))
+    plan = plan_of(with_recordings(*tables, tries=4))
+    assert re.search(r"dense_rank\([^)]*\), 4, Partial", plan)
+    assert not re.search(r"Exchange hashpartitioning\([^)]*body", plan)
+
+
+def test_polling_is_spread_over_the_cluster_by_default(spark, medium_dir):
+    landed = catalogue()["fetch_current_conditions"](spark, medium_dir)
+    assert len(landed.inputFiles()) == spark.sparkContext.defaultParallelism
+
+
 def test_the_ranking_is_thinned_before_its_shuffle(spark, small_dir):
     assert "row_number(), 10, Partial" in plan_of(catalogue()["top_anomalies"](spark, small_dir))
 
