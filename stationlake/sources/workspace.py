@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,10 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+    return _process_folder()
+
+
+@cache
+def _process_folder() -> str:
     own_folder = tempfile.mkdtemp(prefix="stationlake-")
     atexit.register(shutil.rmtree, own_folder, ignore_errors=True)
-    context.setCheckpointDir(own_folder)
-    return context.getCheckpointDir()
+    return f"file:{own_folder}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
