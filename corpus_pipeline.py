@@ -43,7 +43,7 @@ def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document: its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document: its token ids, their checksum and its place."""
     tokenizer = tokenizer_file(PACKING_TOKENIZER)
     pieces = tokenize_in_pieces(docs, tokenizer, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS)
     pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
