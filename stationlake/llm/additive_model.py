@@ -18,8 +18,8 @@ import numpy as np
 class Boosting:
     """How the tables are learnt.
 
-    Boosting ends once a cycle lowers the mean log loss by less than ``tolerance``. ``ridge`` shrinks
-    leaves that hold little evidence.
+    Boosting ends once a cycle lowers the mean log loss by less than ``tolerance``. ``ridge``
+    shrinks leaves that hold little evidence.
     """
 
     tolerance: float = 1e-4

@@ -85,10 +85,11 @@ def format_conversations(
     """Format rows of ``conv_id``, ``turn``, ``role`` and ``text``; other columns are left out.
 
     There is one row for every ``turns_per_part`` turn numbers of a conversation, so all but very
-    long ones are a single row. It has ``conv_id``, ``part`` (from 0), ``n_parts``, ``segments`` (each
-    a ``text`` and its ``loss`` flag) and their concatenation ``text``. Two more columns describe the
-    whole conversation: ``n_valid_turns`` before the first one out of order, and ``valid``, which
-    also needs an accepting end. Invalid conversations are formatted in full all the same.
+    long ones are a single row. It has ``conv_id``, ``part`` (from 0), ``n_parts``, ``segments``
+    (each a ``text`` and its ``loss`` flag) and their concatenation ``text``. Two more columns
+    describe the whole conversation: ``n_valid_turns`` before the first one out of order, and
+    ``valid``, which also needs an accepting end. Invalid conversations are formatted in full all
+    the same.
 
     Turns are ordered by number, null last, then by role and text. A null role or text is empty,
     repeated rows are repeated turns, and rows without ``conv_id`` form one conversation.

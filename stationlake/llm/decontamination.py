@@ -26,7 +26,9 @@ from stationlake.llm.hamming import HammingIndex, window_fingerprints
 from stationlake.sources.workspace import materialize
 
 _MATCHES = pa.list_(
-    pa.struct({"item_id": "int64", "similarity": "double", "n_words": "int32", "first_word": "int64"})
+    pa.struct(
+        {"item_id": "int64", "similarity": "double", "n_words": "int32", "first_word": "int64"}
+    )
 )
 _TEXT_BLOCK_BYTES = 2 << 20
 _WINDOWS_AT_ONCE = 16_384
@@ -108,7 +110,9 @@ def benchmark_passages(benchmark: DataFrame, matching: Matching = Matching()) ->
         return _normalise(texts.cast(pa.string()))
 
     whole_then_lines = F.array_prepend(lines_of("text"), or_empty("text"))
-    texts = benchmark.select("item_id", F.posexplode(whole_then_lines).alias("line", "said"), "text")
+    texts = benchmark.select(
+        "item_id", F.posexplode(whole_then_lines).alias("line", "said"), "text"
+    )
     plain = F.arrow_udf(normalised, "string")
     texts = texts.select(
         "item_id",

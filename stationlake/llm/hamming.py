@@ -63,7 +63,7 @@ class HammingIndex:
         self._prints, self._radius = prints, radius
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[int, int]]:
-        """The query's and the indexed fingerprint's position for each close pair, up to four times."""
+        """The positions of query and indexed fingerprint for each close pair, up to four times."""
         blocks = queries.view(np.uint16)
         flags = self._occupied.take(blocks, mode="wrap").view(np.uint32) & _OWN_BLOCK
         hits = np.flatnonzero(flags.view(np.uint8) != 0)

@@ -123,12 +123,13 @@ class _LineReader(HTMLParser):
             names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}"
             furniture |= role in _FURNITURE_ROLES or bool(_FURNITURE_NAME.search(names))
         is_block = tag in _BLOCK_TAGS
+        unseen = tag in _UNSEEN_TAGS or "hidden" in attrs or (furniture and not is_block)
         return _Place(
             tag,
             tag if is_block else around.block,
             around.article or tag in ("article", "main") or role == "main",
             around.furniture or furniture,
-            around.unseen or tag in _UNSEEN_TAGS or "hidden" in attrs or (furniture and not is_block),
+            around.unseen or unseen,
         )
 
     def end_line(self) -> None:

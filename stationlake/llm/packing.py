@@ -82,7 +82,8 @@ def plan_runs(histogram: Mapping[int, int], capacity: int) -> list[Run]:
     """Pack a histogram of lengths.
 
     No three pieces above a third of the capacity fit together, so each is matched, longest first,
-    with the longest other one that fits beside it. The rest go, longest first, into the tightest gap.
+    with the longest other one that fits beside it. The rest go, longest first, into the tightest
+    gap.
 
     Sequences with equal contents are handled as one group. A length adds at most three groups, and
     a group has under ``sqrt(2 * capacity)`` distinct lengths, which bounds the number of runs.

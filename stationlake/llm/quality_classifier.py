@@ -60,11 +60,12 @@ def fit_quality_model(
     averaged, and repeated rows count once. Without any label, the model scores everything a half.
     """
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
+    lot = F.xxhash64("doc_id", "features") / 2.0**64 + 0.5
     examples = (
         measured.select("doc_id", "features")
         .distinct()
         .join(known.agg(F.avg("quality").alias("label")), "doc_id")
-        .select((F.xxhash64("doc_id", "features") / 2.0**64 + 0.5).alias("lot"), "features", "label")
+        .select(lot.alias("lot"), "features", "label")
     )
     examples = materialize(examples, "quality-examples")
     # Thinning first keeps the rows that the tasks hand in near the bound, however many tasks run.

@@ -26,7 +26,7 @@ _NOTICE = (
 
 
 def bad_punctuation(line: Column) -> Column:
-    """The second half ends no sentence, or runs such as ``!!`` and ``###`` are over a tenth of it."""
+    """The second half ends no sentence, or runs like ``!!`` and ``###`` are over a tenth of it."""
     size = F.length(line)
     unfinished = ~F.right(line, F.ceil(size / 2).cast("int")).rlike(_SENTENCE_MARK)
     in_runs = F.length(F.array_join(F.regexp_extract_all(line, F.lit(_MARK_RUN), 0), ""))
@@ -59,10 +59,10 @@ def apply_quality_rules(
     A line with a word is removed by the first rule that it fails; ``removed_lines`` counts them by
     rule, and ``lost_share`` is the share of the text's characters that went with them.
 
-    The whole text is measured too: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` (lines
-    with a word that repeat an earlier line) and ``n_repeat_words``. It has ``base_failed`` with
-    under ``min_words`` words or over ``max_repeat_percent`` of them in repeated three-word windows.
-    A document is kept unless it failed that or lost more than ``max_lost_share``.
+    The whole text is measured too: ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``
+    (lines with a word that repeat an earlier line) and ``n_repeat_words``. It has ``base_failed``
+    with under ``min_words`` words or over ``max_repeat_percent`` of them in repeated three-word
+    windows. A document is kept unless it failed that or lost more than ``max_lost_share``.
 
     A null text is empty: it counts zero everywhere and is rejected for its length. Each row is
     judged alone, without a shuffle, so ids and repeated rows make no difference.

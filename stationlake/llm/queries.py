@@ -141,7 +141,7 @@ FROM texts LEFT JOIN covered USING (doc_id)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds a benchmark passage, with the number of items and the best match."""
+    """Whether each document holds a benchmark passage, of which items, and how closely."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
     return flag_contamination(_documents(spark, data_dir), benchmark).select(
         "doc_id",

@@ -123,7 +123,8 @@ def _matches(text: Column, kind: PartKind, number: int) -> Column:
     """For each match of a kind: its size, the size of the gap before it and whether it passes."""
 
     def describe(match: Column, ordinal: Column, gaps: Column) -> Column:
-        value = F.regexp_extract(match, kind.pattern, kind.value_group) if kind.value_group else match
+        group = kind.value_group
+        value = F.regexp_extract(match, kind.pattern, group) if group else match
         return F.struct(
             F.lit(number).alias("number"),
             ordinal.alias("ordinal"),

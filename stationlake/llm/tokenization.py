@@ -31,7 +31,8 @@ def tokenize_in_pieces(
 
     A document is its text's ids under a ``tokenizers`` file, and then ``end_id``. Only one longer
     than ``max_tokens`` is cut, into full pieces after a first that takes the remainder. ``ids``
-    holds little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before them.
+    holds little-endian unsigned 32-bit numbers, and ``start`` counts the document's ids before
+    them.
 
     A null or empty text is the end id alone. Every row is a document, whatever its id.
     """

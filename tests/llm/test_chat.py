@@ -40,7 +40,9 @@ def read_back(formatted):
 
 
 def test_segments_follow_the_template(spark):
-    rows = [(1, 2, "assistant", "a</s>\\"), (1, 0, "system", "Be brief."), (1, 1, "user", "[INST]?")]
+    rows = [
+        (1, 2, "assistant", "a</s>\\"), (1, 0, "system", "Be brief."), (1, 1, "user", "[INST]?")
+    ]
     row = format_conversations(turns_of(spark, rows)).first()
     assert row.text == r"<s>[SYS]Be brief.[/SYS][INST][\INST]?[/INST][REPLY]a<\/s>\\</s>"
     assert [segment.text for segment in row.segments if segment.loss] == ["a<\\/s>\\\\"]

@@ -16,7 +16,9 @@ def items_of(spark, rows):
 
 
 def matched_items(spark, texts, items, matching=Matching()):
-    flagged = flag_contamination(documents(spark, enumerate(texts)), items_of(spark, items), matching)
+    flagged = flag_contamination(
+        documents(spark, enumerate(texts)), items_of(spark, items), matching
+    )
     return [found for _, found in rows_of(flagged, "doc_id", "matches.item_id")]
 
 

@@ -31,7 +31,9 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     def longest(i, j):
         if i == len(own) or j == len(other):
             return 0
-        return max(longest(i + 1, j), longest(i, j + 1), (own[i] == other[j]) + longest(i + 1, j + 1))
+        return max(
+            longest(i + 1, j), longest(i, j + 1), (own[i] == other[j]) + longest(i + 1, j + 1)
+        )
 
     positions, rest = common_subsequence(own, other), iter(other)
     assert positions == sorted(set(positions))
@@ -61,7 +63,7 @@ def test_differencing_alone_removes_each_sections_template(spark):
     rows, expected = [], []
     for number in range(120):
         host, section = ("big", "big", "small")[number % 3], ("news", "shop")[number % 2]
-        article = [prose(20, number), "Home", prose(30, -number - 1) + " End."][: 1 + 2 * (number == 7)]
+        article = [prose(20, number)] + ["Home", prose(30, 500)] * (number == 7)
         page = unmarked("Home", f"{section} menu", *article, f"About {host}")
         rows.append((number, f"https://{host}.example.com/{section}/{number}", page))
         expected.append((number, "\n".join(article), 3))
@@ -87,7 +89,8 @@ def test_copies_are_not_taken_for_a_template(spark):
 
 def test_markup_overrules_differencing_only_where_it_is_explicit(spark):
     def page(n):
-        return f"<div class='ad'>Buy {n}</div><article><p>Said {n}<p>Same.<div>Print</div></article>"
+        advert = f"<div class='ad'>Buy {n}</div>"
+        return f"{advert}<article><p>Said {n}<p>Same.<div>Print</div></article>"
 
     pages = pages_of(spark, [(n, f"http://a.example.com/{n}", page(n)) for n in (1, 2)])
     assert rows_of(extract_main_text(pages), "text")[0] == ("Said 1\nSame.",)
@@ -119,7 +122,9 @@ def test_the_query_returns_each_pages_article_element(spark, medium_dir):
     expected = []
     for page_id, url, page in rows_of(read_corpus_table(spark, medium_dir, "pages")):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>.*</article>", page)[0])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        text = "\n".join(
+            " ".join(html.unescape(block).split()) for block in blocks if block.strip()
+        )
         expected.append((page_id, url, text, len(text)))
     found = queries.html_main_text(spark, medium_dir)
     assert rows_of(found, "page_id", "url", "text", "n_chars") == expected

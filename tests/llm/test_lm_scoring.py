@@ -98,7 +98,9 @@ def test_learning_makes_held_out_documents_likelier(spark, small_dir):
         return scores.where("held_out").agg(F.sum("score") / F.sum("n_tokens")).first()[0]
 
     learned = queries.lattice_lm_scores(spark, small_dir)
-    vocabulary = Vocabulary.from_scores(read_piece_scores(tokenizer_file(queries.SCORING_VOCABULARY)))
+    vocabulary = Vocabulary.from_scores(
+        read_piece_scores(tokenizer_file(queries.SCORING_VOCABULARY))
+    )
     held_out = read_corpus_table(spark, small_dir, "documents").join(learned, "doc_id")
     unlearned = score_documents(held_out.where("held_out"), vocabulary, F.lit(False), em_steps=0)
     assert per_token(unlearned) + 1 < per_token(learned) < 0

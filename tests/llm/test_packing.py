@@ -77,7 +77,9 @@ def test_encoding_equals_the_tokenizer(name):
     bits = [*"    \n\n\t'sab1.é😀  　\x85\x1c\x00", "'ll", "<|endoftext|>", "the", "日本"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 14))) for _ in range(8_000)]
     blocks = Encoder(Path(tokenizer_file(name)).read_text("utf-8")).encode(pa.array(texts))
-    expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(texts, add_special_tokens=False)
+    expected = Tokenizer.from_file(tokenizer_file(name)).encode_batch(
+        texts, add_special_tokens=False
+    )
     assert pa.chunked_array(blocks).to_pylist() == [each.ids for each in expected]
 
 
@@ -108,7 +110,9 @@ def test_odd_rows_survive_the_round_trip_through_sequences(spark):
     assert sequences_of(placed) == plain_packing([piece[3] for piece in expected], 100)
     unpacked = [
         (doc_id, own.tobytes())
-        for ids, doc_ids, lengths in rows_of(assemble_sequences(placed), "ids", "doc_ids", "lengths")
+        for ids, doc_ids, lengths in rows_of(
+            assemble_sequences(placed), "ids", "doc_ids", "lengths"
+        )
         for doc_id, own in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), np.cumsum(lengths)))
     ]
     assert in_order(unpacked) == in_order((piece[0], piece[4]) for piece in expected)
@@ -121,5 +125,7 @@ def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
 
 
 def test_an_empty_table_gives_no_sequences(spark):
-    pieces = tokenize_in_pieces(documents(spark, []), tokenizer_file(queries.PACKING_TOKENIZER), 2, 8)
+    pieces = tokenize_in_pieces(
+        documents(spark, []), tokenizer_file(queries.PACKING_TOKENIZER), 2, 8
+    )
     assert pack(pieces, 8).count() == 0

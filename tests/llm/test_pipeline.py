@@ -22,14 +22,18 @@ def write_corpus(spark, folder, rows):
 def test_every_stage_takes_effect_and_spares_clean_documents(spark, tmp_path):
     clean = {number: prose(70, number) for number in range(10)}
     rows = [(number, f"{text}\nA line on every page.\nA | B | C") for number, text in clean.items()]
-    rows += [(20, clean[3].replace(" ", "  ")), (21, f"{prose(60, 21)} {ITEM}"), (22, "BUY!! " * 80)]
+    rows += [
+        (20, clean[3].replace(" ", "  ")), (21, f"{prose(60, 21)} {ITEM}"), (22, "BUY!! " * 80)
+    ]
     rows += [rows[0], *ODD_DOCUMENTS[:9]]
     docs = with_clashing_columns(write_corpus(spark, tmp_path, rows), "kept", "n_lines", "c3")
     columns, ids = docs.columns, {}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         docs = write_table(stage(spark, docs, str(tmp_path)), f"{tmp_path}/{name}")
         assert docs.columns == columns
-        assert docs.where((F.length("text") != F.col("n_chars")) | (F.col("kept") != "mine")).isEmpty()
+        assert docs.where(
+            (F.length("text") != F.col("n_chars")) | (F.col("kept") != "mine")
+        ).isEmpty()
         ids[name] = [doc_id for (doc_id,) in rows_of(docs, "doc_id")]
     assert ids == {
         "quality_rules": [0, *clean, 20, 21],

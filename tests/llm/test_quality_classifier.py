@@ -41,10 +41,14 @@ def test_only_a_pair_table_learns_an_interaction():
 def test_held_out_labels_are_predicted_and_never_read(spark, medium_dir, tmp_path):
     scores = queries.quality_classifier(spark, medium_dir)
     labelled = scores.join(read_corpus_table(spark, medium_dir, "labels"), "doc_id")
-    hits = labelled.where("held_out").groupBy("quality").agg(F.expr("avg(int(predicted = quality))"))
+    hits = labelled.where("held_out").groupBy("quality").agg(
+        F.expr("avg(int(predicted = quality))")
+    )
     assert min(dict(rows_of(hits)).values()) > 0.9
 
-    flipped = labelled.selectExpr("doc_id", "if(held_out, 1 - quality, quality) AS quality", "toxic")
+    flipped = labelled.selectExpr(
+        "doc_id", "if(held_out, 1 - quality, quality) AS quality", "toxic"
+    )
     flipped.write.parquet(f"{tmp_path}/labels.parquet")
     read_corpus_table(spark, medium_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     assert rows_of(queries.quality_classifier(spark, str(tmp_path))) == rows_of(scores)
@@ -56,7 +60,9 @@ def test_odd_rows_and_labels(spark, monkeypatch):
     labels = [(n, 1 - n % 2) for n in range(100)] + [(0, 1), (1, 1), (2, None), (None, 0), (4, 7)]
     docs = with_clashing_columns(documents(spark, rows + ODD_DOCUMENTS), "features", "quality")
     measured, fit, sizes = with_features(docs), additive_model.fit, []
-    monkeypatch.setattr(additive_model, "fit", lambda x, *rest: sizes.append(len(x)) or fit(x, *rest))
+    monkeypatch.setattr(
+        additive_model, "fit", lambda x, *rest: sizes.append(len(x)) or fit(x, *rest)
+    )
     model = fit_quality_model(measured, labels_of(spark, labels), max_training_rows=30)
     scores = rows_of(measured.select("doc_id", quality_score("features", model)))
     assert sizes == [30]

@@ -20,7 +20,8 @@ def plain_measures(text):
     repeats = {at + step for at, w in enumerate(windows) if seen[w] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     failed = len(words) < 50 or 2 * len(repeats) > len(words)
-    return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeats), failed
+    dup_lines = len(lines) - len(set(lines))
+    return len(words), len("".join(words)), symbols, dup_lines, len(repeats), failed
 
 
 def test_the_measures_equal_their_sql(spark, medium_dir):
@@ -29,7 +30,9 @@ def test_the_measures_equal_their_sql(spark, medium_dir):
 
 
 def test_odd_rows_are_measured_like_any_other(spark):
-    texts = ["a b", "c a b", "c a b c", "a a a a", "a\n\n \n \na\na \n#<", prose(49, 1), prose(50, 1)]
+    texts = [
+        "a b", "c a b", "c a b c", "a a a a", "a\n\n \n \na\na \n#<", prose(49, 1), prose(50, 1)
+    ]
     texts += [" ".join(samples.words(own, 2) + ["x"] * 30) for own in (29, 30)]
     rows = [*enumerate(texts), *ODD_DOCUMENTS]
     docs = samples.with_clashing_columns(documents(spark, rows).coalesce(1), "kept", "N_WORDS")

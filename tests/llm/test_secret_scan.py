@@ -53,7 +53,9 @@ def linked_spans(text, reach):
 
 def test_the_query_reports_the_strong_spans(spark, medium_dir):
     expected = []
-    for doc_id, text in rows_of(read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"):
+    for doc_id, text in rows_of(
+        read_corpus_table(spark, medium_dir, "documents"), "doc_id", "text"
+    ):
         spans = strong_spans(text)
         listed = ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         counts = (sum(span[0] == kind for span in spans) for kind, _, _ in STRONG)
@@ -84,15 +86,21 @@ def test_weak_parts_need_a_complement_in_reach_and_in_the_paragraph(spark):
 def test_mixtures_equal_brute_force(spark, reach):
     chance = random.Random(reach)
     bits = [ACCESS, ACCESS[:17], OPAQUE, "0a1b2c3d", "API_KEY", "ſecret", "token", "=", "':  \""]
-    bits += [" ", " ", "\n", "\n\n", "😀é", "login:x", "ssh://example.org", "192.0.2.1", "token=abcd"]
+    bits += [
+        " ", " ", "\n", "\n\n", "😀é", "login:x", "ssh://example.org", "192.0.2.1", "token=abcd"
+    ]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(400)]
-    for text, spans in rows_of(find_secrets(documents(spark, enumerate(texts)), reach=reach), "text", "spans"):
+    for text, spans in rows_of(
+        find_secrets(documents(spark, enumerate(texts)), reach=reach), "text", "spans"
+    ):
         assert list(map(tuple, spans)) == list(linked_spans(text, reach))
         assert [(s.kind, s.start, s.end) for s in spans if not s.weak] == strong_spans(text)
 
 
 def test_odd_rows_each_get_their_own_spans(spark):
-    rows = [(1, ACCESS), (1, ACCESS), (1, "clean"), (None, ACCESS), (2, "user=a token=abcd " * 5_000)]
+    rows = [
+        (1, ACCESS), (1, ACCESS), (1, "clean"), (None, ACCESS), (2, "user=a token=abcd " * 5_000)
+    ]
     docs = with_clashing_columns(documents(spark, rows + ODD_DOCUMENTS), "spans", "start")
     found = find_secrets(docs).selectExpr("doc_id", "size(spans)", "key")
     counts = [(1, 1), (1, 1), (1, 0), (None, 1), (2, 10_000), *((i, 0) for i, _ in ODD_DOCUMENTS)]

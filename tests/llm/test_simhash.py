@@ -53,10 +53,14 @@ def test_the_query_equals_brute_force(spark, small_dir):
 
 def test_edited_copies_and_odd_rows(spark):
     original = samples.words(600, 1)
-    edits = [(at, " ".join([*original[: 15 * at], "edit", *original[15 * at :]])) for at in range(30)]
+    edits = [
+        (at, " ".join([*original[: 15 * at], "edit", *original[15 * at :]])) for at in range(30)
+    ]
     rows = [*edits, *ODD_DOCUMENTS, (50, "NO ID\tAT ALL"), (51, "one"), (52, "one two")]
     found = rows_of(near_duplicate_groups(samples.with_clashing_columns(documents(spark, rows))))
-    assert in_order((i, bits % 2**64, first) for i, bits, first in found) == list(plain_groups(rows))
+    assert in_order(
+        (i, bits % 2**64, first) for i, bits, first in found
+    ) == list(plain_groups(rows))
     assert {(900, 0, 900), (901, 0, 900), (902, 0, 900)} <= set(found)
     assert len({bits for _, bits, first in found if first == 0}) > 5
 
@@ -70,7 +74,9 @@ def test_the_grid_join_connects_what_all_pairs_would(spark, distance, grids):
     for _ in range(12):
         bits = chance.getrandbits(64)
         for _ in range(40):
-            bits ^= sum(1 << bit for bit in chance.sample(range(64), chance.randint(1, distance + 1)))
+            bits ^= sum(
+                1 << bit for bit in chance.sample(range(64), chance.randint(1, distance + 1))
+            )
             prints.add(bits - 2**63)
     prints |= {chance.getrandbits(11) << 20 for _ in range(60)}
     table = frame(spark, zip(prints), "fingerprint bigint")
