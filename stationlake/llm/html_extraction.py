@@ -5,21 +5,13 @@ are the template. Pairing and alignment work on line hashes; the text itself mov
 """
 
 from collections.abc import Sequence
-from functools import partial
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import (
-    let,
-    or_empty,
-    spare_name,
-    with_looked_up,
-    without_positions,
-)
+from stationlake.llm.columns import or_empty, spare_name, with_looked_up, without_positions
 from stationlake.llm.html_lines import FURNITURE, PROSE, UNMARKED, page_lines
 from stationlake.operators.frames import first_per_key
 from stationlake.sources.workspace import materialize
@@ -34,9 +26,10 @@ def extract_main_text(
     """Add ``text``, ``neighbour_path`` and ``n_shared_lines`` to ``page_id``, ``url``, ``html``.
 
     A page is paired with the page before or after it in its host's path order, whichever has more
-    of its path. Their lines are aligned by longest common subsequence, and shared lines are deleted.
-    A neighbour that holds over ``copy_share`` of the page's text is likely a copy and yields to one
-    that holds less. One that holds all of it is never used, nor is a page at the same address.
+    of its path. Their lines are aligned by longest common subsequence, and shared lines are
+    deleted. A neighbour that holds over ``copy_share`` of the page's text is likely a copy and
+    yields to one that holds less. One that holds all of it is never used, nor is a page at the same
+    address.
 
     Differencing cannot know that an advert which changes from page to page is no article, or that
     a sentence which two articles share is no template. With ``trust_markup``, explicit markup
@@ -48,28 +41,22 @@ def extract_main_text(
     key = F.struct(
         F.col("page_id").alias("id"), F.xxhash64(or_empty("url"), or_empty("html")).alias("content")
     )
-    outlines = materialize(_outlines(pages, key, trust_markup), "page-outlines")
-    paired = outlines.dropDuplicates(["key"]).join(_neighbours(outlines), ["host", "path"], "left")
-
-    def differences(own: pa.Array, neighbours: pa.Array) -> pa.Array:
-        decide = partial(_difference, copy_share=copy_share)
-        found = (decide(page.as_py(), others.as_py()) for page, others in zip(own, neighbours))
-        fields = {"path": pa.string(), "n_shared": pa.int64(), "deleted": pa.list_(pa.int32())}
-        return pa.array(found, pa.struct(fields), size=len(own))
-
-    differ = F.arrow_udf(differences, "struct<path: string, n_shared: bigint, deleted: array<int>>")
-    found = differ(F.struct("path", "hashes", "sizes", "zones"), "neighbours")
     lines, deleted = spare_name(pages, "lines"), spare_name(pages, "deleted")
-    decisions = paired.select("key", found.alias("found")).select(
-        "key",
-        F.col("found.path").alias("neighbour_path"),
-        F.col("found.n_shared").alias("n_shared_lines"),
-        F.col("found.deleted").alias(deleted),
-    )
-    parsed = pages.withColumn(lines, page_lines("html")["text"])
-    text = F.array_join(without_positions(F.col(lines), F.col(deleted)), "\n")
+    parsed = pages.withColumn(lines, page_lines("html"))
+    if not trust_markup:
+        unmarked = F.transform(lines, lambda line: line.withField("zone", F.lit(UNMARKED)))
+        parsed = parsed.withColumn(lines, unmarked)
+    outlines = materialize(_outlines(parsed, key, F.col(lines)), "page-outlines")
+    decisions = _differences(outlines, copy_share).withColumnRenamed("deleted", deleted)
+
+    # Furniture goes in any case, so only its empty place travels.
+    wanted = F.transform(lines, lambda line: F.when(line["zone"] != FURNITURE, line["text"]))
+    parsed = parsed.withColumn(lines, F.array_join(wanted, "\n", ""))
     decided = with_looked_up(parsed, key, materialize(decisions, "page-differences"))
-    return decided.withColumn("text", text).drop(lines, deleted)
+    kept = F.array_remove(without_positions(F.split(lines, "\n"), F.col(deleted)), "")
+    n_shared = F.coalesce("n_shared_lines", F.lit(0))
+    added = {"text": F.array_join(kept, "\n"), "n_shared_lines": n_shared}
+    return decided.withColumns(added).drop(lines, deleted)
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -82,78 +69,87 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return [positions[at] for at in _align(np.array(own), np.array(other))]
 
 
-def _outlines(pages: DataFrame, key: Column, trust_markup: bool) -> DataFrame:
-    """Each page's address, and the hash, size and zone of each of its lines."""
-
-    def outline(lines: Column) -> Column:
-        zones = F.transform(lines, lambda line: line["zone"] if trust_markup else F.lit(UNMARKED))
-        return F.struct(
-            F.transform(lines, lambda line: F.xxhash64(line["text"])).alias("hashes"),
-            F.transform(lines, lambda line: F.length(line["text"])).alias("sizes"),
-            zones.alias("zones"),
-        )
-
+def _outlines(pages: DataFrame, key: Column, lines: Column) -> DataFrame:
+    """Each page's address, and for each line its hash, its size unless furniture, and if prose."""
     host, path = (F.regexp_extract(or_empty("url"), _URL, group) for group in (1, 2))
     path = F.rtrim(F.regexp_replace(path, _TRACKING_PARAMETER, ""), F.lit("/?&"))
-    return pages.select(
-        key.alias("key"),
-        F.lower(host).alias("host"),
-        path.alias("path"),
-        page_lines("html").alias("lines"),
-    ).select("key", "host", "path", F.inline(F.array(let(F.col("lines"), outline))))
 
+    def size(line: Column) -> Column:
+        return F.when(line["zone"] == FURNITURE, 0).otherwise(F.length(line["text"]))
 
-def _neighbours(outlines: DataFrame) -> DataFrame:
-    """For each ``host`` and ``path``, the pages just before and after it as ``neighbours``.
+    addressed = pages.select(key, F.lower(host), path, F.explode(F.array(lines)))
+    return addressed.toDF("key", "host", "path", "lines").select(
+        "key",
+        "host",
+        "path",
+        F.transform("lines", lambda line: F.xxhash64(line["text"])).alias("hashes"),
+        F.transform("lines", size).alias("sizes"),
+        F.transform("lines", lambda line: line["zone"] == PROSE).alias("prose"),
+    )
 
-    Addresses are sorted across tasks, so a large host spans many ranges. Only the first and last
-    page of each range meet, to join the ranges up.
-    """
+
+def _differences(outlines: DataFrame, copy_share: float) -> DataFrame:
+    """For each page's ``key``, the neighbour that it uses and the lines that are ``deleted``."""
     usable = outlines.where((F.col("host") != "") & (F.array_size("hashes") > 0))
-    one_each = first_per_key(usable.drop("sizes", "zones"), ["host", "path"], ["key"])
-    ranged = one_each.repartitionByRange("host", "path").select(
-        "host", F.spark_partition_id().alias("range"), F.struct("path", "hashes").alias("page")
+    address = ["host", "path"]
+    offers = (
+        first_per_key(usable.select(*address, "key", "hashes"), address, ["key"])
+        .join(_adjacent_paths(usable.select(*address).distinct()), address)
+        .selectExpr("host", "adjacent AS path", "path AS neighbour_path", "hashes AS theirs")
+    )
+
+    def align(own: pa.Array, theirs: pa.Array) -> pa.Array:
+        pairs = ((a.values.to_numpy(), b.values.to_numpy()) for a, b in zip(own, theirs))
+        found = [common_subsequence(a.tolist(), b.tolist()) for a, b in pairs]
+        return pa.array(found, pa.list_(pa.int32()))
+
+    def total(sizes: Column | str) -> Column:
+        return F.aggregate(sizes, F.lit(0), lambda so_far, size: so_far + size)
+
+    shared = F.arrow_udf(align, "array<int>")("hashes", "theirs")
+    shared_size = total(F.transform("shared", lambda line: F.col("sizes")[line]))
+    agrees = F.zip_with(F.split("path", ""), F.split("neighbour_path", ""), F.equal_null)
+    nearness = F.array_position(agrees, False)
+    choices = (
+        usable.join(offers, address)
+        .withColumn("shared", F.explode(F.array(shared)))
+        .withColumn("share", shared_size / F.greatest(total("sizes"), F.lit(1)))
+        .where(F.col("share") < 1)
+        .select(
+            "key",
+            F.struct(F.greatest("share", F.lit(copy_share)), -nearness).alias("rank"),
+            "neighbour_path",
+            F.array_size("shared").cast("bigint").alias("n_shared_lines"),
+            F.filter("shared", lambda line: ~F.col("prose")[line]).alias("deleted"),
+        )
     )
-    ranged = materialize(ranged, "pages-by-address")
+    return first_per_key(choices, ["key"], ["rank", "neighbour_path"]).drop("rank")
+
+
+def _adjacent_paths(addresses: DataFrame) -> DataFrame:
+    """Each ``host`` and ``path`` with the ``adjacent`` path before it, and with the one after it.
+
+    Addresses are sorted across tasks, so a large host spans many ranges. Only the first and last
+    path of each range meet, to join the ranges up.
+    """
+    in_order = addresses.repartitionByRange("host", "path")
+    ranged = materialize(in_order.withColumn("range", F.spark_partition_id()), "sorted-addresses")
     across = Window.partitionBy("host").orderBy("range")
     seams = ranged.groupBy("host", "range").agg(
-        F.lag(F.max("page")).over(across).alias("before"),
-        F.lead(F.min("page")).over(across).alias("after"),
+        F.lag(F.max("path")).over(across).alias("before"),
+        F.lead(F.min("path")).over(across).alias("after"),
     )
     lent = seams.select(
-        "host", "range", F.explode(F.array_compact(F.array("before", "after"))).alias("page")
+        "host", "range", F.explode(F.array_compact(F.array("before", "after"))).alias("path")
     )
-    within = Window.partitionBy("host", "range").orderBy("page.path")
-    around = F.array_compact(F.array(F.lag("page").over(within), F.lead("page").over(within)))
-    neighbours = (
+    within = Window.partitionBy("host", "range").orderBy("path")
+    return (
         ranged.withColumn("own", F.lit(True))
         .unionByName(lent.withColumn("own", F.lit(False)))
-        .withColumn("neighbours", around)
+        .withColumn("around", F.array(F.lag("path").over(within), F.lead("path").over(within)))
         .where("own")
+        .select("host", "path", F.explode(F.array_compact("around")).alias("adjacent"))
     )
-    return materialize(neighbours.select("host", "page.path", "neighbours"), "page-neighbours")
-
-
-def _difference(
-    page: dict, neighbours: list[dict] | None, copy_share: float
-) -> tuple[str | None, int, list[int]]:
-    """The chosen neighbour's path, the number of lines shared with it, and the lines to delete."""
-    zones = page["zones"]
-    sizes = [0 if zone == FURNITURE else size for size, zone in zip(page["sizes"], zones)]
-    choices = []
-    for neighbour in neighbours or ():
-        shared = common_subsequence(page["hashes"], neighbour["hashes"])
-        share = sum(sizes[line] for line in shared) / max(1, sum(sizes))
-        if share < 1:
-            nearness = len(commonprefix([page["path"], neighbour["path"]]))
-            choices.append((max(share, copy_share), -nearness, neighbour["path"], set(shared)))
-    *_, path, shared = min(choices, default=(None, ()))
-    deleted = [
-        line
-        for line, zone in enumerate(zones)
-        if (line in shared and zone != PROSE) or zone == FURNITURE
-    ]
-    return path, len(shared), deleted
 
 
 def _align(own: np.ndarray, other: np.ndarray) -> list[int]:
