@@ -23,7 +23,7 @@ from stationlake.sources.workspace import materialize
 
 END = ""
 COMMON_WORD_BYTES = 32
-_TEXT_BLOCK_BYTES = 16 << 20
+_TEXT_BLOCK_BYTES = 4 << 20
 _LATTICE_BLOCK_BYTES = 64 << 10
 _SUMS = ("n_known", "base_score", "score")
 
@@ -46,9 +46,9 @@ def score_documents(
     """Learn from the rows where ``training`` holds, and score every row.
 
     A text's tokens are its words, with A to Z lower-cased, and one end. The result has ``doc_id``,
-    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and two log10
-    probabilities: ``score`` from the lattice, and ``base_score`` from word counts with additive
-    ``smoothing``, as a yardstick.
+    ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in training), ``train_tokens`` and two
+    log10 probabilities: ``score`` from the lattice, and ``base_score`` from word counts with
+    additive ``smoothing``, as a yardstick.
 
     Piece weights start from the vocabulary's own. Each of ``em_steps`` re-estimates them from all
     training words, with the original weights counting as ``prior_pieces`` observations.
@@ -158,7 +158,9 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             learned = words.codes[training[rows][words.owners]]
             counts = np.bincount(learned, minlength=len(words.distinct))
             tokens = pa.concat_arrays([words.distinct, pa.array([END])])
-            yield pa.record_batch({"word": tokens, "count": np.append(counts, training[rows].sum())})
+            yield pa.record_batch(
+                {"word": tokens, "count": np.append(counts, training[rows].sum())}
+            )
 
 
 def _expected_pieces(
@@ -190,5 +192,7 @@ def _add_common(batches: Iterator[pa.RecordBatch], common: Broadcast) -> Iterato
                 values = table[name].to_numpy()
                 result[name] = per_text(owners, values[entry]) + values[end]
             offsets = np.append(0, np.cumsum(per_text(words.owners[rare]))).astype(np.int32)
-            result["rare"] = pa.ListArray.from_arrays(offsets, words.distinct.take(words.codes[rare]))
+            result["rare"] = pa.ListArray.from_arrays(
+                offsets, words.distinct.take(words.codes[rare])
+            )
             yield pa.record_batch(result)
