@@ -4,6 +4,7 @@ Pages with neighbouring paths are built from one template, so the lines on which
 are the template. Pairing and alignment work on line hashes; the text itself moves at most once.
 """
 
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -11,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stationlake.llm.columns import or_empty, spare_name, with_looked_up, without_positions
-from stationlake.llm.html_lines import FURNITURE, PROSE, UNMARKED, page_lines
+from stationlake.llm.columns import or_empty, spare_name, with_looked_up
+from stationlake.llm.html_lines import FURNITURE, PROSE, page_lines, read_lines
 from stationlake.operators.frames import first_per_key
 from stationlake.sources.workspace import materialize
 
@@ -41,22 +42,17 @@ def extract_main_text(
     key = F.struct(
         F.col("page_id").alias("id"), F.xxhash64(or_empty("url"), or_empty("html")).alias("content")
     )
-    lines, deleted = spare_name(pages, "lines"), spare_name(pages, "deleted")
-    parsed = pages.withColumn(lines, page_lines("html"))
-    if not trust_markup:
-        unmarked = F.transform(lines, lambda line: line.withField("zone", F.lit(UNMARKED)))
-        parsed = parsed.withColumn(lines, unmarked)
-    outlines = materialize(_outlines(parsed, key, F.col(lines)), "page-outlines")
+    packed, deleted = spare_name(pages, "lines"), spare_name(pages, "deleted")
+    outlines = materialize(_outlines(pages, key, page_lines("html", trust_markup)), "page-outlines")
     decisions = _differences(outlines, copy_share).withColumnRenamed("deleted", deleted)
-
-    # Furniture goes in any case, so only its empty place travels.
-    wanted = F.transform(lines, lambda line: F.when(line["zone"] != FURNITURE, line["text"]))
-    parsed = parsed.withColumn(lines, F.array_join(wanted, "\n", ""))
+    parsed = pages.withColumn(packed, _pack_lines(F.col("html"), trust_markup))
     decided = with_looked_up(parsed, key, materialize(decisions, "page-differences"))
-    kept = F.array_remove(without_positions(F.split(lines, "\n"), F.col(deleted)), "")
-    n_shared = F.coalesce("n_shared_lines", F.lit(0))
-    added = {"text": F.array_join(kept, "\n"), "n_shared_lines": n_shared}
-    return decided.withColumns(added).drop(lines, deleted)
+    return decided.withColumns(
+        {
+            "text": _remaining_text(F.col(packed), F.col(deleted)),
+            "n_shared_lines": F.coalesce("n_shared_lines", F.lit(0)),
+        }
+    ).drop(packed, deleted)
 
 
 def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
@@ -69,6 +65,36 @@ def common_subsequence(own: Sequence[int], other: Sequence[int]) -> list[int]:
     return [positions[at] for at in _align(np.array(own), np.array(other))]
 
 
+def _pack_lines(html: Column, trust_markup: bool) -> Column:
+    """A page's lines for the shuffle, with furniture left blank.
+
+    They are deflated, since Spark's default shuffle codec gains little on prose.
+    """
+
+    def pack(page: pa.Scalar) -> bytes:
+        lines = read_lines(page.as_py() or "", trust_markup)
+        text = "\n".join("" if zone == FURNITURE else line for line, zone in lines)
+        return zlib.compress(text.encode(), level=4)
+
+    def pack_all(pages: pa.Array) -> pa.Array:
+        return pa.array(map(pack, pages), pa.binary(), size=len(pages))
+
+    return F.arrow_udf(pack_all, "binary")(html)
+
+
+def _remaining_text(packed: Column, deleted: Column) -> Column:
+    def rest(page: pa.Scalar, positions: pa.Scalar) -> str:
+        lines = zlib.decompress(page.as_py()).decode().split("\n")
+        for position in positions.as_py() or ():
+            lines[position] = ""
+        return "\n".join(filter(None, lines))
+
+    def rest_of_all(pages: pa.Array, positions: pa.Array) -> pa.Array:
+        return pa.array(map(rest, pages, positions), pa.string(), size=len(pages))
+
+    return F.arrow_udf(rest_of_all, "string")(packed, deleted)
+
+
 def _outlines(pages: DataFrame, key: Column, lines: Column) -> DataFrame:
     """Each page's address, and for each line its hash, its size unless furniture, and if prose."""
     host, path = (F.regexp_extract(or_empty("url"), _URL, group) for group in (1, 2))

@@ -38,23 +38,24 @@ _BLANKS = re.compile(r"[\t\n\x0b\f\r]")
 _SPACES = re.compile("  +")
 
 
-def page_lines(html: Column | str) -> Column:
+def page_lines(html: Column | str, trust_markup: bool = True) -> Column:
     """The visible blocks of a page in order, as structs of ``text`` and ``zone``; null has none.
 
     Character references are decoded, white space is collapsed and empty blocks are left out. The
     zone is ``PROSE`` for paragraphs, headings and list items of an element marked as the article,
     ``FURNITURE`` for what is marked as something else or lies outside a marked article, and
-    otherwise ``UNMARKED``.
+    otherwise, or without ``trust_markup``, ``UNMARKED``.
     """
 
     def parse(pages: pa.Array) -> pa.Array:
         lines = pa.list_(pa.struct({"text": pa.string(), "zone": pa.string()}))
-        return pa.array((read_lines(page.as_py() or "") for page in pages), lines, size=len(pages))
+        read = (read_lines(page.as_py() or "", trust_markup) for page in pages)
+        return pa.array(read, lines, size=len(pages))
 
     return F.arrow_udf(parse, "array<struct<text: string, zone: string>>")(html)
 
 
-def read_lines(html: str) -> list[tuple[str, str]]:
+def read_lines(html: str, trust_markup: bool = True) -> list[tuple[str, str]]:
     """``page_lines`` for a single page."""
     reader = _LineReader()
     # Closing the parser would turn an unfinished comment or tag into text; a space flushes it too.
@@ -67,7 +68,7 @@ def read_lines(html: str) -> list[tuple[str, str]]:
             return FURNITURE
         return PROSE if place.article and place.block in _PROSE_TAGS else UNMARKED
 
-    return [(text, zone(place)) for text, place in reader.lines]
+    return [(text, zone(place) if trust_markup else UNMARKED) for text, place in reader.lines]
 
 
 class _Place(NamedTuple):
