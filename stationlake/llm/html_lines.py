@@ -36,6 +36,8 @@ _FURNITURE_NAME = re.compile(
 )
 _BLANKS = re.compile(r"[\t\n\x0b\f\r]")
 _SPACES = re.compile("  +")
+# Python refuses to read a number of thousands of digits, and no character has one.
+_ENDLESS_REFERENCE = re.compile("&#[0-9]{99,};?")
 
 
 def page_lines(html: Column | str, trust_markup: bool = True) -> Column:
@@ -59,7 +61,7 @@ def read_lines(html: str, trust_markup: bool = True) -> list[tuple[str, str]]:
     """``page_lines`` for a single page."""
     reader = _LineReader()
     # Closing the parser would turn an unfinished comment or tag into text; a space flushes it too.
-    reader.feed(html + " ")
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html) + " ")
     reader.end_line()
     has_article = any(place.article and not place.furniture for _, place in reader.lines)
 

@@ -130,7 +130,7 @@ def spanning_links(prints: DataFrame, max_distance: int = 3, grids: Grids = Grid
 def _groups(
     docs: DataFrame, shingle_words: int, max_distance: int, grids: Grids
 ) -> tuple[DataFrame, DataFrame]:
-    """Each row's key and fingerprint; each fingerprint's first ``key`` and its group's ``leader``."""
+    """Each row's key and fingerprint; each fingerprint's first ``key`` and group ``leader``."""
     prints = docs.select(
         document_key().alias("key"), fingerprint("text", shingle_words).alias("fingerprint")
     )

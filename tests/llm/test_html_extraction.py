@@ -1,6 +1,7 @@
 """Page differencing on made-up sites, and line reading on awkward markup."""
 
 import html
+import random
 import re
 from functools import cache
 
@@ -59,6 +60,15 @@ def test_lines_of_awkward_markup(page, expected):
     assert [text for text, zone in read_lines(page) if zone != FURNITURE] == expected
 
 
+def test_any_jumble_of_markup_gives_single_trimmed_lines():
+    chance = random.Random(1)
+    bits = [*"<>/&#;='\"! \n\x00x[]-?", "<p", "</p>", "<![", "<!--", "<li>", "<script>", "CDATA["]
+    bits += ["<!DOCTYPE", " class", "=ad", "&#xD800", "&#" + "9" * 5_000, "<article>", "<svg/>"]
+    for _ in range(5_000):
+        for text, _ in read_lines("".join(chance.choices(bits, k=12))):
+            assert text and text == text.strip() and b"\n" not in text.encode()
+
+
 def test_differencing_alone_removes_each_sections_template(spark):
     rows, expected = [], []
     for number in range(120):

@@ -61,9 +61,9 @@ def sequences_of(placed):
 
 
 @settings(deadline=None, max_examples=400)
-@given(st.integers(1, 30).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=80))))
-def test_the_histogram_plan_equals_the_greedy_pass(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_histogram_plan_equals_the_greedy_pass(capacity, data):
+    lengths = data.draw(st.lists(st.integers(1, capacity), max_size=80))
     bins = defaultdict(list)
     for run in plan_runs(Counter(lengths), capacity):
         for place in range(run.pieces):

@@ -16,11 +16,8 @@ from tests.llm.samples import ODD_DOCUMENTS, documents, in_order, rows_of, with_
 
 ACCESS = "AKIA" + "EXAMPLE0" * 2
 OPAQUE = "madeUp0/" * 5
-STRONG = (
-    ("assign", r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 12),
-    ("access", "AKIA[A-Z0-9]+", 18),
-    ("hex", "[0-9a-f]+", 16),
-)
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
+STRONG = (("assign", ASSIGNMENT, 12), ("access", "AKIA[A-Z0-9]+", 18), ("hex", "[0-9a-f]+", 16))
 
 
 def strong_spans(text):
