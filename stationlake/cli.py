@@ -20,6 +20,7 @@ from stationlake.session import build_session
 from stationlake.sources.archive_files import read_deliveries
 from stationlake.sources.filesystem import require_apart
 from stationlake.sources.lake_files import read_lake_files
+from stationlake.sources.partitioned import ROWS_PER_FILE
 from stationlake.sources.tables import read_as, stream_as
 from stationlake.sources.weather_service import HttpTransport, RetryPolicy
 from stationlake.sources.workspace import new_folder
@@ -230,6 +231,20 @@ def _dashboard(spark: SparkSession, args: Namespace) -> dict:
     return {"path": args.output, "datasets": list(datasets)}
 
 
+@_command(
+    "compact",
+    _required("--store", "store of observations"),
+    _setting("--max-rows", "most rows in a file", ROWS_PER_FILE),
+)
+def _compact(spark: SparkSession, args: Namespace) -> dict:
+    """Merge the small files that repeated loads leave in a store's folders."""
+    store = history_store.observation_store(spark, args.store)
+    if not store.exists():
+        raise ValueError(f"There is no store at {args.store}.")
+    store.with_stored_columns().compact(args.max_rows)
+    return {"path": store.path, "files": store.files().count()}
+
+
 @_command("upsert", _ARCHIVE, _required("--store", "store of observations"))
 def _upsert(spark: SparkSession, args: Namespace) -> dict:
     """Merge newly delivered archive months into a store of observations."""

@@ -52,9 +52,12 @@ class LiveScoring(ScoringJob):
 
     A reading that was more than a day old when it was fetched is left out. That bounds the folders
     in which a batch must look for readings that are already there. A folder is rewritten only if
-    a reading's first request arrives after a later one.
+    a reading's first request arrives after a later one, or to merge its small files, which happens
+    once in ``compact_every`` batches.
     """
 
+    compact_every = 100
+
     @property
     def readings(self) -> PartitionedTable:
         """The scored readings, in folders by the year and month of ``time_utc``."""
@@ -79,6 +82,8 @@ class LiveScoring(ScoringJob):
                     self.readings.append(probed.where(F.isnull("held")))
                 else:
                     self.readings.merge(rows, lambda stored, new: _first(stored.unionByName(new)))
+        if batch_id % self.compact_every == 0:
+            self.readings.compact()
 
     def result(self) -> DataFrame:
         return self.readings.read().select(*SCORED_READINGS.names)

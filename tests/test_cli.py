@@ -67,6 +67,7 @@ def test_store_maintenance(run, written):
     assert written("refused", "reason") == [("impossible_date",)]
     run("deduplicate --observations @store --store @readings")
     run("upsert --archive @a.dly --store @store")
+    assert run("compact --store @store --max-rows 10")["files"] == 4
     run(f"backfill --lake @store --store @readings --default-station {HOME}")
     assert written("readings", "day", "value_c") == [(1, 5.0), (2, 2.0)]
     run("merge-live --payloads @live_payloads.parquet --store @live")

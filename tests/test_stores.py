@@ -172,3 +172,24 @@ def test_a_publish_that_fails_midway_leaves_the_earlier_table(spark, table, tmp_
     with pytest.raises(Exception, match="stop"):
         daily_flow.publish_lake(table("lake_rows", [row | {"tmax": 2.0}]), failing, str(tmp_path))
     assert tuples(read_daily_csv(spark, str(tmp_path)), "tmax") == [(1.0,), (7.0,)]
+
+
+def test_compaction_spares_compact_folders_and_survives_a_stop(spark, table, tmp_path, monkeypatch):
+    store = history_store.observation_store(spark, str(tmp_path))
+    for load in range(4):
+        rows = [observation("2020-1-1", load)] * 3 + [
+            observation("2020-13-1", None) | {"year": None}
+        ]
+        store.append(table("observations", rows))
+    store.append(table("observations", [observation("2020-2-1", 1.0)] * 5))
+    store.append(table("observations", [observation("2020-3-1", 1.0)] * 6))
+    before, compact = tuples(store.read()), tuples(store.files().where("month = 2"))
+
+    with monkeypatch.context() as stopping, pytest.raises(ZeroDivisionError):
+        stopping.setattr("stationlake.sources.filesystem.remove_own", lambda *_: 1 / 0)
+        store.compact(max_rows=5)
+    store.compact(max_rows=5)
+    assert tuples(store.read()) == before
+    assert tuples(store.files().where("month = 2")) == compact
+    sizes = [(1, 2), (1, 5), (1, 5), (2, 5), (3, 1), (3, 5), (13, 4)]
+    assert tuples(store.files(), "month", "rows") == sizes
