@@ -4,7 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stationlake.operators import live
 from stationlake.operators.baselines import baseline_totals
+from stationlake.plans.polling import poll
 from stationlake.sources.tables import read_table
+from stationlake.sources.weather_service import RetryPolicy, replay_transport, with_recordings
+from stationlake.sources.workspace import new_folder
 
 
 def station_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,3 +20,14 @@ def localised_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = live.usable_requests(read_table(spark, data_dir, "live_payloads"))
     once = requests.select("request_id", "station", "time_utc", "temperature").distinct()
     return live.localise(once, read_table(spark, data_dir, "locations"))
+
+
+def poll_recordings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll every location against its recorded answers, and return the payloads that landed."""
+    policy = RetryPolicy(wait_seconds=0)
+    locations = with_recordings(
+        read_table(spark, data_dir, "locations"),
+        read_table(spark, data_dir, "live_payloads"),
+        policy.tries,
+    )
+    return poll(locations, replay_transport, new_folder(spark, "landed-answers"), policy)

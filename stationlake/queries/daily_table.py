@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators import daily_table
 from stationlake.plans import daily_flow
+from stationlake.queries._inputs import poll_recordings
 from stationlake.queries.flags import flag_sql
 from stationlake.queries.lake import NORMALIZE_LAYOUTS_SQL, STAGE_COUNTS_SQL
-from stationlake.queries.live import LIVE_ROWS_SQL, prepare_live
+from stationlake.queries.live import FETCH_CURRENT_CONDITIONS_SQL, LIVE_ROWS_SQL, prepare_live
 from stationlake.queries.readings import readings_sql
 from stationlake.sources.daily_csv import read_daily_csv
 from stationlake.sources.tables import read_table
@@ -104,6 +105,20 @@ def publish_daily_table(spark: SparkSession, data_dir: str) -> DataFrame:
 PUBLISH_DAILY_TABLE_SQL = daily_table_sql(NORMALIZE_LAYOUTS_SQL)
 
 
+def poll_and_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll every location and publish the lake's daily table with just those readings."""
+    lake_rows, output_path = read_table(spark, data_dir, "lake_rows"), new_folder(spark, "polled")
+    daily_flow.publish_lake(lake_rows, poll_recordings(spark, data_dir), output_path)
+    return read_daily_csv(spark, output_path)
+
+
+POLL_AND_PUBLISH_SQL = f"""
+WITH fetched AS MATERIALIZED (
+    SELECT *, 0 AS request_id, NULL::TIMESTAMP AS fetched_at FROM ({FETCH_CURRENT_CONDITIONS_SQL}))
+SELECT * FROM ({PUBLISH_DAILY_TABLE_SQL.replace("live_payloads", "fetched")})
+"""
+
+
 def publish_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole flow, and report its counts at each stage and where it published."""
     return daily_flow.run_summary(spark, _publish_lake(spark, data_dir))

@@ -5,13 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stationlake.operators import live
 from stationlake.plans.batches import calendar_batches
 from stationlake.plans.live_store import live_store, merge_payloads
-from stationlake.plans.polling import poll
-from stationlake.queries._inputs import localised_requests, station_totals
+from stationlake.queries._inputs import localised_requests, station_totals, poll_recordings
 from stationlake.queries.baselines import DAILY_BASELINE_SQL, MONTHLY_BASELINE_SQL
 from stationlake.queries.flags import flag_sql
 from stationlake.queries.readings import PIVOT_ELEMENTS_SQL
 from stationlake.sources.tables import read_table
-from stationlake.sources.weather_service import RetryPolicy, replay_transport, with_recordings
 from stationlake.sources.workspace import new_folder
 
 
@@ -59,14 +57,7 @@ SCORED_LIVE_ROWS_SQL = scored_sql(LIVE_ROWS_SQL)
 
 def fetch_current_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Poll every location, with retries, against recorded answers, and return what landed."""
-    policy = RetryPolicy(wait_seconds=0)
-    locations = with_recordings(
-        read_table(spark, data_dir, "locations"),
-        read_table(spark, data_dir, "live_payloads"),
-        policy.tries,
-    )
-    landed = poll(locations, replay_transport, new_folder(spark, "landed-answers"), policy)
-    return landed.select("station", "tries", "body", "error")
+    return poll_recordings(spark, data_dir).select("station", "tries", "body", "error")
 
 
 FETCH_CURRENT_CONDITIONS_SQL = """
