@@ -22,6 +22,8 @@ from stationlake.operators.neighbours import neighbour_medians
 from stationlake.sources.workspace import materialize
 
 _QUIET_PASSES = 2
+# A running median over this many months follows every level that holds for a year.
+_MEDIAN_MONTHS = 19
 _NOISE_FLOOR_C = 0.01
 
 # ``value`` is the month's anomaly and ``shift`` the step that it begins. The size of a station's
@@ -48,7 +50,7 @@ class BreakRules:
     min_score: float = 5.0
     min_days: int = 20
     min_months: int = 24
-    lasting_months: int = 6
+    lasting_months: int = 12
 
 
 def assess_stations(
@@ -172,7 +174,7 @@ class _Levels:
         rest = series - design @ (self._inverse @ series)
         freedom = max(len(series) - design.shape[1], 1) / len(series)
         self._noise = max(1.05 * np.median(np.abs(np.diff(rest))) / freedom**0.5, _NOISE_FLOOR_C)
-        usual = pd.Series(rest).rolling(7, min_periods=1, center=True).median().to_numpy()
+        usual = pd.Series(rest).rolling(_MEDIAN_MONTHS, 1, center=True).median().to_numpy()
         limited = series - rest + np.clip(rest, usual - 3 * self._noise, usual + 3 * self._noise)
         weights = self._inverse @ limited
         self.fitted, self.shifts = design @ weights, weights[: len(starts)]

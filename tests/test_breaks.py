@@ -23,7 +23,10 @@ TOWNS = {
     "crowd": (16, [(0, JULY, 1.0), (1, JULY, 6.0), (2, MARCH, -1.5), (3, MARCH, -1.5)]),
     "calm": (6, []),
     "alone": (1, []),
+    "fault": (3, []),
 }
+# A sensor that reads too low for three of its first months has not moved.
+FAULT = ("fault0", date(2015, 2, 1), date(2015, 5, 1), -3.0)
 
 
 @pytest.fixture(scope="module")
@@ -40,6 +43,7 @@ def network(spark):
                 moved = sum(size for who, since, size in moves if who == n and day >= since)
                 spike = 15 * (rng.random() < 0.002)
                 value = regional + n / 2 + moved + spike + rng.gauss(0, 1)
+                value += FAULT[3] * (f"{town}{n}" == FAULT[0] and FAULT[1] <= day < FAULT[2])
                 rows.append(observation(day.isoformat(), value, station=f"{town}{n}"))
     history = frame(spark, "observations", rows)
     places = frame(spark, "locations", places)
