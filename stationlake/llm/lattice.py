@@ -1,6 +1,8 @@
 """The lattice of all ways to spell words with the pieces of a subword vocabulary."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -8,9 +10,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 
-from stationlake.llm.arrays import positions_within, string_bytes
+from stationlake.llm.arrays import cut_bytes, positions_within, string_bytes, text_blocks
 
 WORD_START = "\N{LOWER ONE EIGHTH BLOCK}"
+_WORD_BLOCK_BYTES = 1 << 20
+_LATTICE_BLOCK_BYTES = 64 << 10
 
 
 def read_piece_scores(model_file: str) -> dict[bytes, float]:
@@ -34,12 +38,14 @@ class Vocabulary:
     """Pieces as a byte trie, with their probabilities before any learning.
 
     ``steps`` holds ``256 * node + byte`` for each trie edge; edge ``i`` leads to node ``i + 1``,
-    where the piece ``piece_at[i]`` ends, or none if that is negative.
+    where the piece ``piece_at[i]`` ends, or none if that is negative. ``seams[a, b]`` says that
+    byte ``b`` starts a character and follows ``a`` in no piece, so every segmentation cuts there.
     """
 
     steps: pd.Index
     piece_at: np.ndarray
     prior: np.ndarray
+    seams: np.ndarray
 
     @classmethod
     def from_scores(cls, scores: dict[bytes, float]) -> "Vocabulary":
@@ -49,29 +55,67 @@ class Vocabulary:
         for byte in range(256):
             scores.setdefault(bytes([byte]), lowest)
         steps, ending = {}, {}
+        seams = np.tile(np.arange(256) >> 6 != 0b10, (256, 1))
         for number, piece in enumerate(scores):
             node = 0
             for byte in piece:
                 node = steps.setdefault(256 * node + byte, len(steps) + 1)
             ending[node] = number
+            for pair in pairwise(piece):
+                seams[pair] = False
         piece_at = np.array([ending.get(node, -1) for node in steps.values()], np.int32)
         logs = np.fromiter(scores.values(), float)
-        return cls(pd.Index(list(steps)), piece_at, np.exp(logs - np.logaddexp.reduce(logs)))
+        prior = np.exp(logs - np.logaddexp.reduce(logs))
+        return cls(pd.Index(list(steps)), piece_at, prior, seams)
 
 
-class Lattice:
-    """One arc for each piece that occurs in each of some words, which all get a leading space.
+def log_likelihoods(words: pa.Array, vocabulary: Vocabulary, log_weights: np.ndarray) -> np.ndarray:
+    """For each word, the natural log of the summed probability of all its segmentations."""
+    logs = np.zeros(len(words))
+    for owners, lattice in _lattices(words, vocabulary):
+        np.add.at(logs, owners, lattice.log_likelihoods(log_weights))
+    return logs
 
-    The nodes of a word are the places before, between and after its bytes. All words advance
-    through the recursion together, one place at a time.
+
+def expected_pieces(
+    words: pa.Array, counts: np.ndarray, vocabulary: Vocabulary, log_weights: np.ndarray
+) -> np.ndarray:
+    """How often each piece is expected to be used, if the words occur ``counts`` times."""
+    uses = np.zeros(len(log_weights))
+    for owners, lattice in _lattices(words, vocabulary):
+        uses += lattice.expected_pieces(log_weights, counts[owners])
+    return uses
+
+
+def _lattices(words: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, "_Lattice"]]:
+    """Give the words a leading space and cut them at seams, into runs that each name their word.
+
+    A word's lattice is the chain of its runs' lattices. Text without spaces, such as Chinese or
+    base64, thus takes no more steps or memory at a time than prose does.
+    """
+    for rows, block in text_blocks(words, _WORD_BLOCK_BYTES):
+        offsets, data = string_bytes(pc.binary_join_element_wise(" ", block, ""))
+        is_cut = np.pad(vocabulary.seams[data[:-1], data[1:]], 1)
+        is_cut[offsets] = True
+        cuts = np.flatnonzero(is_cut)
+        for held, runs in text_blocks(cut_bytes(data, cuts), _LATTICE_BLOCK_BYTES):
+            owners = np.searchsorted(offsets, cuts[held], side="right") - 1
+            yield rows.start + owners, _Lattice(runs, vocabulary)
+
+
+class _Lattice:
+    """One arc for each piece that occurs in each of some runs of bytes.
+
+    The nodes of a run are the places before, between and after its bytes. All runs advance through
+    the recursion together, one place at a time.
     """
 
-    def __init__(self, words: pa.Array, vocabulary: Vocabulary):
-        offsets, data = string_bytes(pc.binary_join_element_wise(" ", words, ""))
+    def __init__(self, runs: pa.Array, vocabulary: Vocabulary):
+        offsets, data = string_bytes(runs)
         sizes = np.diff(offsets)
-        word = np.repeat(np.arange(len(words)), sizes)
+        run = np.repeat(np.arange(len(runs)), sizes)
         start = np.arange(len(data))
-        room, node, size, arcs = offsets[1:][word] - start, np.zeros_like(start), 0, []
+        room, node, size, arcs = offsets[1:][run] - start, np.zeros_like(start), 0, []
         while len(start):
             step = vocabulary.steps.get_indexer(256 * node + data[start + size])
             size += 1
@@ -82,33 +126,31 @@ class Lattice:
             longer = room[start] > size
             start, node = start[longer], step[longer] + 1
         begins, ends, self.piece = map(np.concatenate, zip(*arcs))
-        self.word = word[begins]
-        self.source, self.target = begins + self.word, ends + self.word
-        self.first = offsets[:-1] + np.arange(len(words))
+        self.run = run[begins]
+        self.source, self.target = begins + self.run, ends + self.run
+        self.first = offsets[:-1] + np.arange(len(runs))
         self.last = self.first + sizes
         self.place = positions_within(sizes + 1).astype(np.min_scalar_type(sizes.max()))
 
     def log_likelihoods(self, log_weights: np.ndarray) -> np.ndarray:
-        """For each word, the natural log of the summed probability of all its segmentations."""
         return self._sweep(log_weights[self.piece], forward=True)[self.last]
 
     def expected_pieces(self, log_weights: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is expected to be used, if the words occur ``counts`` times."""
         weights = log_weights[self.piece]
         before, after = self._sweep(weights, forward=True), self._sweep(weights, forward=False)
-        share = before[self.source] + weights + after[self.target] - before[self.last][self.word]
-        return np.bincount(self.piece, np.exp(share) * counts[self.word], len(log_weights))
+        share = before[self.source] + weights + after[self.target] - before[self.last][self.run]
+        return np.bincount(self.piece, np.exp(share) * counts[self.run], len(log_weights))
 
     def _sweep(self, weights: np.ndarray, forward: bool) -> np.ndarray:
-        """The log probability of all paths between each node and its word's start, or else end."""
+        """The log probability of all paths between each node and its run's start, or else end."""
         source, target = (self.source, self.target) if forward else (self.target, self.source)
         totals = np.full(len(self.place), -np.inf)
         totals[self.first if forward else self.last] = 0.0
         place = self.place[source]
-        order = np.argsort(place, kind="stable")
-        bounds = np.concatenate([[0], np.cumsum(np.bincount(place))])
-        for at in range(len(bounds) - 1)[:: 1 if forward else -1]:
-            arcs = order[bounds[at] : bounds[at + 1]]
-            reached = target[arcs]
-            totals[reached] = np.logaddexp(totals[reached], totals[source[arcs]] + weights[arcs])
+        step = place if forward else place.max() - place
+        order = np.argsort(step, kind="stable")
+        source, target, weights = source[order], target[order], weights[order]
+        for first, end in pairwise(np.append(0, np.cumsum(np.bincount(step)))):
+            reached, arriving = target[first:end], totals[source[first:end]] + weights[first:end]
+            totals[reached] = np.logaddexp(totals[reached], arriving)
         return totals

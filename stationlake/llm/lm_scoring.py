@@ -18,13 +18,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stationlake.llm.arrays import split_words, text_blocks
-from stationlake.llm.lattice import Lattice, Vocabulary
+from stationlake.llm.lattice import Vocabulary, expected_pieces, log_likelihoods
 from stationlake.sources.workspace import materialize
 
 END = ""
 COMMON_WORD_BYTES = 32
 _TEXT_BLOCK_BYTES = 4 << 20
-_LATTICE_BLOCK_BYTES = 64 << 10
 _SUMS = ("n_known", "base_score", "score")
 
 
@@ -53,8 +52,9 @@ def score_documents(
     Piece weights start from the vocabulary's own. Each of ``em_steps`` re-estimates them from all
     training words, with the original weights counting as ``prior_pieces`` observations.
 
-    A null or empty text is just its end. A row where ``training`` is null is held out. Repeated
-    rows each count and each come back. Without training rows the vocabulary's weights stand.
+    A null or empty text is just its end, and a word of any length is scored whole. A row where
+    ``training`` is null is held out. Repeated rows each count and each come back. Without training
+    rows the vocabulary's weights stand.
 
     Only short words that make up at least one in ``common_words`` tokens are broadcast, so never
     more than that many. All others are joined, and no word among them is frequent but a long one.
@@ -114,9 +114,7 @@ def _lexicon(
     """What one occurrence of each token adds to each of a document's sums."""
 
     def log10_likelihoods(words: pa.Array) -> pa.Array:
-        blocks = (block for _, block in text_blocks(words, _LATTICE_BLOCK_BYTES))
-        logs = [Lattice(block, vocabulary).log_likelihoods(weights) for block in blocks]
-        return pa.array(np.concatenate(logs) / math.log(10))
+        return pa.array(log_likelihoods(words, vocabulary, weights) / math.log(10))
 
     word, count = F.col("word"), F.col("count")
     spelled = F.arrow_udf(log10_likelihoods, "double")(word)
@@ -168,9 +166,7 @@ def _expected_pieces(
 ) -> Iterator[pa.RecordBatch]:
     uses = np.zeros(len(weights))
     for batch in batches:
-        counts = batch["count"].to_numpy()
-        for rows, words in text_blocks(batch["word"], _LATTICE_BLOCK_BYTES):
-            uses += Lattice(words, vocabulary).expected_pieces(weights, counts[rows])
+        uses += expected_pieces(batch["word"], batch["count"].to_numpy(), vocabulary, weights)
     used = np.flatnonzero(uses)
     yield pa.record_batch({"piece": used, "uses": uses[used]})
 

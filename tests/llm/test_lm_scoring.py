@@ -1,6 +1,7 @@
 """Lattice scores against an enumeration of every segmentation."""
 
 import math
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -8,8 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stationlake.llm import queries
-from stationlake.llm.lattice import Lattice, Vocabulary, read_piece_scores
+from stationlake.llm import lattice, queries
+from stationlake.llm.lattice import Vocabulary, read_piece_scores
 from stationlake.llm.lm_scoring import score_documents
 from stationlake.llm.tables import read_corpus_table, tokenizer_file
 from tests.llm import samples
@@ -64,14 +65,30 @@ def plain_scores(rows, trains):
 
 def test_the_recursion_sums_over_every_segmentation():
     counts = {"ababab": 2, "a": 1, "éabé": 5, "zz": 3}
-    lattice, weights = Lattice(pa.array(list(counts)), VOCABULARY), np.log(VOCABULARY.prior)
-    assert lattice.log_likelihoods(weights) == pytest.approx(
+    words, weights = pa.array(list(counts)), np.log(VOCABULARY.prior)
+    assert lattice.log_likelihoods(words, VOCABULARY, weights) == pytest.approx(
         [log_likelihood(word, weights) for word in counts]
     )
-    found = lattice.expected_pieces(weights, np.array(list(counts.values())))
+    found = lattice.expected_pieces(words, np.array(list(counts.values())), VOCABULARY, weights)
     assert found == pytest.approx(expected_uses(counts, weights))
 
 
+def test_megabytes_without_a_space_are_scored_whole_in_little_memory():
+    unit, repeats, weights = "語abé", 400_000, np.log(VOCABULARY.prior)
+    words = pa.array(["ab", unit * repeats, "ba"])
+    once, twice = (log_likelihood(unit * times, weights) for times in (1, 2))
+    tracemalloc.start()
+    try:
+        found = lattice.log_likelihoods(words, VOCABULARY, weights)
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    long = once + (repeats - 1) * (twice - once)
+    around = [log_likelihood(word, weights) for word in ("ab", "ba")]
+    assert found == pytest.approx([around[0], long, around[1]], rel=1e-9)
+    assert peak_bytes < 20 * words.nbytes
+
+
 @pytest.mark.parametrize("common_words", [5, 10**9])
 def test_odd_rows_score_as_enumerated_whichever_words_are_broadcast(spark, common_words):
     rows = [(1, "AB abab\té ab"), (2, "ab ba"), (3, "ab unseen É"), (4, "ab a " * 3_000)]
