@@ -4,7 +4,7 @@ import json
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +15,11 @@ from stationlake.operators.frames import no_rows
 from stationlake.plans import daily_flow, history_store, ingest, live_store, polling
 from stationlake.plans.baseline_store import BaselineStore
 from stationlake.plans.dashboard_refresh import refresh_dashboard
+from stationlake.plans.mirror import ArchiveMirror
 from stationlake.schemas import BY_STATION, LIVE_PAYLOADS
 from stationlake.session import build_session
 from stationlake.sources.archive_files import read_deliveries
+from stationlake.sources.archive_provider import WebFolder
 from stationlake.sources.filesystem import require_apart
 from stationlake.sources.lake_files import read_lake_files
 from stationlake.sources.partitioned import ROWS_PER_FILE
@@ -46,7 +48,7 @@ Runner = Callable[[SparkSession, Namespace], dict]
 
 # The options that name paths.
 _INPUTS = ("archive", "lake", "locations", "observations", "payloads", "published", "data")
-_OUTPUTS = ("table", "output", "store", "accepted", "refused")
+_OUTPUTS = ("table", "output", "store", "accepted", "refused", "raw", "manifest")
 
 _COMMANDS: dict[str, tuple[Runner, Sequence[Option]]] = {}
 
@@ -131,6 +133,22 @@ _POLLING = (
 )
 
 
+@_command(
+    "mirror",
+    _required("--index", "URL of the provider's page of links"),
+    _required("--raw", "folder of raw archive files to keep in step"),
+    _required("--manifest", "table of what each run did"),
+    _required("--run-date", "day of the run; repeat it after a stop", type=date.fromisoformat),
+    _setting("--suffix", "ending of the files to fetch", WebFolder.suffix),
+    _option("--tasks", "number of tasks that fetch (default: one per core)", type=int),
+)
+def _mirror(spark: SparkSession, args: Namespace) -> dict:
+    """Fetch a provider's archive files, and replace those that changed."""
+    mirror = ArchiveMirror(spark, args.raw, args.manifest)
+    rows = mirror.run(WebFolder(args.index, args.suffix), args.run_date, args.tasks)
+    return {"path": args.raw, **dict(rows.groupBy("action").count().collect())}
+
+
 @_command("ingest", _ARCHIVE, _LONG_TABLE, _ON_MALFORMED)
 def _ingest(spark: SparkSession, args: Namespace) -> dict:
     """Replace a long table with the contents of archive files."""

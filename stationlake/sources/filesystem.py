@@ -2,7 +2,9 @@
 
 import re
 from collections.abc import Iterator
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import SparkSession
 
 
@@ -61,13 +63,19 @@ def remove_own(spark: SparkSession, path: str) -> None:
 
 def require_apart(spark: SparkSession, output: str, source: str) -> None:
     """Raise ``ValueError`` if replacing ``output`` would destroy ``source``."""
+    if f"{qualified(spark, source)}/".startswith(f"{qualified(spark, output)}/"):
+        raise ValueError(f"Writing to {output} would destroy {source}.")
 
-    def qualified(path: str) -> str:
-        filesystem, location = _resolve(spark, path)
-        return filesystem.makeQualified(location).toString().rstrip("/") + "/"
 
-    if qualified(source).startswith(qualified(output)):
-        raise ValueError(f"Writing to {output} would destroy {source}.")
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system, so that it means the same on every machine."""
+    filesystem, location = _resolve(spark, path)
+    return filesystem.makeQualified(location).toString().rstrip("/")
+
+
+def open_in_task(path: str) -> tuple[FileSystem, str]:
+    """For Python on executors: the file system of a ``qualified`` path, and its place there."""
+    return FileSystem.from_uri(quote(re.sub(r"^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def literal_glob(path: str) -> str:

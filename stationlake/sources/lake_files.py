@@ -8,7 +8,6 @@ from functools import reduce
 from urllib.parse import unquote
 
 import pandas as pd
-import pyarrow.fs
 import pyarrow.parquet
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pyspark.sql.types import StructField
 from stationlake.operators.frames import no_rows
 from stationlake.operators.layouts import LAKE_SUFFIX
 from stationlake.schemas import LAKE_ROWS, STRING
-from stationlake.sources.filesystem import hidden_below, literal_glob
+from stationlake.sources.filesystem import hidden_below, literal_glob, open_in_task
 from stationlake.sources.workspace import cached
 
 _WHOLE_TREE = {"recursiveFileLookup": True, "pathGlobFilter": f"*{LAKE_SUFFIX}"}
@@ -87,7 +86,7 @@ def _with_column_types(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame
 
 def _column_types(uri: str) -> str:
     try:
-        store, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+        store, path = open_in_task(unquote(uri))
     except (pyarrow.ArrowException, OSError):
         return _UNKNOWN_TYPES
     footer = pyarrow.parquet.read_schema(path, filesystem=store)

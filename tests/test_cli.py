@@ -38,6 +38,14 @@ def test_from_archive_to_dashboard(run, written):
     assert written("page/flag_counts", "daily_flag", "flag_count") == [("Average", 2)]
 
 
+def test_from_the_provider_to_the_long_table(run, written, tmp_path):
+    (tmp_path / "index.html").write_text('<a href="a.dly">a</a> <a href="absent.dly">b</a>')
+    report = run("mirror --index file://@index.html --raw @raw --manifest @m --run-date 2025-02-03")
+    assert (report["new"], report["failed"]) == (1, 1)
+    run("ingest --archive @raw --table @long")
+    assert written("long", "day", "value_c")[:2] == [(1, 1.0), (2, 2.0)]
+
+
 def test_both_stages_in_one_command_without_live_readings(run):
     report = run("publish-archive --archive @a.dly --table @long --output @csv --pooled")
     assert report["records"] == 2
