@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.flags import THRESHOLD_C
 from stationlake.functions.geo import is_placed
-from stationlake.operators.baselines import add_up_totals, baseline_totals
+from stationlake.operators.baselines import add_up_totals
 from stationlake.operators.days import pool_days, summarise_days
 from stationlake.operators.flagging import flag_days
-from stationlake.operators.frames import look_up
+from stationlake.operators.frames import look_up, shuffled_once
 from stationlake.operators.live import LIVE_SOURCE, score
 from stationlake.schemas import BY_STATION, DAILY_VALUES
 from stationlake.sources.workspace import materialize
@@ -47,7 +47,25 @@ def combine_daily(
 ) -> DataFrame:
     """The daily table of long observations and live rows. With no ``keys`` all rows are pooled."""
     days = summarise_days(observations, keys=keys)
-    return assemble(days, baseline_totals(observations, keys), live, keys, threshold)
+    if "windspeed" not in observations.columns:
+        days = days.drop("windspeed")
+    return combine_days(days, live, keys, threshold)
+
+
+def combine_days(
+    days: DataFrame,
+    live: DataFrame,
+    keys: Sequence[str] = BY_STATION,
+    threshold: float = THRESHOLD_C,
+) -> DataFrame:
+    """The daily table of day summaries, from which unwanted values may have been dropped.
+
+    History is read once: the live rows' baselines come from the shuffle that flags the days.
+    """
+    published = [name for name in DAILY_VALUES.names if name in days.columns]
+    days = days.select(*keys, *published, "tmax_low", "tmax_sum", "tmax_count")
+    days = shuffled_once(days, [*keys, "month"])
+    return assemble(days, add_up_totals(days, keys), live, keys, threshold)
 
 
 def combine_pooled(

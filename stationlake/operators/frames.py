@@ -42,6 +42,17 @@ def with_costly_columns(rows: DataFrame, columns: Mapping[str, Column]) -> DataF
     return rows.select(*kept, F.inline(F.array(fields)))
 
 
+def shuffled_once(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Shuffle rows by ``key`` so that all branches of a query that read them share the work.
+
+    Spark reuses a shuffle only where the plans below it are identical. The generator keeps each
+    branch's pruning, and its filters on other columns than the key, from making them differ. Add
+    constant columns afterwards, since the optimiser drops them from only some branches.
+    """
+    others = {name: F.col(name) for name in rows.columns if name not in key}
+    return with_costly_columns(rows.repartition(*key), others)
+
+
 def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add the columns of a table that is unique by ``key``; a null key matches a null key.
 

@@ -1,11 +1,10 @@
 """What the dashboard shows."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from stationlake.functions.units import PUBLISHED, TMAX
+from stationlake.functions.units import PUBLISHED
 from stationlake.operators import daily_table, dashboard, live
-from stationlake.operators.days import readings_of, summarise_days
+from stationlake.operators.days import readings_of, summarise_days, tmax_days
 from stationlake.plans.daily_flow import publish_history
 from stationlake.plans.dashboard_refresh import refresh_dashboard
 from stationlake.queries._inputs import station_totals
@@ -101,8 +100,9 @@ FROM ({COMBINE_DAILY_SQL}) WHERE year = {SHOWN_YEAR}
 
 def flag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Below, Average and Above rows for every station and every period that can be selected."""
-    maxima = read_table(spark, data_dir, "observations").where(F.col("element") == TMAX)
-    return dashboard.flag_counts(daily_table.combine_daily(maxima, prepare_live(spark, data_dir)))
+    days = tmax_days(read_table(spark, data_dir, "observations"))
+    days = days.drop("tmax", "tmin", "prcp", "windspeed")
+    return dashboard.flag_counts(daily_table.combine_days(days, prepare_live(spark, data_dir)))
 
 
 FLAG_COUNTS_SQL = f"""

@@ -44,7 +44,8 @@ BUDGETS = {
     "normalize_layouts": (0, 2),
     "flag_history": (2, 4),
     "score_live": (1, 4),
-    "combine_daily": (2, 6),
+    "combine_daily": (1, 4),
+    "flag_counts": (1, 6),
     "combine_daily_by_area": (0, 7),
 }
 
@@ -79,12 +80,14 @@ def assert_splits_a_hot_key(result: DataFrame) -> None:
 
 @pytest.mark.parametrize("name", BUDGETS)
 def test_plans_stay_native_and_within_budget(spark, small_dir, name):
-    with session_settings(spark, NO_BROADCAST):
+    # Adaptive execution would reveal the shuffles that branches share only once it has run.
+    with session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
         plan = plan_of(catalogue()[name](spark, small_dir))
     assert not re.search("Cartesian|NestedLoop|Broadcast|Python|Pandas|SinglePartition", plan)
     scans, shuffles = BUDGETS[name]
     assert plan.count("observations.parquet") <= scans
-    assert plan.count("Exchange ") <= shuffles
+    # A reused shuffle is printed with the one that it stands for.
+    assert plan.count("Exchange ") - 2 * plan.count("ReusedExchange ") <= shuffles
 
 
 def test_baselines_read_only_the_rows_and_columns_that_they_need(spark, small_dir):
