@@ -44,6 +44,9 @@ _BASE64 = "[A-Za-z0-9+/]"
 _MIXED_RUN = "".join(f"(?={_BASE64}*?{needed})" for needed in ("[a-z]", "[A-Z]", "[0-9]"))
 _HOST = "[A-Za-z0-9.-]*[A-Za-z0-9](?::[0-9]{1,5})?"
 _SCHEMES = "https?|s?ftp|ssh|postgres(?:ql)?|mysql|mongodb|rediss?|amqps?"
+# What the login in scheme://user:password@host is written with, without and with its colon.
+_URL_USER = "[A-Za-z0-9._~%!$&*+;=-]"
+_URL_LOGIN = "[A-Za-z0-9._~%!$&*+;=:-]"
 _OCTET = "(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 _ADDRESS = rf"(?=[0-9])(?<![0-9.]){_OCTET}(?:\.{_OCTET}){{3}}(?!\.?[0-9])(?::[0-9]{{1,5}})?"
 
@@ -56,7 +59,10 @@ KINDS = (
     PartKind("opaque", SECRET, f"(?<!{_BASE64})(?={_BASE64}{{24}}){_MIXED_RUN}{_BASE64}+=*", True),
     PartKind("account", IDENTIFIER, _assigned(_ACCOUNT_NAMES, "[A-Za-z0-9_.@-]+"), True),
     PartKind("host", ENDPOINT, _assigned("host(?:name)?|server", _HOST), True),
-    PartKind("url", ENDPOINT, f"(?:{_SCHEMES})://{_HOST}", True),
+    PartKind("url", ENDPOINT, f"(?:{_SCHEMES})://(?!{_URL_LOGIN}*+@){_HOST}", True),
+    PartKind("login", IDENTIFIER, f"(?<=://){_URL_USER}++(?={_URL_LOGIN}*+@)", True),
+    PartKind("inline", SECRET, f"(?<=:)(?<=://{_URL_USER}{{0,128}}:){_URL_LOGIN}++(?=@)", True),
+    PartKind("site", ENDPOINT, f"(?<=@)(?<=://{_URL_LOGIN}{{1,512}}@){_HOST}", True),
     PartKind("address", ENDPOINT, _ADDRESS, True),
 )
 
@@ -74,7 +80,8 @@ def find_secrets(
     A span has ``start`` and ``end`` (code points from 0, end exclusive, around the whole match),
     ``kind``, ``role``, ``weak`` and ``partner``, the start of its nearest complementary part or
     null. A secret complements an identifier or an endpoint that it does not overlap, if at most
-    ``reach`` characters and no ``scope_break`` lie between them. Weak parts need a partner.
+    ``reach`` characters and no ``scope_break`` lie between them. Weak parts need a partner. A
+    connection string such as ``scheme://user:password@host`` holds all three roles by itself.
 
     Null and empty texts have no spans. Repeated rows and rows without an id each get their own.
     """

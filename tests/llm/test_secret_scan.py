@@ -8,6 +8,7 @@ import random
 import re
 
 import pytest
+import regex
 
 from stationlake.llm import queries
 from stationlake.llm.secret_scan import KINDS, PARAGRAPH_BREAK, SECRET, find_secrets
@@ -34,7 +35,7 @@ def linked_spans(text, reach):
     parts = [
         (kind, *match.span(), len(re.findall(PARAGRAPH_BREAK, text[: match.start()])))
         for kind in KINDS
-        for match in re.finditer(kind.pattern, text, re.ASCII)
+        for match in regex.finditer(kind.pattern, text, regex.ASCII)
         if kind.min_chars <= len(match[kind.value_group]) <= kind.max_chars
     ]
     for kind, start, end, scope in sorted(parts, key=lambda part: part[1]):
@@ -79,6 +80,22 @@ def test_weak_parts_need_a_complement_in_reach_and_in_the_paragraph(spark):
     assert dict(rows_of(found, "text", "spans.kind")) == cases
 
 
+def test_a_connection_string_is_taken_apart(spark):
+    cases = {
+        "mysql://ann:p%40ss@db.example.com:3306/shop": ["ann", "p%40ss", "db.example.com:3306"],
+        "jdbc:other://ann:a:b@example.com": ["ann", "a:b", "example.com"],
+        "redis://:abcd@example.com": ["abcd", "example.com"],
+        "ssh://ann@example.com": [],
+        "ssh://ann@example.com password=abcd": ["ann", "example.com", "password=abcd"],
+        "https://example.com:8080/ann@example.com": [],
+        '["https://example.com:8080","ann@example.com"]': [],
+        "mailto:ann@example.com password=abcd": [],
+        "ftp://" + "a:" * 20_000: [],
+    }
+    found = rows_of(find_secrets(documents(spark, enumerate(cases))), "text", "spans")
+    assert {text: [text[s.start : s.end] for s in spans] for text, spans in found} == cases
+
+
 @pytest.mark.parametrize("reach", [0, 25])
 def test_mixtures_equal_brute_force(spark, reach):
     chance = random.Random(reach)
@@ -86,6 +103,7 @@ def test_mixtures_equal_brute_force(spark, reach):
     bits += [
         " ", " ", "\n", "\n\n", "😀é", "login:x", "ssh://example.org", "192.0.2.1", "token=abcd"
     ]
+    bits += ["amqp://ann:abcd@example.org", ":", "@"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(400)]
     for text, spans in rows_of(
         find_secrets(documents(spark, enumerate(texts)), reach=reach), "text", "spans"
