@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators.archive import RECORD_KEY, expand_days
 from stationlake.operators.days import readings_of
-from stationlake.operators.frames import conform, last_per_key, without
+from stationlake.operators.frames import ROWS_PER_TASK, conform, last_per_key, look_up, without
 
 # The date leads because Spark sorts fastest on a first column that tells rows apart.
 OBSERVATION_KEY = ("date", "station", "element")
@@ -40,51 +40,18 @@ def deduplicate(observations: DataFrame) -> DataFrame:
     )
 
 
-def versions(observations: DataFrame) -> DataFrame:
+def versions(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """One row for each span of time in which an observation held one value.
 
-    Changes are found and numbered within each hour of loading. Only the first of each hour then
-    meets the other hours, to learn whether it is a change and how many versions came before. An
-    observation that is reloaded all the time is thus spread over many tasks.
+    Readings are shuffled and sorted once. Only where one month of a station's element has more
+    than ``rows_per_task`` rows is it also split by time of loading, which takes further shuffles.
+    Such months are so few, one at most for that many rows, that their names can be broadcast.
     """
-    loads = (
-        readings_of(observations)
-        .groupBy(*OBSERVATION_KEY, "loaded_at")
-        .agg(F.min("value_c").alias("value_c"))
-        .withColumn("hour", F.unix_date(F.to_date("loaded_at")) * 24 + F.hour("loaded_at"))
-    )
-    key = [*OBSERVATION_KEY, "hour"]
-    hourly = Window.partitionBy(*key).orderBy("loaded_at")
-    whole_hour = hourly.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    changes = _changes(loads, hourly).withColumns(
-        {
-            "number": F.row_number().over(hourly),
-            "next_change": F.lead("loaded_at").over(hourly),
-            "changes": F.count("*").over(whole_hour),
-            "last_value": F.last("value_c").over(whole_hour),
-        }
-    )
-
-    hours = Window.partitionBy(*OBSERVATION_KEY).orderBy("hour")
-    repeats = F.col("repeats").cast("int")
-    first_change = "if(repeats, next_change, loaded_at)"
-    firsts = (
-        changes.where(F.col("number") == 1)
-        .withColumn("repeats", F.equal_null("value_c", F.lag("last_value").over(hours)))
-        .withColumn("offset", F.sum(F.col("changes") - repeats).over(hours) - F.col("changes"))
-        .withColumn("next_hour", F.expr(f"lead({first_change}) IGNORE NULLS").over(hours))
-    )
-    busy = firsts.where(F.col("changes") > 1).select(*key, "offset", "next_hour")
-    later = changes.where(F.col("number") > 1).join(busy, key)
-    return later.unionByName(firsts.where(~F.col("repeats")).drop("repeats")).select(
-        "station",
-        "date",
-        "element",
-        (F.col("offset") + F.col("number")).cast("int").alias("version"),
-        "value_c",
-        F.col("loaded_at").alias("valid_from"),
-        F.coalesce("next_change", "next_hour").alias("valid_to"),
-    )
+    sizes = observations.groupBy(*RECORD_KEY).agg(F.count("*").alias("_crowd"))
+    crowded = F.broadcast(sizes.where(F.col("_crowd") > rows_per_task))
+    readings = look_up(readings_of(observations), crowded, RECORD_KEY)
+    ordinary = _versions_in_one_sort(readings.where(F.isnull("_crowd")))
+    return ordinary.unionByName(_versions_by_hour(readings.where(F.isnotnull("_crowd"))))
 
 
 def loaded_before(observations: DataFrame, moment: datetime) -> DataFrame:
@@ -146,6 +113,71 @@ def reconcile(observations: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _versions_in_one_sort(readings: DataFrame) -> DataFrame:
+    """The days of a month travel together, so that what they have in common compresses."""
+    month = F.trunc("date", "month").alias("month")
+    narrow = readings.select(*OBSERVATION_KEY, "loaded_at", month, "value_c")
+    spread = narrow.repartition("station", "element", "month")
+    in_time = Window.partitionBy(*OBSERVATION_KEY, "month").orderBy("loaded_at", "value_c")
+    lowest = ~F.equal_null("loaded_at", F.lag("loaded_at").over(in_time))
+    loads = spread.withColumn("lowest", lowest).where("lowest")
+    return _changes(loads, in_time).select(
+        "station",
+        "date",
+        "element",
+        F.row_number().over(in_time).alias("version"),
+        "value_c",
+        F.col("loaded_at").alias("valid_from"),
+        F.lead("loaded_at").over(in_time).alias("valid_to"),
+    )
+
+
+def _versions_by_hour(readings: DataFrame) -> DataFrame:
+    """Versions of observations that have too many loads for one task.
+
+    Changes are found and numbered within each hour of loading. Only the first of each hour then
+    meets the other hours, to learn whether it is a change and how many versions came before. An
+    observation that is reloaded all the time is thus spread over many tasks.
+    """
+    loads = (
+        readings.groupBy(*OBSERVATION_KEY, "loaded_at")
+        .agg(F.min("value_c").alias("value_c"))
+        .withColumn("hour", F.unix_date(F.to_date("loaded_at")) * 24 + F.hour("loaded_at"))
+    )
+    key = [*OBSERVATION_KEY, "hour"]
+    hourly = Window.partitionBy(*key).orderBy("loaded_at")
+    whole_hour = hourly.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    changes = _changes(loads, hourly).withColumns(
+        {
+            "number": F.row_number().over(hourly),
+            "next_change": F.lead("loaded_at").over(hourly),
+            "changes": F.count("*").over(whole_hour),
+            "last_value": F.last("value_c").over(whole_hour),
+        }
+    )
+
+    hours = Window.partitionBy(*OBSERVATION_KEY).orderBy("hour")
+    repeats = F.col("repeats").cast("int")
+    first_change = "if(repeats, next_change, loaded_at)"
+    firsts = (
+        changes.where(F.col("number") == 1)
+        .withColumn("repeats", F.equal_null("value_c", F.lag("last_value").over(hours)))
+        .withColumn("offset", F.sum(F.col("changes") - repeats).over(hours) - F.col("changes"))
+        .withColumn("next_hour", F.expr(f"lead({first_change}) IGNORE NULLS").over(hours))
+    )
+    busy = firsts.where(F.col("changes") > 1).select(*key, "offset", "next_hour")
+    later = changes.where(F.col("number") > 1).join(busy, key)
+    return later.unionByName(firsts.where(~F.col("repeats")).drop("repeats")).select(
+        "station",
+        "date",
+        "element",
+        (F.col("offset") + F.col("number")).cast("int").alias("version"),
+        "value_c",
+        F.col("loaded_at").alias("valid_from"),
+        F.coalesce("next_change", "next_hour").alias("valid_to"),
+    )
+
+
 def _changes(loads: DataFrame, in_time: WindowSpec) -> DataFrame:
     previous = loads.withColumn("replaced", F.lag("value_c").over(in_time))
     return previous.where(~F.equal_null("value_c", "replaced")).drop("replaced")

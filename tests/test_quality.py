@@ -115,3 +115,21 @@ def test_the_past_is_read_as_it_was_published(table):
     rows = [observation("2020-1-1", value, loaded_at=time) for time, value in loads.items()]
     then = revisions.as_of(table("observations", rows), at("2024-01-03"))
     assert tuples(then, "value_c", "readings", "latest_value_c") == [(15.0, 2, 20.0)]
+
+
+def test_versions_take_one_sort_unless_a_month_is_crowded(table):
+    rng, rows = random.Random(3), daily("2020-02-01", [1.0, 2.0, 3.0])
+    for _ in range(300):
+        loaded_at = (at("2024-01-01") + timedelta(minutes=10 * rng.randrange(60))).isoformat()
+        day = f"2020-1-{rng.randint(1, 3)}"
+        rows.append(observation(day, rng.choice([1.0, 1.0, 2.0, None]), loaded_at=loaded_at))
+    history = table("observations", rows)
+    ordinary, crowded = revisions.versions(history), revisions.versions(history, rows_per_task=50)
+    assert sorted(ordinary.collect()) == sorted(crowded.collect())
+
+    def sorts(result) -> int:
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        return plan.split("== Initial Plan ==")[0].count("Sort [")
+
+    assert sorts(ordinary) == 1
+    assert sorts(crowded) > 1
