@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.dates import month_number
 from stationlake.functions.numbers import settle
-from stationlake.operators.neighbours import neighbour_medians
+from stationlake.operators.neighbours import neighbour_grid, neighbour_medians
 from stationlake.sources.workspace import materialize
 
 _QUIET_PASSES = 2
@@ -62,10 +62,13 @@ def assess_stations(
     number of ``neighbours`` that reported in that month.
     """
     fits, quiet = _first_fits(days, rules), 0
+    recorded = fits.select("station").distinct().hint("shuffle_hash")
+    places = locations.join(recorded, "station", "left_semi")
+    grid = materialize(neighbour_grid(places, rules.radius_km), "neighbour-grid")
     for done in count():
         # Ever more wavering is tolerated, so the strongest proposal is always taken in the end.
         refit = partial(_refit, rules=rules, wavering=0.05 * done)
-        compared = _with_neighbours(fits, locations, rules.radius_km).groupBy("station")
+        compared = _with_neighbours(fits, places, grid, rules.radius_km).groupBy("station")
         fits = materialize(compared.applyInPandas(lambda months: refit(months), _FIT), "level-fits")
         quiet = quiet + 1 if fits.where(F.isnotnull("blame")).isEmpty() else 0
         if quiet == _QUIET_PASSES:
@@ -118,12 +121,14 @@ def _first_fits(days: DataFrame, rules: BreakRules) -> DataFrame:
     return materialize(fits, "level-fits")
 
 
-def _with_neighbours(fits: DataFrame, locations: DataFrame, radius_km: float) -> DataFrame:
+def _with_neighbours(
+    fits: DataFrame, locations: DataFrame, grid: DataFrame, radius_km: float
+) -> DataFrame:
     """Add each month's ``neighbours`` and ``median``, and the highest blame of any ``rival``."""
     blames = fits.select("station", F.lit(0).alias("month_no"), F.col("blame").alias("value"))
     # No real month has the number 0, so one search serves both comparisons.
     values = fits.select(*blames.columns).unionByName(blames.dropna())
-    around = neighbour_medians(values, locations, "month_no", radius_km)
+    around = neighbour_medians(values, locations, "month_no", radius_km, grid=grid)
     rival = F.when(F.col("month_no") == 0, F.col("highest")).alias("rival")
     around = around.select("station", "month_no", "neighbours", "median", rival)
     return fits.drop("neighbours").join(around, ["station", "month_no"], "full")

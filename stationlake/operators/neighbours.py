@@ -18,6 +18,7 @@ from stationlake.schemas import DATE
 NEIGHBOUR_RADIUS_KM = 50.0
 
 _BLOCK_LENGTH = 32
+_STATIONS_PER_GROUP = 4_096
 _MEDIANS = "station string, tick int, value double, neighbours int, median double, highest double"
 
 
@@ -28,7 +29,8 @@ def neighbour_medians(
     radius_km: float = NEIGHBOUR_RADIUS_KM,
     *,
     for_unknown: bool = False,
-    stations_per_group: int = 4_096,
+    stations_per_group: int = _STATIONS_PER_GROUP,
+    grid: DataFrame | None = None,
 ) -> DataFrame:
     """The exact median ``value`` of the other stations within a radius, at the same time.
 
@@ -41,11 +43,16 @@ def neighbour_medians(
     reach. A group is one cube for one block. In a cube that more than ``stations_per_group``
     stations reach, blocks are cut into shorter spans, down to a single time, and the residents ask
     in shares of about that many. Every share sees all the neighbours.
+
+    A caller that searches repeatedly can store the ``neighbour_grid`` of these locations and this
+    radius, and pass it as ``grid``.
     """
     reach_km = geo.chord_km(radius_km)
     dated = values.schema[time].dataType == DATE
     blocks = _pack(values, F.unix_date(time) if dated else F.col(time))
-    groups = _groups(blocks, _cube_members(placed(locations), reach_km), stations_per_group)
+    if grid is None:
+        grid = neighbour_grid(locations, radius_km, stations_per_group)
+    groups = _groups(blocks, grid)
     find = partial(_find_medians, reach_km=reach_km, for_unknown=for_unknown)
     return (
         groups.mapInArrow(find, _MEDIANS)
@@ -54,6 +61,28 @@ def neighbour_medians(
     )
 
 
+def neighbour_grid(
+    locations: DataFrame, radius_km: float, stations_per_group: int = _STATIONS_PER_GROUP
+) -> DataFrame:
+    """Each placed station in every cube and share that needs its values, and whether it ``asks``.
+
+    The joins are shuffled. Spark underestimates exploded rows, and would otherwise broadcast all
+    the stations through the driver.
+    """
+    members = _cube_members(placed(locations), geo.chord_km(radius_km))
+    crowding = F.ceil(F.log2(F.ceil(F.count("*") / stations_per_group)))
+    sizes = members.groupBy("cube").agg(
+        F.ceil(F.count_if("resident") / stations_per_group).alias("shares"),
+        F.ceil(_BLOCK_LENGTH / 2**crowding).cast("int").alias("width"),
+    )
+    return (
+        members.join(sizes.hint("shuffle_hash"), "cube")
+        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        .withColumn("asks", F.expr("resident AND pmod(xxhash64(station), shares) = share"))
+        .select("station", "site", "cube", "share", "width", "asks")
+    )
+
+
 def neighbour_check(
     anomalies: DataFrame,
     locations: DataFrame,
@@ -80,25 +109,15 @@ def _pack(values: DataFrame, tick: Column) -> DataFrame:
     )
 
 
-def _groups(blocks: DataFrame, members: DataFrame, stations_per_group: int) -> DataFrame:
+def _groups(blocks: DataFrame, grid: DataFrame) -> DataFrame:
     """For each cube, span of ``width`` times from ``first_tick``, and share: its ``members``."""
-    crowding = F.ceil(F.log2(F.ceil(F.count("*") / stations_per_group)))
-    sizes = members.groupBy("cube").agg(
-        F.ceil(F.count_if("resident") / stations_per_group).alias("shares"),
-        F.ceil(_BLOCK_LENGTH / 2**crowding).cast("int").alias("width"),
-    )
-    shared_out = (
-        members.join(sizes, "cube")
-        .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
-        .withColumn("asks", F.expr("resident AND pmod(xxhash64(station), shares) = share"))
-    )
     span = F.slice("values", F.col("skipped") + 1, F.col("width")).alias("values")
     member = F.struct(
         F.when(F.col("asks"), F.col("station")).alias("station"), "site", "asks", span
     )
     first_tick = (F.col("block") * _BLOCK_LENGTH + F.col("skipped")).alias("first_tick")
     return (
-        blocks.join(shared_out.hint("shuffle_hash"), "station")
+        blocks.join(grid.hint("shuffle_hash"), "station")
         .withColumn("skipped", F.explode(F.sequence(F.lit(0), F.lit(_BLOCK_LENGTH - 1), "width")))
         .groupBy(first_tick, "cube", "share", "width")
         .agg(F.collect_list(member).alias("members"))
@@ -116,7 +135,7 @@ def _cube_members(places: DataFrame, reach_km: float) -> DataFrame:
     touched = geo.cubes_touched(geo.point_box(site), reach_km, side_km)
     return (
         places.withColumn("cube", F.explode(touched))
-        .join(inhabited, "cube")
+        .join(inhabited.hint("shuffle_hash"), "cube")
         .where(geo.gap_km(geo.point_box(site), F.col("box")) <= reach_km)
         .select("station", "site", "cube", (home == F.col("cube")).alias("resident"))
     )

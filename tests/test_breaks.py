@@ -7,6 +7,7 @@ from datetime import date, timedelta
 import pytest
 
 from stationlake.models.homogenisation import assess_stations, remove_breaks
+from stationlake.operators import neighbours
 from stationlake.operators.days import plausible_tmax_days, tmax_days
 from tests.builders import frame, location, observation, tuples
 
@@ -64,3 +65,20 @@ def test_a_station_without_neighbours_is_marked_untested(network):
     history, stations = network
     untested = remove_breaks(tmax_days(history), stations).where("NOT tested")
     assert tuples(untested.select("station", "adjustment").distinct()) == [("alone0", 0.0)]
+
+
+def test_neighbours_are_located_once_for_all_passes_and_never_broadcast(table, monkeypatch):
+    searches, cube_members = [], neighbours._cube_members
+
+    def recorded(*args):
+        searches.append(cube_members(*args))
+        return searches[-1]
+
+    monkeypatch.setattr(neighbours, "_cube_members", recorded)
+    rows = [observation(f"2020-1-{day}", 1.0, station=s) for day in range(1, 29) for s in "ab"]
+    places = table("locations", [location("a", 50, 8), location("b", 50.1, 8)])
+    assess_stations(plausible_tmax_days(table("observations", rows)), places)
+    assert len(searches) == 1
+    grid = neighbours.neighbour_grid(places, 100.0)
+    assert {row.station for row in grid.collect()} == {"a", "b"}
+    assert "Broadcast" not in grid._jdf.queryExecution().executedPlan().toString()
