@@ -91,7 +91,7 @@ def remove_breaks(days: DataFrame, stations: DataFrame) -> DataFrame:
     total = F.aggregate(later, F.lit(0.0), lambda so_far, found: so_far + found["shift"])
     adjustment = F.col("adjustment")
     return (
-        days.join(stations, "station", "left")
+        days.join(stations.hint("shuffle_hash"), "station", "left")
         .withColumn("adjustment", F.coalesce(total, F.lit(0.0)))
         .withColumns(
             {

@@ -1,14 +1,17 @@
 """The properties of the plans that matter on a cluster."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stationlake.models.homogenisation import remove_breaks
 from stationlake.operators import dashboard, layouts, live
 from stationlake.operators.archive import newest_records
 from stationlake.operators.baselines import baseline_totals
+from stationlake.operators.days import tmax_days
 from stationlake.operators.flagging import flag_history
 from stationlake.operators.revisions import replace_months
 from stationlake.plans.history_store import observation_store
@@ -16,6 +19,7 @@ from stationlake.queries import catalogue
 from stationlake.sources.tables import read_table
 from stationlake.sources.weather_service import with_recordings
 from stationlake.sources.workspace import materialize
+from tests.builders import HOME, observation
 from tests.settings import session_settings
 
 # Per query: scans of the history, and shuffles when nothing at all may be broadcast.
@@ -157,3 +161,12 @@ def test_a_hot_folder_is_written_by_many_tasks_and_folders_are_pruned(spark, sma
     assert len(list(tmp_path.glob("year=2024/month=1/*.parquet"))) >= 4
     touched = store.read().where(store.folders_of(dashboard.in_period(history, 2024, 2)))
     assert re.search(r"PartitionFilters: \[[^\]]*2024/2", plan_of(touched))
+
+
+def test_breaks_reach_their_days_without_passing_through_the_driver(spark, table):
+    schema = "station string, tested boolean, breaks array<struct<break_date date, shift double>>"
+    stations = spark.createDataFrame([(HOME, True, [(date(2021, 1, 1), 2.0)])], schema)
+    days = tmax_days(table("observations", [observation("2020-1-1", 1.0)]))
+    lifted = remove_breaks(days, materialize(stations, "stations"))
+    assert [row.tmax for row in lifted.collect()] == [3.0]
+    assert "Broadcast" not in plan_of(lifted)
