@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stationlake.functions.numbers import clamp
 from stationlake.models.seasonal import fit_curves, with_normal
+from stationlake.operators.frames import ROWS_PER_TASK, tasks_for
 from stationlake.operators.neighbours import neighbour_medians
 from stationlake.sources.workspace import materialize
 
@@ -17,6 +18,7 @@ def fill_gaps(
     radius_km: float = 100.0,
     persistence: float = 0.7,
     largest_departure_c: float = 15.0,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> DataFrame:
     """``estimated_tmax`` for every date in a short gap of ``(station, date, tmax)``.
 
@@ -27,9 +29,14 @@ def fill_gaps(
 
     Days that meet ``hidden`` inform no estimate. They are estimated too, beside their true
     ``tmax``, which measures the error.
+
+    Stations are sorted in tasks of about ``rows_per_task`` days, however many there are.
     """
     hidden = F.lit(False) if hidden is None else hidden
-    calendar = with_normal(_with_gap_days(days, longest_gap), fit_curves(days.where(~hidden)))
+    # Stored curves have no partitioning of their own for the join to prefer over that of the days.
+    curves = materialize(fit_curves(days.where(~hidden)), "seasonal-curves")
+    spread = days.repartition(tasks_for(days.sparkSession, days.count(), rows_per_task), "station")
+    calendar = with_normal(_with_gap_days(spread, longest_gap), curves.hint("shuffle_hash"))
     kind = F.when(F.col("tmax").isNull(), "gap").when(hidden, "hidden")
     departure = F.when(kind.isNull(), clamp(F.col("tmax") - F.col("normal"), largest_departure_c))
     calendar = calendar.withColumns({"kind": kind, "value": departure})
@@ -63,14 +70,13 @@ def _with_gap_days(days: DataFrame, longest_gap: int) -> DataFrame:
 
 def _bridge(persistence: float) -> Column:
     """The expected ``value`` of a first-order autoregression between its nearest known values."""
+    record = Window.partitionBy("station").orderBy("date")
 
-    def nearest_known(order: Column) -> tuple[Column, Column]:
-        record = Window.partitionBy("station").orderBy(order)
-        past = record.rowsBetween(Window.unboundedPreceding, -1)
-        known_date = F.when(F.col("value").isNotNull(), F.col("date"))
-        distance = F.abs(F.datediff("date", F.last(known_date, ignorenulls=True).over(past)))
-        value = F.last("value", ignorenulls=True).over(past)
+    def nearest_known(step: str) -> tuple[Column, Column]:
+        known_date = F.expr(f"{step}(if(value IS NULL, NULL, date)) IGNORE NULLS").over(record)
+        distance = F.abs(F.datediff("date", known_date))
+        value = F.expr(f"{step}(value) IGNORE NULLS").over(record)
         return F.coalesce(value, F.lit(0.0)), F.coalesce(persistence**distance, F.lit(0.0))
 
-    (before, p), (after, q) = nearest_known(F.asc("date")), nearest_known(F.desc("date"))
+    (before, p), (after, q) = nearest_known("lag"), nearest_known("lead")
     return (before * p * (1 - q**2) + after * q * (1 - p**2)) / (1 - (p * q) ** 2)

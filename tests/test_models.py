@@ -18,6 +18,7 @@ from stationlake.queries.climate import RAIN_READINGS_SQL
 from stationlake.queries.live import SCORE_LIVE_LOCAL_ZONE_SQL
 from stationlake.queries.readings import TMAX_READINGS_SQL
 from stationlake.sources.tables import read_table
+from stationlake.sources.workspace import materialize
 from tests import awkward
 from tests.builders import location, observation, tuples, write_tables
 from tests.compare import assert_matches_sql, run_sql
@@ -245,6 +246,27 @@ def test_gap_filling_gains_from_neighbours_that_did_report(spark, medium_dir):
     assert error_against_copying(rows, days.where(~hidden).toPandas()) < 0.7
 
 
+def test_gap_filling_sorts_more_days_in_more_tasks(spark, table, monkeypatch):
+    cores, stored = spark.sparkContext.defaultParallelism, {}
+    rows = [
+        (f"S{n}", date(2024, 1, day), float(n + day % 4))
+        for n in range(3 * cores)
+        for day in (1, 2, 5, 6, 8)
+    ]
+    days = spark.createDataFrame(rows, "station string, date date, tmax double")
+    places = table("locations", [])
+    usual = fill_gaps(days, places)
+    monkeypatch.setattr(
+        "stationlake.models.gap_filling.materialize",
+        lambda result, label: materialize(stored.setdefault(label, result), label),
+    )
+    assert tuples(fill_gaps(days, places, rows_per_task=5)) == tuples(usual)
+    calendar = stored["gap-calendar"]
+    # One sort finds the gaps, and one bridges them from both sides.
+    assert calendar._jdf.queryExecution().executedPlan().toString().count("Sort [") == 2
+    assert calendar.rdd.getNumPartitions() == 3 * cores
+
+
 def test_gap_filling_never_sees_hidden_days(spark, awkward_dir, tmp_path):
     changed = altered(tmp_path, lambda row: row["day"] == 15)
     first, second = (models.fill_missing_tmax(spark, d) for d in (awkward_dir, changed))
