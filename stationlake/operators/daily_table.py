@@ -61,10 +61,15 @@ def combine_days(
     """The daily table of day summaries, from which unwanted values may have been dropped.
 
     History is read once: the live rows' baselines come from the shuffle that flags the days.
+    Columns that follow from others are left out of that shuffle and derived again after it.
     """
     published = [name for name in DAILY_VALUES.names if name in days.columns]
     days = days.select(*keys, *published, "tmax_low", "tmax_sum", "tmax_count")
-    days = shuffled_once(days, [*keys, "month"])
+    derivable = {"tmax": F.try_divide("tmax_sum", "tmax_count")}
+    if "date" in published:
+        derivable |= {"year": F.year("date"), "day": F.dayofmonth("date")}
+    derived = {name: derivable[name] for name in published if name in derivable}
+    days = shuffled_once(days.drop(*derived), [*keys, "month"]).withColumns(derived)
     return assemble(days, add_up_totals(days, keys), live, keys, threshold)
 
 

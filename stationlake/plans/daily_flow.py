@@ -61,11 +61,13 @@ def publish_history(
     payloads: DataFrame,
     output_path: str,
     options: FlowOptions = FlowOptions(),
+    *,
+    compressed: bool = False,
 ) -> Published:
     """Replace ``output_path`` with the daily table of long observations and live payloads."""
     live = prepare_live(payloads, options.zone)
     table = combine_daily(observations, live, options.keys, options.threshold)
-    return write_daily_csv(table, output_path, ordered=options.ordered)
+    return write_daily_csv(table, output_path, ordered=options.ordered, compressed=compressed)
 
 
 def publish_lake(
@@ -137,11 +139,15 @@ def republish(
     root: str,
     run_at: datetime,
     options: FlowOptions = FlowOptions(),
+    *,
+    compressed: bool = True,
 ) -> Published:
     """One scheduled run: release the table as it stood at ``run_at``, in UTC.
 
     It holds the history loaded by then and each station's last request since the previous run.
-    Readers of ``root`` see the previous release until this one is complete.
+    Readers of ``root`` see the previous release until this one is complete. Every run writes the
+    whole history again, so the CSV parts are gzipped unless ``compressed`` is false.
     """
     current = last_requests(payloads, run_at, RUN_INTERVAL)
-    return publish_history(loaded_before(observations, run_at), current, root, options)
+    history = loaded_before(observations, run_at)
+    return publish_history(history, current, root, options, compressed=compressed)

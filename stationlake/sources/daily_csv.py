@@ -20,6 +20,7 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 _DATE_FORMAT = "yyyy-MM-dd HH:mm:ss"
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,15 @@ class Published:
     folder: str = field(compare=False)
 
 
-def write_daily_csv(table: DataFrame, path: str, *, ordered: bool = False) -> Published:
+def write_daily_csv(
+    table: DataFrame, path: str, *, ordered: bool = False, compressed: bool = False
+) -> Published:
     """Release the table under ``path`` as CSV parts, counting the records as they are written.
 
     ``read_daily_csv`` gives the earlier table until this one is complete, even if the run fails.
     Element columns are headed by their codes and nulls are empty. With ``ordered``, at the price
-    of a sort, the parts in name order list history by date and then the live rows.
+    of a sort, the parts in name order list history by date and then the live rows. With
+    ``compressed``, the parts hold the same text as ``.csv.gz``.
     """
     if ordered:
         table = table.orderBy(F.col("source").isNotNull(), "date")
@@ -51,6 +55,7 @@ def write_daily_csv(table: DataFrame, path: str, *, ordered: bool = False) -> Pu
             .observe(written, F.count("*").alias("records"), F.count("source").alias("live_rows"))
             .write.mode("overwrite")
             .options(**_DIALECT, timestampNTZFormat=_DATE_FORMAT)
+            .options(**(_FAST_GZIP if compressed else {}))
             .csv(folder)
         )
     return Published(path, **written.get, folder=folder)

@@ -1,5 +1,6 @@
 """Flags, live rows, the published table and the dashboard, on a history worked out by hand."""
 
+import gzip
 from datetime import date
 from pathlib import Path
 
@@ -9,7 +10,7 @@ from stationlake.operators import dashboard, live
 from stationlake.operators.baselines import baseline_totals
 from stationlake.operators.daily_table import combine_daily, combine_pooled
 from stationlake.operators.flagging import flag_history
-from stationlake.plans.daily_flow import FlowOptions, publish_history
+from stationlake.plans.daily_flow import FlowOptions, publish_history, republish
 from stationlake.plans.dashboard_refresh import refresh_dashboard
 from stationlake.sources.daily_csv import read_daily_csv
 from tests.builders import HOME, at, body, location, observation, payload, tuples
@@ -147,6 +148,18 @@ def test_the_published_text(table, tmp_path):
     assert [line for part in csv_parts(published) for line in part[1:]] == PUBLISHED_ROWS
 
 
+def test_a_scheduled_run_publishes_the_same_text_gzipped(spark, table, tmp_path):
+    inputs = table("observations", HISTORY), table("live_payloads", [EVENING])
+    run = str(tmp_path), at("2024-01-02"), FlowOptions(keys=(), ordered=True)
+    packed = sorted(Path(republish(*inputs, *run).folder).glob("*.csv.gz"))
+    parts = [gzip.decompress(part.read_bytes()).decode().splitlines() for part in packed]
+    assert {part[0] for part in parts} == {HEADER}
+    assert [line for part in parts for line in part[1:]] == PUBLISHED_ROWS
+    assert read_daily_csv(spark, str(tmp_path)).count() == 7
+    plain = csv_parts(republish(*inputs, *run, compressed=False))
+    assert [line for part in plain for line in part[1:]] == PUBLISHED_ROWS
+
+
 def test_publishing_nothing_replaces_the_table_and_keeps_every_column(table, tmp_path):
     no_payloads = table("live_payloads", [])
     publish_history(table("observations", HISTORY), no_payloads, str(tmp_path))
