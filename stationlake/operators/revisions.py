@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stationlake.functions.dates import timestamp_literal
-from stationlake.operators.archive import RECORD_KEY, expand_days
+from stationlake.operators.archive import PENDING_LINE, RECORD_KEY, expand_days
 from stationlake.operators.days import readings_of
 from stationlake.operators.frames import ROWS_PER_TASK, conform, last_per_key, look_up, without
+from stationlake.schemas import STRING, struct
 
 # The date leads because Spark sorts fastest on a first column that tells rows apart.
 OBSERVATION_KEY = ("date", "station", "element")
@@ -89,10 +90,18 @@ def lateness(observations: DataFrame) -> DataFrame:
     )
 
 
-def replace_months(stored: DataFrame, records: DataFrame) -> DataFrame:
-    """Stored day slots, with each month of an element that ``records`` holds swapped for it."""
-    untouched = without(stored, records, RECORD_KEY)
-    return untouched.unionByName(conform(expand_days(records), stored.schema))
+def replace_months(stored: DataFrame, records: DataFrame, *, expand: bool = True) -> DataFrame:
+    """Stored day slots, with each month of an element that ``records`` holds swapped for it.
+
+    Without ``expand``, a new month stays one row with a ``PENDING_LINE``, for a writer that expands
+    it after its own shuffle. The months' keys are hashed, so the stored slots need no sort.
+    """
+    untouched = without(stored, records.hint("shuffle_hash"), RECORD_KEY)
+    if expand:
+        return untouched.unionByName(conform(expand_days(records), stored.schema))
+    schema = struct(stored.schema, **{PENDING_LINE: STRING})
+    pending = conform(records.withColumnRenamed("line", PENDING_LINE), schema)
+    return untouched.unionByName(pending, allowMissingColumns=True)
 
 
 def reconcile(observations: DataFrame, records: DataFrame) -> DataFrame:

@@ -74,6 +74,28 @@ def test_a_folder_lost_while_it_was_being_swapped_is_restored(store, table, monk
     assert tuples(store.read().dropna(subset="value_c"), "value_c") == [(-1,), (2,), (3,), (8,)]
 
 
+def test_a_delivered_month_is_journalled_as_one_row_that_any_update_expands(
+    spark, store, table, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(PartitionedTable, "replace_folders", stop)
+        history_store.upsert_deliveries(store, delivery(table, 90))
+    journalled = map(str, Path(store.path).glob("_journal/*/*.parquet"))
+    assert spark.read.parquet(*journalled).count() == 2
+
+    store.compact()
+    assert tuples(store.read().dropna(subset="value_c"), "value_c") == [(-1,), (2,), (3,), (9,)]
+    assert store.read().count() == 34
+
+
+def test_a_first_upsert_creates_the_store(spark, table, tmp_path):
+    store = history_store.observation_store(spark, str(tmp_path / "store"))
+    history_store.upsert_deliveries(store, delivery(table, 90))
+    assert tuples(store.read(), "day", "value_c", "loaded_at") == [
+        (day, 9.0 if day == 1 else None, at("2025-02-01")) for day in range(1, 32)
+    ]
+
+
 def test_a_backfill_changes_no_stored_reading_and_inserts_once(spark, table, tmp_path):
     store = history_store.reading_store(spark, str(tmp_path / "store"))
     history_store.store_current_readings(store, table("observations", [observation("2020-1-1", 1)]))
