@@ -14,6 +14,7 @@ from stationlake.operators.archive import OnMalformed
 from stationlake.operators.baselines import add_up_totals
 from stationlake.operators.daily_table import assemble, combine_daily
 from stationlake.operators.days import summarise_days
+from stationlake.operators.frames import ROWS_PER_TASK
 from stationlake.operators.live import last_requests, prepare_live
 from stationlake.operators.revisions import loaded_before
 from stationlake.plans.ingest import ingest_archive, long_table
@@ -123,13 +124,15 @@ def publish_archive(
     *,
     on_malformed: OnMalformed = "fail",
     resume: bool = False,
+    rows_per_task: int = ROWS_PER_TASK,
 ) -> Published:
     """Ingest archive files into the long table, then publish the daily table from it.
 
     With ``resume``, a long table that an earlier run finished writing is not ingested again.
+    Each task of the ingest sorts and writes about ``rows_per_task`` day slots.
     """
     if not (resume and filesystem.exists(spark, f"{table_path}/_SUCCESS")):
-        ingest_archive(spark, archive_path, table_path, on_malformed)
+        ingest_archive(spark, archive_path, table_path, on_malformed, rows_per_task)
     return publish_history(long_table(spark, table_path).read(), payloads, output_path, options)
 
 

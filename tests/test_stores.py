@@ -215,3 +215,12 @@ def test_compaction_spares_compact_folders_and_survives_a_stop(spark, table, tmp
     assert tuples(store.files().where("month = 2")) == compact
     sizes = [(1, 2), (1, 5), (1, 5), (2, 5), (3, 1), (3, 5), (13, 4)]
     assert tuples(store.files(), "month", "rows") == sizes
+
+
+def test_the_archive_flow_shares_a_large_month_among_bounded_tasks(spark, table, tmp_path):
+    lines = [archive_line("202302", "TMAX", [n], f"STN{n:08d}") for n in range(200)]
+    (tmp_path / "a.dly").write_text("\n".join(lines))
+    rest = str(tmp_path / "long"), table("live_payloads", []), str(tmp_path / "csv")
+    published = daily_flow.publish_archive(spark, str(tmp_path / "a.dly"), *rest, rows_per_task=310)
+    assert tuples(read_daily_csv(spark, published.path), "tmax") == [(n / 10,) for n in range(200)]
+    assert max(tuples(daily_flow.long_table(spark, rest[0]).files(), "rows")) <= (310,)
