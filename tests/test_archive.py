@@ -86,6 +86,15 @@ def test_ingest_replaces_the_whole_table(spark, tmp_path):
     assert tuples(table.read().dropna()) == [(HOME, 2023, 2, "TMAX", 125, 1, 12.5)]
 
 
+def test_an_ingest_task_takes_a_bounded_share_even_of_identical_lines(spark, tmp_path):
+    source = tmp_path / "one.dly"
+    source.write_text("\n".join([archive_line("202302", "TMAX", [125])] * 200))
+    table = ingest_archive(spark, str(source), str(tmp_path / "table"), rows_per_task=310)
+    sizes = [rows for (rows,) in tuples(table.files(), "rows")]
+    assert sum(sizes) == 200 * 31
+    assert max(sizes) <= 310
+
+
 def test_a_malformed_line_fails_the_ingest_and_spares_the_earlier_table(spark, tmp_path):
     source, output = tmp_path / "one.dly", str(tmp_path / "table")
     source.write_text("\n".join(archive_line(h, "TMAX", [1]) for h in ("202302", "20XX02")))
