deduplicate_observations: sort once, in tasks sized by rows

Symptom: Each task held more readings as the history grew, until its sorts spilled to disk.
Evidence: Two aggregates each shuffled nearly every reading into a fixed number of tasks, and one stage held a hash table and a sort at once: 268 MB in a task on 14 million rows.
Fix: Count the rows in a narrow first pass, then shuffle and sort them once in tasks of about a million rows. Crowded months keep the two aggregates, so a hot key is still thinned on the map side.
Effect: at 1 GB of input CPU 1011 -> 586 s, shuffle 6.70 -> 1.39 GB, spill 1.69 -> 0.00 GB, read 0.23 -> 0.27 GB, longest task 22 -> 7 s, peak JVM execution memory of a task 940 -> 134 MB; at 6 GB of input CPU 5824 -> 2541 s, shuffle 40.64 -> 8.42 GB, spill 9.49 -> 0.00 GB, read 1.39 -> 1.62 GB, longest task 20 -> 7 s, peak JVM execution memory of a task 940 -> 705 MB; with hot keys, at 1 GB of input CPU 915 -> 565 s, shuffle 5.64 -> 1.47 GB, spill 0.11 -> 0.00 GB, read 0.24 -> 0.29 GB, longest task 22 -> 6 s, peak JVM execution memory of a task 906 -> 134 MB.

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from stationlake.functions.dates import timestamp_literal
 from stationlake.operators.archive import PENDING_LINE, RECORD_KEY, expand_days
 from stationlake.operators.days import readings_of
-from stationlake.operators.frames import ROWS_PER_TASK, conform, last_per_key, look_up, without
+from stationlake.operators.frames import (
+    ROWS_PER_TASK,
+    conform,
+    last_per_key,
+    look_up,
+    tasks_for,
+    without,
+)
 from stationlake.schemas import STRING, struct
 
 # The date leads because Spark sorts fastest on a first column that tells rows apart.
@@ -23,22 +30,22 @@ def current_values(readings: DataFrame) -> DataFrame:
     return last_per_key(narrow, OBSERVATION_KEY, _precedence())
 
 
-def deduplicate(observations: DataFrame) -> DataFrame:
-    """The current value of each observation, with how many copies and values it was stored with."""
-    values = (
-        readings_of(observations)
-        .groupBy(*OBSERVATION_KEY, "value_c")
-        .agg(F.max("loaded_at").alias("loaded_at"), F.count("*").alias("copies"))
-    )
-    kept = values.groupBy(*OBSERVATION_KEY).agg(
-        F.max_by("value_c", F.struct(*_precedence())).alias("value_c"),
-        F.max("loaded_at").alias("loaded_at"),
-        F.sum("copies").alias("copies"),
-        F.count("*").alias("distinct_values"),
-    )
-    return kept.select(
-        "station", "date", "element", "value_c", "loaded_at", "copies", "distinct_values"
-    )
+def deduplicate(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """The current value of each observation, with how many copies and values it was stored with.
+
+    A narrow first pass counts the rows, so that each task sorts about ``rows_per_task`` of them.
+    It also finds the months of a station's element that would fill over a tenth of a task. Those
+    are aggregated instead, which thins a hot key on the map side.
+    """
+    # Both ways give the same rows, so it does no harm if two months have the same hash.
+    record = F.xxhash64(*RECORD_KEY)
+    sizes = observations.groupBy(record.alias("record")).count()
+    too_large = F.when(F.col("count") > rows_per_task / 10, F.col("record"))
+    row_count, crowded = sizes.agg(F.sum("count"), F.collect_list(too_large)).first()
+    tasks = tasks_for(observations.sparkSession, row_count or 0, rows_per_task)
+    readings, is_crowded = readings_of(observations), record.isin(crowded)
+    ordinary = _deduplicate_in_one_sort(readings.where(~is_crowded), tasks)
+    return ordinary.unionByName(_deduplicate_by_value(readings.where(is_crowded)))
 
 
 def versions(observations: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
@@ -122,6 +129,38 @@ def reconcile(observations: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
+def _deduplicate_in_one_sort(readings: DataFrame, tasks: int) -> DataFrame:
+    """The days of a month travel together, so that what they have in common compresses."""
+    # Adding zero turns -0.0 into 0.0, as grouping by value does.
+    value, month = (F.col("value_c") + 0.0).alias("value_c"), F.trunc("date", "month")
+    narrow = readings.select("station", "date", "element", value, "loaded_at")
+    spread = narrow.repartition(tasks, "station", "element", month).withColumn("month", month)
+    observation = Window.partitionBy(*OBSERVATION_KEY, "month")
+    newest_first = observation.orderBy(F.desc("loaded_at"), "value_c")
+    copies = newest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counted = spread.withColumns(
+        {
+            "copies": F.count("*").over(copies),
+            "distinct_values": F.size(F.collect_set("value_c").over(copies)).cast("bigint"),
+            "place": F.row_number().over(newest_first),
+        }
+    )
+    return counted.where(F.col("place") == 1).drop("month", "place")
+
+
+def _deduplicate_by_value(readings: DataFrame) -> DataFrame:
+    """Copies are counted per value first, so one observation's rows are shared by many tasks."""
+    values = readings.groupBy(*OBSERVATION_KEY, "value_c").agg(
+        F.max("loaded_at").alias("loaded_at"), F.count("*").alias("copies")
+    )
+    return values.groupBy(*OBSERVATION_KEY).agg(
+        F.max_by("value_c", F.struct(*_precedence())).alias("value_c"),
+        F.max("loaded_at").alias("loaded_at"),
+        F.sum("copies").alias("copies"),
+        F.count("*").alias("distinct_values"),
+    )
+
+
 def _versions_in_one_sort(readings: DataFrame) -> DataFrame:
     """The days of a month travel together, so that what they have in common compresses."""
     month = F.trunc("date", "month").alias("month")

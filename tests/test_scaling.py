@@ -42,7 +42,7 @@ BUDGETS = {
     "dry_spells": (1, 2),
     "missing_day_gaps": (1, 2),
     "suspect_temperatures": (1, 2),
-    "deduplicate_observations": (1, 2),
+    "deduplicate_observations": (1, 1),
     "top_anomalies": (1, 3),
     "observations_as_of": (1, 1),
     "normalize_layouts": (0, 2),
