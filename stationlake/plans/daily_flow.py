@@ -11,8 +11,7 @@ from stationlake.functions.dates import DEFAULT_ZONE, iana_zones
 from stationlake.functions.flags import THRESHOLD_C
 from stationlake.operators import layouts
 from stationlake.operators.archive import OnMalformed
-from stationlake.operators.baselines import add_up_totals
-from stationlake.operators.daily_table import assemble, combine_daily
+from stationlake.operators.daily_table import combine_daily, combine_days
 from stationlake.operators.days import summarise_days
 from stationlake.operators.frames import ROWS_PER_TASK
 from stationlake.operators.live import last_requests, prepare_live
@@ -96,8 +95,8 @@ def publish_lake(
         history = history.fillna({"station": default_station})
     # Parsing the lake is the costly part, so the baselines are taken from its day summaries.
     days = materialize(summarise_days(history, keys=options.keys), "lake-days")
-    live, totals = prepare_live(payloads, options.zone), add_up_totals(days, options.keys)
-    table = assemble(days, totals, live, options.keys, options.threshold)
+    live = prepare_live(payloads, options.zone)
+    table = combine_days(days, live, options.keys, options.threshold)
     published = write_daily_csv(table, output_path, ordered=options.ordered)
     if published.records == published.live_rows:
         # Spark discards what it observed in a stage that gave no rows.

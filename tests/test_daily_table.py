@@ -10,7 +10,7 @@ from stationlake.operators import dashboard, live
 from stationlake.operators.baselines import baseline_totals
 from stationlake.operators.daily_table import combine_daily, combine_pooled
 from stationlake.operators.flagging import flag_history
-from stationlake.plans.daily_flow import FlowOptions, publish_history, republish
+from stationlake.plans.daily_flow import FlowOptions, publish_history, publish_lake, republish
 from stationlake.plans.dashboard_refresh import refresh_dashboard
 from stationlake.sources.daily_csv import read_daily_csv
 from tests.builders import HOME, at, body, location, observation, payload, tuples
@@ -148,6 +148,27 @@ def test_the_published_text(table, tmp_path):
     assert [line for part in csv_parts(published) for line in part[1:]] == PUBLISHED_ROWS
 
 
+def test_a_lake_with_repeats_nulls_and_odd_rows_is_published_and_counted(spark, table, tmp_path):
+    day = {"file_path": "year=2021/month=1/a.parquet", "day": "15"}
+    rows = [day | {"tmax": 0.0, "windspeed": 3.0}] * 2 + [day | {"tmax": 3.0}]
+    rows += [day | {"file_path": "year=2022/month=1/a.parquet", "tmax": 13.0}]
+    rows += [day | {"station": HOME, "tmax": 1.0}, day | {"station": HOME, "day": "16", "tmin": -2}]
+    rows += [day, day | {"day": "32", "tmax": 99.0}, day | {"day": None, "tmax": 99.0}]
+    lake = table("lake_rows", [row | {"row_no": number} for number, row in enumerate(rows)])
+    payloads = table("live_payloads", [EVENING, EVENING, payload(2, None)])
+    run = publish_lake(lake, payloads, str(tmp_path))
+    assert (run.files, run.rows_loaded, run.rows_normalized, run.rows_complete) == (2, 9, 8, 7)
+    assert (run.live_rows, run.records) == (2, 6)
+    columns = ("station", "year", "day", "tmax", "tmin", "windspeed", "daily_flag")
+    assert tuples(read_daily_csv(spark, run.path), *columns) == [
+        (None, 2021, 15, 1.0, None, 3.0, "Below"),
+        (None, 2022, 15, 13.0, None, None, "Above"),
+        (HOME, 2021, 15, 1.0, None, None, "Average"),
+        (HOME, 2021, 16, None, -2.0, None, None),
+        *[(HOME, 2024, 15, 9.0, None, 14.2, "Above")] * 2,
+    ]
+
+
 def test_a_scheduled_run_publishes_the_same_text_gzipped(spark, table, tmp_path):
     inputs = table("observations", HISTORY), table("live_payloads", [EVENING])
     run = str(tmp_path), at("2024-01-02"), FlowOptions(keys=(), ordered=True)

@@ -2,6 +2,7 @@
 
 import re
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
@@ -14,6 +15,7 @@ from stationlake.operators.baselines import baseline_totals
 from stationlake.operators.days import tmax_days
 from stationlake.operators.flagging import flag_history
 from stationlake.operators.revisions import replace_months
+from stationlake.plans import daily_flow
 from stationlake.plans.history_store import observation_store
 from stationlake.queries import catalogue
 from stationlake.sources.tables import read_table
@@ -115,6 +117,18 @@ def test_lake_rows_are_dated_without_a_shuffle(spark, small_dir):
     )
 
 
+def test_lake_days_are_read_and_shuffled_once_for_flags_and_baselines(spark, small_dir):
+    with (
+        session_settings(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}),
+        patch.object(daily_flow, "write_daily_csv", wraps=daily_flow.write_daily_csv) as write,
+    ):
+        catalogue()["publish_run_summary"](spark, small_dir)
+        plan = plan_of(write.call_args.args[0])
+    assert plan.count("lake-days") == 1
+    # The other two shuffles bring the live rows and their baselines together.
+    assert plan.count("Exchange ") - 2 * plan.count("ReusedExchange ") == 3
+
+
 def test_recordings_are_thinned_before_their_only_shuffle(spark, small_dir):
     tables = (read_table(spark, small_dir, name) for name in ("locations", "live_payloads"))
     plan = plan_of(with_recordings(*tables, tries=4))
